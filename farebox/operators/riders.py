@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import full_name, is_status_active, money_sum, zero_as_null
+from farebox.functions.columns import draw, full_name, is_status_active, money_sum, zero_as_null
 from farebox.operators.common import running_sum
 from farebox.schemas import MONEY
 
@@ -152,8 +152,6 @@ def sample_funded_cards(cards: DataFrame, n: int = 50, min_balance: float = 2000
     first ``n`` (a distributed top-n, no full sort), so the same seed gives the
     same cards.  Fails when fewer than ``n`` cards are eligible.
     """
-    from farebox.functions.columns import draw
-
     eligible = cards.filter(is_status_active("status") & (F.col("balance") >= F.lit(min_balance)))
     picked = (eligible.select("card_id", draw(seed, F.col("card_id")).alias("_draw"))
               .orderBy("_draw", "card_id").limit(n).select("card_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import network, revenue, riders
+from farebox.operators import fares, network, revenue, riders
 from farebox.sources.tables import Tables
 
 
@@ -187,3 +187,33 @@ def route_alerts(spark: SparkSession, base: str) -> DataFrame:
 def locality_mismatches(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return network.locality_mismatches(t.stations, t.locations)
+
+
+def resolve_trip_fares(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.resolve_trip_fares(t.trips, t.routes, t.fares)
+
+
+def detect_transfers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.detect_transfers(t.trips, t.routes)
+
+
+def transfer_groups(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.transfer_groups(t.trips, t.routes)
+
+
+def journey_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.journey_summary(t.trips, t.routes, t.fares)
+
+
+def fare_discrepancies(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.fare_discrepancies(t.trips, t.routes, t.fares)
+
+
+def transfer_rate_by_locality(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.transfer_rate_by_locality(t.trips, t.routes, t.stations, t.locations)
