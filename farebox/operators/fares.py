@@ -69,13 +69,22 @@ def tariff_calendar(days: DataFrame, fares: DataFrame, strict_start: bool = Fals
 
 
 def price(df: DataFrame, day: Column, wanted_type: Column, fares: DataFrame,
-          strict_start: bool = False, prefix: str = "") -> DataFrame:
-    """Attach ``{prefix}fare_id``, ``{prefix}fare_type``, ``{prefix}value`` for each row's day and type."""
+          strict_start: bool = False, prefix: str = "", days: DataFrame | None = None,
+          calendar: DataFrame | None = None) -> DataFrame:
+    """Attach ``{prefix}fare_id``, ``{prefix}fare_type``, ``{prefix}value`` for each row's day and type.
+
+    The calendar is built from ``days`` (a DataFrame with a ``day`` column, for
+    example the dates of a cheap scan of the same table) or, by default, from
+    the rows' own days; a ready ``calendar`` can be passed to price twice.
+    """
     priced = df.withColumn("_day", day).withColumn("_wanted", wanted_type)
-    cal = tariff_calendar(priced.select(F.col("_day").alias("day")), fares, strict_start)
-    cal = cal.select(F.col("day").alias("_day"), F.col("wanted_type").alias("_wanted"),
-                     F.col("fare_id").alias(f"{prefix}fare_id"), F.col("fare_type").alias(f"{prefix}fare_type"),
-                     F.col("value").alias(f"{prefix}value"))
+    if calendar is None:
+        source = days if days is not None else priced.select(F.col("_day").alias("day"))
+        calendar = tariff_calendar(source, fares, strict_start)
+    cal = calendar.select(F.col("day").alias("_day"), F.col("wanted_type").alias("_wanted"),
+                          F.col("fare_id").alias(f"{prefix}fare_id"),
+                          F.col("fare_type").alias(f"{prefix}fare_type"),
+                          F.col("value").alias(f"{prefix}value"))
     return priced.join(F.broadcast(cal), ["_day", "_wanted"], "left").drop("_day", "_wanted")
 
 
@@ -83,8 +92,9 @@ def resolve_trip_fares(trips: DataFrame, routes: DataFrame, fares: DataFrame) ->
     """Price every trip at boarding by the tariff rule, from its stored transfer flag."""
     t = trips.select("trip_id", "route_id", "is_transfer", "boarding_time").join(
         routes.select("route_id", "route_type"), "route_id", "left")
+    days = trips.select(F.to_date("boarding_time").alias("day"))
     return price(t, F.to_date("boarding_time"), fare_type_for(F.col("route_type"), F.col("is_transfer")),
-                 fares).select("trip_id", "fare_id", "fare_type", "value")
+                 fares, days=days).select("trip_id", "fare_id", "fare_type", "value")
 
 
 RESOLVE_TRIP_FARES_SQL = """
@@ -261,8 +271,9 @@ def fare_discrepancies(trips: DataFrame, routes: DataFrame, fares: DataFrame,
     t = (trips.select("trip_id", "route_id", "boarding_time", F.col("fare_id").alias("stored_fare_id"))
          .join(links.select("trip_id", "is_transfer"), "trip_id")
          .join(routes.select("route_id", "route_type"), "route_id", "left"))
+    days = trips.select(F.to_date("boarding_time").alias("day"))
     expected = price(t, F.to_date("boarding_time"), fare_type_for(F.col("route_type"), F.col("is_transfer")),
-                     fares, strict_start=True, prefix="expected_")
+                     fares, strict_start=True, prefix="expected_", days=days)
     stored = fares.select(F.col("fare_id").alias("stored_fare_id"), F.col("value").alias("stored_value"))
     return (expected.filter(F.col("stored_fare_id").isNull()
                             | (F.col("stored_fare_id") != F.col("expected_fare_id")))

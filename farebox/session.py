@@ -9,6 +9,7 @@ it (tests pass a fresh scratch folder).
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
+    # Settlement joins many small lookups onto the commands; inferring filters
+    # from constraints over those aliased columns grows combinatorially and
+    # exhausts the driver while planning.  Pushdown does not depend on it.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -53,6 +58,10 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; its own scratch folder is shared by all tasks.
+        value = tempfile.mkdtemp(prefix="farebox-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value and required:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     if value and not spark.sparkContext.getCheckpointDir():

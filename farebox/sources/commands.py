@@ -29,66 +29,66 @@ ID_FIELDS = ("card_id", "route_id", "boarding_station_id", "disembarking_station
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field_type(field: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{field}', 'variant'))")
+def _typed_fields(df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Add, per field, its JSON type (``_t_f``), integer value (``_i_f``) and double value (``_d_f``)."""
+    cols = []
+    for f in fields:
+        cols += [F.expr(f"schema_of_variant(variant_get(_v, '$.{f}', 'variant'))").alias(f"_t_{f}"),
+                 F.expr(f"try_variant_get(_v, '$.{f}', 'bigint')").alias(f"_i_{f}"),
+                 F.expr(f"try_variant_get(_v, '$.{f}', 'double')").alias(f"_d_{f}")]
+    return df.select("*", *cols)
 
 
-def _is_integral(field: str) -> Column:
-    t = _field_type(field)
-    as_double = F.expr(f"try_variant_get(_v, '$.{field}', 'double')")
-    return (t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)"))
-            | (t.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)))) \
-        & F.expr(f"try_variant_get(_v, '$.{field}', 'bigint')").isNotNull()
+def _is_integral(f: str) -> Column:
+    t, d = F.col(f"_t_{f}"), F.col(f"_d_{f}")
+    return F.coalesce((t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)"))
+                       | (t.isin("DOUBLE", "FLOAT") & (d == F.floor(d)))) & F.col(f"_i_{f}").isNotNull(),
+                      F.lit(False))
 
 
-def _is_number(field: str) -> Column:
-    t = _field_type(field)
-    return t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL(")
-
-
-def _int_value(field: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{field}', 'bigint')")
+def _is_number(f: str) -> Column:
+    t = F.col(f"_t_{f}")
+    return F.coalesce(t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL("), F.lit(False))
 
 
 def validate_commands(commands: DataFrame) -> DataFrame:
     """One typed row per command id with a ``valid`` flag (see the module doc for the rules)."""
     once = commands.dropDuplicates(["command_id"])
     parsed = once.withColumn("_v", F.expr("try_parse_json(payload)"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT<"), F.lit(False))
-    kind_ok = F.col("kind").isin(*REQUIRED)
+    parsed = parsed.withColumn("_obj", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT<"),
+                                                  F.lit(False)))
+    parsed = _typed_fields(parsed, ID_FIELDS + OPTIONAL_CREW).withColumn(
+        "_amount_number", F.expr("schema_of_variant(variant_get(_v, '$.amount', 'variant'))")) \
+        .withColumn("_amount", F.expr("try_variant_get(_v, '$.amount', 'decimal(12,2)')"))
 
     def required_ok(kind: str) -> Column:
-        checks = [(_is_number(f) if f == "amount" else _is_integral(f)) for f in REQUIRED[kind]]
         out = F.lit(True)
-        for c in checks:
-            out = out & F.coalesce(c, F.lit(False))
+        for f in REQUIRED[kind]:
+            ok = (F.coalesce(F.col("_amount_number").isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT")
+                             | F.col("_amount_number").startswith("DECIMAL("), F.lit(False))
+                  & F.col("_amount").isNotNull()) if f == "amount" else _is_integral(f)
+            out = out & ok
+        if kind in CREW_KINDS:
+            for f in OPTIONAL_CREW:
+                t = F.col(f"_t_{f}")
+                out = out & (t.isNull() | (t == "VOID") | _is_integral(f))
         return out
 
-    def crew_ok(field: str) -> Column:
-        t = _field_type(field)
-        return t.isNull() | (t == "VOID") | F.coalesce(_is_integral(field), F.lit(False))
-
     fields_ok = F.lit(False)
     for kind in REQUIRED:
-        rule = required_ok(kind)
-        if kind in CREW_KINDS:
-            for f in OPTIONAL_CREW:
-                rule = rule & crew_ok(f)
-        fields_ok = F.when(F.col("kind") == kind, rule).otherwise(fields_ok)
-    valid = F.coalesce(kind_ok & is_object & fields_ok, F.lit(False))
+        fields_ok = F.when(F.col("kind") == kind, required_ok(kind)).otherwise(fields_ok)
+    valid = F.coalesce(F.col("kind").isin(*REQUIRED) & F.col("_obj") & fields_ok, F.lit(False))
     out = parsed.withColumn("valid", valid)
 
-    def typed(field: str) -> Column:
-        kinds = [k for k, fs in REQUIRED.items() if field in fs]
-        uses = F.col("valid") & F.col("kind").isin(*kinds)
-        return F.when(uses, _int_value(field))
+    def typed(f: str) -> Column:
+        kinds = [k for k, fs in REQUIRED.items() if f in fs]
+        return F.when(F.col("valid") & F.col("kind").isin(*kinds), F.col(f"_i_{f}"))
 
-    def crew(field: str) -> Column:
-        value = _int_value(field)
+    def crew(f: str) -> Column:
+        value = F.col(f"_i_{f}")
         return F.when(F.col("valid") & F.col("kind").isin(*CREW_KINDS) & (value != 0), value)
 
-    amount = F.when(F.col("valid") & (F.col("kind") == "recharge"),
-                    F.expr("try_variant_get(_v, '$.amount', 'decimal(12,2)')"))
+    amount = F.when(F.col("valid") & (F.col("kind") == "recharge"), F.col("_amount"))
     return out.select(
         "command_id", "ts", "kind", "valid",
         *[typed(f).cast("bigint").alias(f) for f in ID_FIELDS],
