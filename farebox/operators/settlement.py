@@ -27,6 +27,7 @@ operators (``start_trips``, ``end_trips``, ``complete_trips``).
 
 from __future__ import annotations
 
+import functools
 import sys
 
 import pandas as pd
@@ -50,7 +51,7 @@ _L, _B, _S, _I = T.LongType(), T.BooleanType(), T.StringType(), T.IntegerType()
 #: Columns of the fold's input rows (phase 0 card seed, 1 finished trip, 2 command).
 FOLD_INPUT = T.StructType([T.StructField(n, t) for n, t in [
     ("card_id", _L), ("phase", _I), ("ts_us", _L), ("command_id", _L), ("kind", _S),
-    ("s_active", _B), ("s_balance_cents", _L), ("s_table_open", _L),
+    ("s_active", _B), ("s_balance_cents", _L), ("s_table_open", _L), ("s_state", _S),
     ("h_boarding_us", _L), ("h_disembarking_us", _L), ("h_trip_id", _L), ("h_route_id", _L),
     ("h_group", _S),
     ("route_id", _L), ("boarding_station_id", _L), ("disembarking_station_id", _L),
@@ -59,7 +60,8 @@ FOLD_INPUT = T.StructType([T.StructField(n, t) for n, t in [
     ("d_on_start_route", _B), ("reg_fare_id", _L), ("reg_fare_cents", _L), ("xfer_fare_id", _L),
     ("xfer_fare_cents", _L), ("est_end_us", _L), ("amount_cents", _L), ("vehicle_id", _L),
     ("driver_id", _L), ("new_group", _S), ("trip_id", _L), ("e_table_open", _B), ("e_fare_id", _L),
-    ("e_fare_cents", _L), ("e_boarding_us", _L), ("e_route_id", _L), ("e_group", _S)]])
+    ("e_fare_cents", _L), ("e_boarding_us", _L), ("e_route_id", _L), ("e_group", _S),
+    ("e_boarding_station_id", _L)]])
 
 #: Columns of one decided command, in micros and cents.
 DETAIL = T.StructType([T.StructField(n, t) for n, t in [
@@ -67,7 +69,7 @@ DETAIL = T.StructType([T.StructField(n, t) for n, t in [
     ("reason", _S), ("trip_id", _L), ("fare_id", _L), ("fare_cents", _L), ("is_transfer", _B),
     ("group", _S), ("boarding_us", _L), ("disembarking_us", _L), ("vehicle_id", _L),
     ("driver_id", _L), ("new_balance_cents", _L), ("amount_cents", _L), ("route_id", _L),
-    ("boarding_station_id", _L), ("disembarking_station_id", _L)]])
+    ("boarding_station_id", _L), ("disembarking_station_id", _L), ("state", _S)]])
 
 # The fold runs in Python workers, which need not have this package installed:
 # ship the worker-side code with the pickled function.
@@ -96,26 +98,41 @@ def from_micros(col) -> Column:
     return F.expr(f"timestampadd(MICROSECOND, {name}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
 
 
-def fold_batches(batches):
-    """mapInPandas body: apply the sorted rows of each card to its state, one card at a time."""
+def _state_row(card: int, state: transitions.CardState) -> dict:
+    return {"card_id": card, "kind": "_state", "state": state.to_json()}
+
+
+def fold_batches(batches, emit_state: bool = False):
+    """mapInPandas body: apply the sorted rows of each card to its state, one card at a time.
+
+    With ``emit_state`` a row of kind ``_state`` carrying each card's final
+    state follows the card's outcomes (used to carry state across micro-batches).
+    """
     card, state = None, None
     cols = [f.name for f in DETAIL.fields]
     for pdf in batches:
         rows = []
         for r in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False):
             if r.card_id != card:
+                if emit_state and state is not None:
+                    rows.append(_state_row(card, state))
                 card, state = r.card_id, transitions.CardState()
             if r.phase == 0:
-                state.seed(r.s_active, r.s_balance_cents, r.s_table_open)
+                if r.s_state is not None:
+                    state = transitions.CardState.from_json(r.s_state)
+                else:
+                    state.seed(r.s_active, r.s_balance_cents, r.s_table_open)
             elif r.phase == 1:
                 state.add_finished(transitions.Finished(int(r.h_boarding_us), int(r.h_disembarking_us),
                                                         int(r.h_trip_id), int(r.h_route_id), r.h_group))
             else:
                 out = transitions.apply(state, r)
                 for c in _PASS:
-                    out[c] = getattr(r, c)
+                    out.setdefault(c, getattr(r, c))
                 rows.append(out)
         yield _frame(rows, cols)
+    if emit_state and state is not None:
+        yield _frame([_state_row(card, state)], cols)
 
 
 def _frame(rows: list[dict], cols: list[str]) -> pd.DataFrame:
@@ -130,10 +147,21 @@ def _flag(df: DataFrame, lookup: DataFrame, on: list[str], name: str) -> DataFra
         name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def start_index(typed: DataFrame) -> DataFrame:
+    """trip_id -> card and route of the valid start commands (a new trip's id is its start's id)."""
+    return typed.filter(F.col("valid") & (F.col("kind") == "start")).select(
+        F.col("command_id").alias("trip_id"), F.col("card_id").alias("_s_card"),
+        F.col("route_id").alias("_s_route"))
+
+
 def prepare_commands(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares: DataFrame,
                      routes: DataFrame, stations: DataFrame, intermediate_stations: DataFrame,
-                     crew: DataFrame | None = None) -> DataFrame:
-    """Valid commands with their card resolved and every stateless check precomputed."""
+                     crew: DataFrame | None = None, starts: DataFrame | None = None) -> DataFrame:
+    """Valid commands with their card resolved and every stateless check precomputed.
+
+    ``starts`` (see :func:`start_index`) defaults to the starts among ``typed``;
+    a stream passes the starts of all micro-batches so far.
+    """
     # Constraint inference over this many aliased lookups grows combinatorially
     # while planning (see farebox.session.DEFAULT_CONF); it adds nothing here.
     typed.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
@@ -141,7 +169,8 @@ def prepare_commands(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares
     open_trips = (trips.filter(F.col("disembarking_time").isNull())
                   .select("trip_id", F.col("card_id").alias("_e_card"), F.col("route_id").alias("e_route_id"),
                           F.col("fare_id").alias("e_fare_id"), micros("boarding_time").alias("e_boarding_us"),
-                          F.col("transfer_group_id").alias("e_group"))
+                          F.col("transfer_group_id").alias("e_group"),
+                          F.col("boarding_station_id").alias("e_boarding_station_id"))
                   .join(fares.select(F.col("fare_id").alias("e_fare_id"), cents("value").alias("e_fare_cents")),
                         "e_fare_id", "left")
                   .join(routes.select(F.col("route_id").alias("e_route_id"), F.lit(True).alias("_e_route")),
@@ -151,9 +180,8 @@ def prepare_commands(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares
                   .withColumn("e_table_open", F.col("e_fare_cents").isNotNull() & active_flag("_e_route")
                               & active_flag("_e_cardrow"))
                   .drop("_e_route", "_e_cardrow"))
-    starts = v.filter(F.col("kind") == "start").select(
-        F.col("command_id").alias("trip_id"), F.col("card_id").alias("_s_card"),
-        F.col("route_id").alias("_s_route"))
+    if starts is None:
+        starts = start_index(typed)
     ends = (v.filter(F.col("kind") == "end").drop("card_id")
             .join(open_trips, "trip_id", "left").join(starts, "trip_id", "left")
             .withColumn("card_id", F.coalesce("_e_card", "_s_card")))
@@ -203,7 +231,7 @@ def prepare_commands(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares
         cents("amount").alias("amount_cents"), "vehicle_id", "driver_id",
         group_id(F.col("command_id")).alias("new_group"),
         active_flag("e_table_open").alias("e_table_open"), "e_fare_id", "e_fare_cents", "e_boarding_us",
-        "e_route_id", "e_group", F.col("_e_card").alias("e_card_id"))
+        "e_route_id", "e_group", "e_boarding_station_id", F.col("_e_card").alias("e_card_id"))
 
 
 def micros_expr(col: Column) -> Column:
@@ -211,9 +239,17 @@ def micros_expr(col: Column) -> Column:
 
 
 def _seed_rows(cmds: DataFrame, cards: DataFrame, trips: DataFrame, routes: DataFrame,
-               window_minutes: int) -> DataFrame:
-    """Card rows and recent finished trips for the cards that appear in ``cmds``."""
-    span = cmds.groupBy("card_id").agg(F.min("ts_us").alias("_lo"), F.max("ts_us").alias("_hi"))
+               window_minutes: int, states: DataFrame | None = None) -> DataFrame:
+    """Card rows and recent finished trips for the cards that appear in ``cmds``.
+
+    Cards with a row in ``states`` (card_id, state) resume from that stored
+    state instead, which already holds their recent trips.
+    """
+    span = cmds.groupBy("card_id").agg(F.min("ts_us").alias("_lo"))
+    stored = None
+    if states is not None:
+        stored = states.join(span.select("card_id"), "card_id", "left_semi")
+        span = span.join(states.select("card_id"), "card_id", "left_anti")
     open_counts = (trips.filter(F.col("disembarking_time").isNull()).groupBy("card_id")
                    .agg(F.count(F.lit(1)).alias("s_table_open")))
     card_rows = (cards.select("card_id", is_status_active("status").alias("s_active"),
@@ -230,29 +266,38 @@ def _seed_rows(cmds: DataFrame, cards: DataFrame, trips: DataFrame, routes: Data
                         micros("disembarking_time").alias("_d"))
                 .join(known, "route_id", "left_semi")
                 .join(span, "card_id")
-                .filter((F.col("_b") >= F.col("_lo") - F.lit(window_us)) & (F.col("_b") < F.col("_hi")))
+                .filter(F.col("_b") >= F.col("_lo") - F.lit(window_us))
                 .select("card_id", F.lit(1).alias("phase"), F.col("_b").alias("ts_us"),
                         F.col("trip_id").alias("command_id"), F.col("_b").alias("h_boarding_us"),
                         F.col("_d").alias("h_disembarking_us"), F.col("trip_id").alias("h_trip_id"),
                         F.col("route_id").alias("h_route_id"), F.col("transfer_group_id").alias("h_group")))
-    return card_rows.unionByName(finished, allowMissingColumns=True)
+    seeds = card_rows.unionByName(finished, allowMissingColumns=True)
+    if stored is not None:
+        seeds = seeds.unionByName(stored.select("card_id", F.lit(0).alias("phase"),
+                                                F.col("state").alias("s_state")), allowMissingColumns=True)
+    return seeds
 
 
 def decide(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares: DataFrame, routes: DataFrame,
            stations: DataFrame, intermediate_stations: DataFrame, crew: DataFrame | None = None,
-           window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
-    """Decide every command of ``typed`` (one per id); returns rows of :data:`DETAIL`."""
-    cmds = prepare_commands(typed, cards, trips, fares, routes, stations, intermediate_stations, crew)
+           window_minutes: int = TRANSFER_WINDOW_MINUTES, states: DataFrame | None = None,
+           starts: DataFrame | None = None) -> DataFrame:
+    """Decide every command of ``typed`` (one per id); returns rows of :data:`DETAIL`.
+
+    With ``states`` (card_id, state) the fold resumes those cards from their
+    stored state and also emits each touched card's new state as a ``_state`` row.
+    """
+    cmds = prepare_commands(typed, cards, trips, fares, routes, stations, intermediate_stations, crew, starts)
     known = cmds.join(cards.select("card_id"), "card_id", "left_semi")
     unknown = cmds.join(cards.select("card_id"), "card_id", "left_anti")
     fold_cmds = known.select(*[F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType)
                                .alias(f.name) for f in FOLD_INPUT.fields if not f.name.startswith(("s_", "h_"))])
     fold_cmds = fold_cmds.withColumn("phase", F.lit(2))
-    seeds = _seed_rows(known, cards, trips, routes, window_minutes)
+    seeds = _seed_rows(known, cards, trips, routes, window_minutes, states)
     rows = fold_cmds.unionByName(seeds, allowMissingColumns=True).select(
         *[F.col(f.name).cast(f.dataType) for f in FOLD_INPUT.fields])
     folded = (rows.repartition("card_id").sortWithinPartitions("card_id", "phase", "ts_us", "command_id")
-              .mapInPandas(fold_batches, DETAIL))
+              .mapInPandas(functools.partial(fold_batches, emit_state=states is not None), DETAIL))
 
     unknown_reason = (F.when(F.col("kind") == "recharge", F.lit("card_not_found"))
                       .when(F.col("kind") == "start", F.lit("card_not_found"))
@@ -270,6 +315,8 @@ def decide(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares: DataFram
         F.lit(None).cast("bigint").alias("amount_cents"), F.lit(None).cast("bigint").alias("route_id"),
         F.lit(None).cast("bigint").alias("boarding_station_id"),
         F.lit(None).cast("bigint").alias("disembarking_station_id"))
+    static_unknown = static_unknown.withColumn("state", F.lit(None).cast("string"))
+    invalid = invalid.withColumn("state", F.lit(None).cast("string"))
     return folded.unionByName(static_unknown).unionByName(invalid)
 
 
@@ -281,6 +328,18 @@ def _nulls_after_trip() -> list[Column]:
             F.lit(None).cast("bigint").alias("new_balance_cents")]
 
 
+#: Outcome columns after ``accepted`` and ``reason``.
+OUTCOME_TAIL = [T.StructField(n, t) for n, t in [
+    ("trip_id", _L), ("fare_id", _L), ("fare_amount", MONEY), ("is_transfer", _B),
+    ("transfer_group_id", _S), ("boarding_time", T.TimestampNTZType()),
+    ("disembarking_time", T.TimestampNTZType()), ("vehicle_id", _L), ("driver_id", _L),
+    ("new_balance", MONEY)]]
+
+
+def outcomes_columns() -> list[str]:
+    return ["command_id", "kind", "card_id", "accepted", "reason"] + [f.name for f in OUTCOME_TAIL]
+
+
 def outcomes(detail: DataFrame) -> DataFrame:
     """Public outcome columns (one row per command) from decided rows."""
     return detail.select(

@@ -46,6 +46,7 @@ class OpenTrip:
     boarding: int
     group: str | None
     is_transfer: bool
+    boarding_station_id: int | None = None
 
 
 @dataclass
@@ -153,7 +154,8 @@ def apply(st: CardState, r) -> dict:
                            boarding_us=ts, vehicle_id=r.vehicle_id, driver_id=r.driver_id)
                 if kind == "start":
                     st.opened[r.command_id] = OpenTrip(r.command_id, int(r.route_id), int(fare_id),
-                                                       int(fare_cents), ts, group, bool(transfer))
+                                                       int(fare_cents), ts, group, bool(transfer),
+                                                       r.boarding_station_id)
                 else:
                     st.balance -= int(fare_cents)
                     end = int(r.est_end_us)
@@ -167,9 +169,11 @@ def apply(st: CardState, r) -> dict:
         if opened is not None:
             found, on_route, fare_id, fare_cents = True, r.d_on_start_route, opened.fare_id, opened.fare_cents
             boarding, route_id, group = opened.boarding, opened.route_id, opened.group
+            board_station = opened.boarding_station_id
         elif r.e_table_open and trip_id not in st.closed_table:
             found, on_route, fare_id, fare_cents = True, r.d_on_route, r.e_fare_id, r.e_fare_cents
             boarding, route_id, group = r.e_boarding_us, r.e_route_id, r.e_group
+            board_station = r.e_boarding_station_id
         else:
             found = False
         if not found:
@@ -188,7 +192,8 @@ def apply(st: CardState, r) -> dict:
                     st.closed_table.add(trip_id)
                 st.pool.append(Finished(int(boarding), ts, trip_id, int(route_id), group))
                 out.update(accepted=True, fare_id=int(fare_id), fare_cents=int(fare_cents),
-                           boarding_us=int(boarding), disembarking_us=ts, group=group)
+                           boarding_us=int(boarding), disembarking_us=ts, group=group,
+                           boarding_station_id=board_station, route_id=int(route_id))
     else:
         out["reason"] = "invalid_command"
     out["new_balance_cents"] = st.balance if st.exists else None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import checks
+from farebox.operators import checks, lateness
 from farebox.sources import commands as cmd
 from farebox.sources.tables import Tables
 
@@ -55,3 +55,15 @@ def assign_crew(spark: SparkSession, base: str) -> DataFrame:
     vehicles = checks.fleet_from_trips(t.trips, t.routes, "vehicle")
     drivers = checks.fleet_from_trips(t.trips, t.routes, "driver")
     return checks.assign_crew(requests, t.routes, vehicles, drivers)
+
+
+def unsettled_commands(spark: SparkSession, base: str) -> DataFrame:
+    """Commands of the log that a stream settlement drops because every copy arrived late."""
+    return lateness.unsettled_commands(lateness.with_file_order(Tables(spark, base).commands))
+
+
+def write_replay(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the unsettled commands to the replay folder ``out`` (one Parquet table)."""
+    found = unsettled_commands(spark, base)
+    found.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
