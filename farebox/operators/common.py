@@ -36,3 +36,18 @@ def station_locality(stations: DataFrame, locations: DataFrame) -> DataFrame:
     return (stations.select("station_id", "location_id")
             .join(locations.select("location_id", F.col("name").alias("locality")), "location_id")
             .select("station_id", "locality"))
+
+
+def refresh_summary(stored: DataFrame, change_summary: DataFrame, keys: list[str],
+                    additive: list[str]) -> DataFrame:
+    """Refresh a stored summary with the summary of a change set, touching only changed keys.
+
+    Rows whose key the change set does not touch are kept as stored; touched
+    rows are recomputed as stored plus change (the measures are additive);
+    keys new in the change set are added.
+    """
+    touched = change_summary.select(*keys)
+    untouched = stored.join(touched, keys, "left_anti")
+    both = stored.join(touched, keys, "left_semi").unionByName(change_summary)
+    recomputed = both.groupBy(*keys).agg(*[F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in additive])
+    return untouched.unionByName(recomputed.select(*stored.columns))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.operators import fares, network, revenue, riders
+from farebox.operators import common, fares, forecast, network, revenue, riders
+from farebox.session import scratch_path
+from farebox.sources import sinks
 from farebox.sources.tables import Tables
 
 
@@ -217,3 +220,45 @@ def fare_discrepancies(spark: SparkSession, base: str) -> DataFrame:
 def transfer_rate_by_locality(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return fares.transfer_rate_by_locality(t.trips, t.routes, t.stations, t.locations)
+
+
+def export_route_details_json(spark: SparkSession, base: str) -> DataFrame:
+    """Route details as one JSON document per active route (nulls kept, stops nested)."""
+    t = Tables(spark, base)
+    details = network.route_details(t.routes, t.intermediate_stations, t.stations)
+    return sinks.as_json(details, ["route_code", "route_name", "route_type", "stations"]) \
+        .select("route_code", "json")
+
+
+def write_route_details_json(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the route-detail documents as JSON lines files under ``out``."""
+    docs = export_route_details_json(spark, base)
+    docs.select("json").write.mode("overwrite").text(out)
+    return docs
+
+
+def refresh_locality_totals(spark: SparkSession, base: str, out: str | None = None,
+                            cutoff: str = "2024-03-01") -> DataFrame:
+    """Refresh a stored trips-by-locality summary with the trips boarded from ``cutoff`` on.
+
+    The summary of trips before ``cutoff`` stands for the stored version
+    (written as ``version=0``); only localities the newer trips touch are
+    recomputed, and the refreshed summary is written as ``version=1``.
+    """
+    t = Tables(spark, base)
+    out = out or scratch_path(spark, "locality-totals")
+    before = F.col("boarding_time") < F.to_timestamp_ntz(F.lit(f"{cutoff} 00:00:00"))
+    stored_path, refreshed_path = f"{out}/version=0", f"{out}/version=1"
+    revenue.trips_by_locality(t.trips.filter(before), t.fares, t.stations, t.locations) \
+        .write.mode("overwrite").parquet(stored_path)
+    stored = spark.read.parquet(stored_path)
+    changes = revenue.trips_by_locality(t.trips.filter(~before), t.fares, t.stations, t.locations)
+    refreshed = common.refresh_summary(stored, changes, ["locality"],
+                                       ["total_trips", "completed_trips", "active_trips", "total_revenue"])
+    refreshed.write.mode("overwrite").parquet(refreshed_path)
+    return spark.read.parquet(refreshed_path).orderBy(F.desc("total_trips"), F.asc("locality"))
+
+
+def forecast_station_demand(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return forecast.forecast_station_demand(t.trips, t.stations)
