@@ -319,3 +319,47 @@ SELECT s.station_id, s.locality, l.name AS location_name,
 FROM stations s JOIN locations l ON l.location_id = s.location_id
 WHERE s.locality IS NULL OR s.locality <> l.name
 """
+
+
+ROUTE_DETAILS_SQL = """
+SELECT r.route_id, r.route_code, coalesce(r.route_name, '') AS route_name, r.route_type,
+       coalesce((SELECT list({'sequence': i.sequence_order, 'station_code': s.station_code,
+                              'station_name': s.name, 'station_type': s.station_type}
+                             ORDER BY i.sequence_order NULLS LAST, i.station_id)
+                 FROM intermediate_stations i JOIN stations s ON s.station_id = i.station_id
+                 WHERE i.route_id = r.route_id), []) AS stations
+FROM routes r WHERE r.is_active
+"""
+
+STATION_DETAILS_SQL = """
+SELECT s.station_id, s.station_code, s.name AS station_name, s.station_type,
+       coalesce(s.address, '') AS address, nullif(s.latitude, 0) AS latitude, nullif(s.longitude, 0) AS longitude,
+       coalesce((SELECT list({'route_code': r.route_code, 'route_name': coalesce(r.route_name, ''),
+                              'route_type': r.route_type} ORDER BY r.route_code NULLS LAST, r.route_id)
+                 FROM intermediate_stations i JOIN routes r ON r.route_id = i.route_id
+                 WHERE i.station_id = s.station_id AND r.is_active), []) AS routes_serving
+FROM stations s WHERE s.is_active AND s.station_code IS NOT NULL
+"""
+
+ROUTE_STATIONS_SQL = """
+WITH m AS (""" + ROUTE_MEMBERSHIP_SQL + """),
+e AS (SELECT m.route_id, s.station_id, s.name, s.station_type, s.is_active, i.sequence_order
+      FROM m JOIN stations s ON s.station_id = m.station_id
+      LEFT JOIN intermediate_stations i ON i.route_id = m.route_id AND i.station_id = m.station_id)
+SELECT {'route_id': r.route_id, 'route_code': r.route_code, 'route_name': r.route_name,
+        'route_type': r.route_type, 'is_active': r.is_active} AS route,
+       coalesce((SELECT list({'station_id': e.station_id, 'name': e.name, 'station_type': e.station_type,
+                              'is_active': e.is_active, 'sequence_order': e.sequence_order}
+                             ORDER BY e.sequence_order NULLS LAST, e.station_id)
+                 FROM e WHERE e.route_id = r.route_id), []) AS stations,
+       CAST((SELECT count(*) FROM e WHERE e.route_id = r.route_id) AS INTEGER) AS total_stations
+FROM routes r
+"""
+
+SERVICEABLE_ROUTES_SQL = """
+SELECT r.route_id, r.route_type, list_sort(list(DISTINCT i.station_id)) AS station_ids
+FROM routes r JOIN intermediate_stations i ON i.route_id = r.route_id
+JOIN stations s ON s.station_id = i.station_id
+WHERE r.is_active AND s.is_active
+GROUP BY r.route_id, r.route_type HAVING count(DISTINCT i.station_id) >= 2
+"""
