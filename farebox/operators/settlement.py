@@ -294,9 +294,15 @@ def decide(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares: DataFram
                                .alias(f.name) for f in FOLD_INPUT.fields if not f.name.startswith(("s_", "h_"))])
     fold_cmds = fold_cmds.withColumn("phase", F.lit(2))
     seeds = _seed_rows(known, cards, trips, routes, window_minutes, states)
-    rows = fold_cmds.unionByName(seeds, allowMissingColumns=True).select(
-        *[F.col(f.name).cast(f.dataType) for f in FOLD_INPUT.fields])
-    folded = (rows.repartition("card_id").sortWithinPartitions("card_id", "phase", "ts_us", "command_id")
+    both = fold_cmds.unionByName(seeds, allowMissingColumns=True)
+    rows = both.select(*[(F.col(f.name) if f.name in both.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in FOLD_INPUT.fields])
+    # One shuffle puts each card's seeds and commands in one partition.  It is
+    # keyed by a hash of the card id on purpose: both union inputs are already
+    # partitioned by card_id, and Spark would otherwise drop the shuffle and
+    # rely on the union keeping its inputs' partitioning.
+    folded = (rows.repartition(F.xxhash64("card_id"))
+              .sortWithinPartitions("card_id", "phase", "ts_us", "command_id")
               .mapInPandas(functools.partial(fold_batches, emit_state=states is not None), DETAIL))
 
     unknown_reason = (F.when(F.col("kind") == "recharge", F.lit("card_not_found"))
