@@ -17,24 +17,25 @@ def forecast_station_demand(trips: DataFrame, stations: DataFrame, weeks: int =
                             history_end=None) -> DataFrame:
     """station_id, forecast_hour, expected_boardings for the 168 hours after ``history_end``.
 
-    ``history_end`` defaults to the latest boarding time; only slots with at
-    least one boarding in the basis weeks get a row.
+    ``history_end`` defaults to the hour of the latest boarding (one scalar
+    aggregate); only slots with at least one boarding in the basis weeks get a row.
     """
     t = trips.filter(F.col("boarding_station_id").isNotNull()).select("boarding_station_id", "boarding_time")
     if history_end is None:
-        end = t.agg(F.date_trunc("hour", F.max("boarding_time")).alias("_end"))
-    else:
-        end = t.sparkSession.createDataFrame([(history_end,)], "_end timestamp_ntz")
-    end = end.withColumn("_start", F.col("_end") - F.make_dt_interval(F.lit(7 * weeks))) \
-        .withColumn("_one", F.lit(1))
-    recent = (t.withColumn("_one", F.lit(1)).join(F.broadcast(end), "_one")
-              .filter((F.col("boarding_time") >= F.col("_start")) & (F.col("boarding_time") < F.col("_end"))))
+        history_end = t.agg(F.date_trunc("hour", F.max("boarding_time")).cast("timestamp_ntz")).first()[0]
+    if history_end is None:
+        return t.sparkSession.createDataFrame(
+            [], "station_id bigint, forecast_hour timestamp_ntz, expected_boardings double")
+    end = F.lit(history_end).cast("timestamp_ntz")
+    start = end - F.make_dt_interval(F.lit(7 * weeks))
+    recent = t.filter((F.col("boarding_time") >= start) & (F.col("boarding_time") < end))
     slot = (F.dayofweek("boarding_time") * 24 + F.hour("boarding_time")).alias("slot")
-    means = (recent.groupBy(F.col("boarding_station_id").alias("station_id"), slot, "_end")
+    means = (recent.groupBy(F.col("boarding_station_id").alias("station_id"), slot)
              .agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected_boardings")))
-    hours = end.select("_end", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_h")).select(
-        "_end", (F.col("_end") + F.make_dt_interval(F.lit(0), F.col("_h"))).alias("forecast_hour"))
+    # The 168 forecast hours, one row per hour of the coming week (a fixed-size table).
+    hours = t.sparkSession.range(168).select(
+        (end + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("forecast_hour"))
     hours = hours.withColumn("slot", F.dayofweek("forecast_hour") * 24 + F.hour("forecast_hour"))
-    return (means.join(F.broadcast(hours), ["_end", "slot"])
+    return (means.join(F.broadcast(hours), "slot")
             .join(stations.select("station_id"), "station_id", "left_semi")
             .select("station_id", "forecast_hour", "expected_boardings"))

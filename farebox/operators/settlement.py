@@ -31,7 +31,7 @@ import functools
 import sys
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -287,7 +287,10 @@ def decide(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares: DataFram
     With ``states`` (card_id, state) the fold resumes those cards from their
     stored state and also emits each touched card's new state as a ``_state`` row.
     """
-    cmds = prepare_commands(typed, cards, trips, fares, routes, stations, intermediate_stations, crew, starts)
+    # The prepared commands feed the fold, the unknown-card branch and the
+    # seeds; keep them once instead of recomputing the lookups three times.
+    cmds = prepare_commands(typed, cards, trips, fares, routes, stations, intermediate_stations, crew,
+                            starts).persist(StorageLevel.MEMORY_AND_DISK)
     known = cmds.join(cards.select("card_id"), "card_id", "left_semi")
     unknown = cmds.join(cards.select("card_id"), "card_id", "left_anti")
     fold_cmds = known.select(*[F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType)
