@@ -1,10 +1,11 @@
 """Station demand forecast: boardings per station and hour for the week after the history.
 
-A seasonal average: the forecast for a station at a weekday and hour is the
-mean number of boardings in that slot over the last ``weeks`` full weeks of
-history (weeks without boardings count as zero).  Everything is one
-map-side-combined aggregate over the recent trips and a small fan-out of the
-per-slot means to the forecast hours.
+A pooled multiplicative model, robust for sparse station-hours: the forecast
+for a station at an hour of the week is the station's mean boardings per hour
+over the last ``weeks`` weeks times the network-wide profile of that weekday
+and hour (its boardings relative to the average hour).  Both factors are small
+map-side-combined aggregates over the recent trips; the output has at most
+168 rows per station.
 """
 
 from __future__ import annotations
@@ -12,13 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOURS_PER_WEEK = 168
+
+
+def _slot(ts) -> F.Column:
+    return (F.dayofweek(ts) - 1) * 24 + F.hour(ts)
+
 
 def forecast_station_demand(trips: DataFrame, stations: DataFrame, weeks: int = 4,
                             history_end=None) -> DataFrame:
     """station_id, forecast_hour, expected_boardings for the 168 hours after ``history_end``.
 
     ``history_end`` defaults to the hour of the latest boarding (one scalar
-    aggregate); only slots with at least one boarding in the basis weeks get a row.
+    aggregate).  Stations without boardings in the basis weeks get no rows.
     """
     t = trips.filter(F.col("boarding_station_id").isNotNull()).select("boarding_station_id", "boarding_time")
     if history_end is None:
@@ -29,13 +36,17 @@ def forecast_station_demand(trips: DataFrame, stations: DataFrame, weeks: int =
     end = F.lit(history_end).cast("timestamp_ntz")
     start = end - F.make_dt_interval(F.lit(7 * weeks))
     recent = t.filter((F.col("boarding_time") >= start) & (F.col("boarding_time") < end))
-    slot = (F.dayofweek("boarding_time") * 24 + F.hour("boarding_time")).alias("slot")
-    means = (recent.groupBy(F.col("boarding_station_id").alias("station_id"), slot)
-             .agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected_boardings")))
-    # The 168 forecast hours, one row per hour of the coming week (a fixed-size table).
-    hours = t.sparkSession.range(168).select(
-        (end + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("forecast_hour"))
-    hours = hours.withColumn("slot", F.dayofweek("forecast_hour") * 24 + F.hour("forecast_hour"))
-    return (means.join(F.broadcast(hours), "slot")
-            .join(stations.select("station_id"), "station_id", "left_semi")
-            .select("station_id", "forecast_hour", "expected_boardings"))
+    hours = float(weeks * HOURS_PER_WEEK)
+    rate = (recent.groupBy(F.col("boarding_station_id").alias("station_id"))
+            .agg((F.count(F.lit(1)) / F.lit(hours)).alias("_rate"))
+            .join(stations.select("station_id"), "station_id", "left_semi"))
+    per_slot = recent.groupBy(_slot("boarding_time").alias("slot")).agg(F.count(F.lit(1)).alias("_n"))
+    total = recent.count()
+    profile = per_slot.select("slot", (F.col("_n") * F.lit(HOURS_PER_WEEK / max(total, 1))).alias("_profile"))
+    # Each station row fans out to the 168 hours of the coming week.
+    grid = rate.select("station_id", "_rate", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("_h"))
+    grid = grid.withColumn("forecast_hour", end + F.make_dt_interval(F.lit(0), F.col("_h").cast("int"))) \
+        .withColumn("slot", _slot("forecast_hour"))
+    return (grid.join(F.broadcast(profile), "slot", "left")
+            .select("station_id", "forecast_hour",
+                    (F.col("_rate") * F.coalesce("_profile", F.lit(0.0))).alias("expected_boardings")))
