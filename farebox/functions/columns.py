@@ -104,7 +104,8 @@ def draw(seed, key) -> Column:
 def latency_band(ms) -> Column:
     """Latency band after rounding: over 500 ms slow, over 100 ms medium, else fast."""
     r = F.round(_c(ms))
-    return F.when(r > 500, F.lit("slow")).when(r > 100, F.lit("medium")).otherwise(F.lit("fast"))
+    return (F.when(r.isNull(), F.lit(None).cast("string")).when(r > 500, F.lit("slow"))
+            .when(r > 100, F.lit("medium")).otherwise(F.lit("fast")))
 
 
 def iso_time(ts) -> Column:
@@ -112,3 +113,19 @@ def iso_time(ts) -> Column:
     ts = _c(ts)
     return F.when(F.date_format(ts, "SSSSSS") == "000000", F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")) \
         .otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+
+
+def stop_count(stops) -> Column:
+    """Number of elements of a stop array (a stop listed twice counts twice)."""
+    return F.size(_c(stops))
+
+
+def end_stops(stops) -> Column:
+    """First and last element of a stop array (NULL for an empty array)."""
+    a = _c(stops)
+    return F.struct(F.try_element_at(a, F.lit(1)).alias("first"), F.try_element_at(a, F.lit(-1)).alias("last"))
+
+
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime`` (no zone conversion on the way in)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

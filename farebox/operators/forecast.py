@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import ntz
+
 HOURS_PER_WEEK = 168
 
 
@@ -33,7 +35,7 @@ def forecast_station_demand(trips: DataFrame, stations: DataFrame, weeks: int =
     if history_end is None:
         return t.sparkSession.createDataFrame(
             [], "station_id bigint, forecast_hour timestamp_ntz, expected_boardings double")
-    end = F.lit(history_end).cast("timestamp_ntz")
+    end = ntz(history_end)
     start = end - F.make_dt_interval(F.lit(7 * weeks))
     recent = t.filter((F.col("boarding_time") >= start) & (F.col("boarding_time") < end))
     hours = float(weeks * HOURS_PER_WEEK)

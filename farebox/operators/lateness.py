@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import ntz
+
 #: Commands more than this far behind the newest earlier command are late.
 DEFAULT_DELAY = dt.timedelta(hours=6)
 CHUNK_ROWS = 1 << 20
@@ -34,7 +36,7 @@ def mark_late(df: DataFrame, ts: str = "ts", file_col: str = "_file", row_col: s
     before_chunk = Window.orderBy(file_col, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.withColumn("_offset", F.max("_chunk_max").over(before_chunk)).drop("_chunk_max")
     inside = Window.partitionBy(file_col, "_chunk").orderBy(row_col).rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.lit(prior_max).cast("timestamp_ntz") if prior_max is not None else F.lit(None).cast("timestamp_ntz")
+    prior = ntz(prior_max) if prior_max is not None else F.lit(None).cast("timestamp_ntz")
     out = (d.join(F.broadcast(offsets), [file_col, "_chunk"])
            .withColumn("_before", F.greatest(prior, F.col("_offset"), F.max(ts).over(inside))))
     seconds = int(delay.total_seconds())

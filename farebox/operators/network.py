@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import active_flag, zero_as_null
+from farebox.functions.columns import active_flag, ntz, zero_as_null
 
 #: Default clock of the station views.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 12, 0, 0)
@@ -206,7 +206,7 @@ FROM trips t WHERE t.route_id IS NOT NULL AND t.boarding_station_id IS NOT NULL
 
 def _in_force(alerts: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Alerts whose end is open or after ``as_of``; the start is not tested."""
-    return alerts.filter(F.col("end_time").isNull() | (F.col("end_time") > F.lit(as_of)))
+    return alerts.filter(F.col("end_time").isNull() | (F.col("end_time") > ntz(as_of)))
 
 
 def station_alerts(alerts: DataFrame, stations: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -231,7 +231,7 @@ ORDER BY start_time DESC, alert_id DESC
 def next_arrivals(arrivals: DataFrame, stations: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                   k: int = 10, station_id: int | None = None) -> DataFrame:
     """The k soonest arrivals strictly after ``as_of`` at every known station, in any status."""
-    out = arrivals.filter(F.col("estimated_arrival") > F.lit(as_of))
+    out = arrivals.filter(F.col("estimated_arrival") > ntz(as_of))
     if station_id is not None:
         out = out.filter(F.col("station_id") == F.lit(station_id))
     w = Window.partitionBy("station_id").orderBy(

@@ -27,6 +27,7 @@ operators (``start_trips``, ``end_trips``, ``complete_trips``).
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import sys
 
@@ -38,7 +39,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.columns import (
     TRANSFER_0_COST, TRANSFER_WINDOW_MINUTES, active_flag, estimated_end, fare_type_for, group_id,
-    is_status_active,
+    is_status_active, ntz,
 )
 from farebox.operators import transitions
 from farebox.operators.common import running_sum
@@ -76,6 +77,8 @@ DETAIL = T.StructType([T.StructField(n, t) for n, t in [
 cloudpickle.register_pickle_by_value(transitions)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
 _PASS = ("card_id", "kind", "ts_us", "amount_cents", "route_id", "boarding_station_id",
          "disembarking_station_id")
 _NULLABLE = {_L: "Int64", _B: "boolean", _S: "object", _I: "Int32"}
@@ -261,7 +264,13 @@ def _seed_rows(cmds: DataFrame, cards: DataFrame, trips: DataFrame, routes: Data
                          F.coalesce("s_table_open", F.lit(0)).alias("s_table_open")))
     window_us = window_minutes * 60 * 1_000_000
     known = routes.select("route_id").distinct()
-    finished = (trips.filter(F.col("disembarking_time").isNotNull())
+    # A global lower bound on boarding time (one scalar) goes into the scan as
+    # a literal filter, so only the recent tail of the history is read and
+    # shuffled; the per-card bound below then keeps it exact.
+    first_us = cmds.agg(F.min("ts_us")).first()[0]
+    recent = F.lit(True) if first_us is None else F.col("boarding_time") >= ntz(
+        _EPOCH + dt.timedelta(microseconds=int(first_us) - window_us))
+    finished = (trips.filter(F.col("disembarking_time").isNotNull() & recent)
                 .select("card_id", "trip_id", "route_id", "transfer_group_id", micros("boarding_time").alias("_b"),
                         micros("disembarking_time").alias("_d"))
                 .join(known, "route_id", "left_semi")

@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.functions.columns import TRANSFER_WINDOW_MINUTES, ntz
 from farebox.operators import settlement
 from farebox.operators.common import station_locality
 from farebox.operators.lateness import DEFAULT_DELAY, mark_late
@@ -91,6 +92,26 @@ def _previous_version(spark: SparkSession, out: str, batch_id: int) -> int:
     return max([x for x in done if x != FINAL_BATCH], default=-1)
 
 
+def _opening_trips(spark: SparkSession, t: Tables, out: str, batch: DataFrame, delay: dt.timedelta) -> DataFrame:
+    """The trips settlement can ever need, written once when the stream starts.
+
+    Open trips (any age) can be ended; finished trips can be the previous leg
+    of a transfer only if they boarded within the window before an on-time
+    command, and no on-time command is more than ``delay`` older than the
+    first one.  Later micro-batches read this small table instead of
+    scanning the whole trip history.
+    """
+    path = os.path.join(out, "opening", "trips")
+    if not _exists(spark, path):
+        first = batch.agg(F.min("ts")).first()[0]
+        keep = F.col("disembarking_time").isNull()
+        if first is not None:
+            low = first - delay - dt.timedelta(minutes=TRANSFER_WINDOW_MINUTES)
+            keep = keep | (F.col("boarding_time") >= ntz(low))
+        t.trips.filter(keep).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SCHEMAS["trips"]).parquet(path)
+
+
 def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, batch_id: int,
                   delay: dt.timedelta = DEFAULT_DELAY, flush: bool = False) -> None:
     """Apply one micro-batch of raw commands (with ``_file`` and ``_row``) to the stream state."""
@@ -98,6 +119,7 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
     prev = _previous_version(spark, out, batch_id)
     meta = _read(spark, out, "meta", prev)
     prior_max = meta.first()["max_ts"] if meta is not None else None
+    opening = _opening_trips(spark, t, out, batch, delay)
 
     rows = batch.select(*RAW, "_file", "_row")
     marked = mark_late(rows, prior_max=prior_max, delay=delay)
@@ -110,8 +132,8 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
     if flush or new_max is None:
         release, keep = pool, pool.limit(0)
     else:
-        release = pool.filter(F.col("ts") < F.lit(new_max - delay))
-        keep = pool.filter(F.col("ts") >= F.lit(new_max - delay))
+        release = pool.filter(F.col("ts") < ntz(new_max - delay))
+        keep = pool.filter(F.col("ts") >= ntz(new_max - delay))
 
     typed = cmd.validate_commands(release)
     starts_prev = _read(spark, out, "starts", prev)
@@ -120,7 +142,7 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
     states_prev = _read(spark, out, "cards", prev)
     if states_prev is None:
         states_prev = spark.createDataFrame([], "card_id bigint, state string")
-    detail = settlement.decide(typed, t.cards, t.trips, t.fares, t.routes, t.stations,
+    detail = settlement.decide(typed, t.cards, opening, t.fares, t.routes, t.stations,
                                t.intermediate_stations, states=states_prev, starts=starts_all)
     _write(detail, out, "detail", batch_id)
     detail = spark.read.parquet(_path(out, "detail", batch_id))

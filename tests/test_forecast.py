@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import ntz
 from farebox.operators.forecast import forecast_station_demand
 from farebox.sources.tables import Tables
 
@@ -14,10 +15,10 @@ from farebox.sources.tables import Tables
 def test_forecast_beats_flat_mean_on_held_out_week(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.1"))
     cut = dt.datetime(2024, 3, 18)
-    history = t.trips.filter(F.col("boarding_time") < F.lit(cut))
+    history = t.trips.filter(F.col("boarding_time") < ntz(cut))
     fc = forecast_station_demand(history, t.stations, history_end=cut)
-    actual = (t.trips.filter((F.col("boarding_time") >= F.lit(cut))
-                            & (F.col("boarding_time") < F.lit(cut + dt.timedelta(days=7))))
+    actual = (t.trips.filter((F.col("boarding_time") >= ntz(cut))
+                            & (F.col("boarding_time") < ntz(cut + dt.timedelta(days=7))))
               .filter(F.col("boarding_station_id").isNotNull())
               .groupBy(F.col("boarding_station_id").alias("station_id"),
                        F.date_trunc("hour", "boarding_time").cast("timestamp_ntz").alias("forecast_hour"))
