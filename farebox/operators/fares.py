@@ -187,6 +187,9 @@ def _journey_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     each round's result is checkpointed to keep the plan small.
     """
     spark = links.sparkSession
+    shared_dir(spark)
+    # The links feed the edge list, the roots and the final result: compute them once.
+    links = links.checkpoint()
     edges = links.select("trip_id", F.when(F.col("is_transfer"), F.col("previous_trip_id")).alias("parent"))
     parents = edges.filter(F.col("parent").isNotNull()).select(F.col("parent").alias("trip_id")).distinct()
     involved = edges.filter(F.col("parent").isNotNull()).select("trip_id", "parent").unionByName(
@@ -196,7 +199,6 @@ def _journey_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         "trip_id", F.coalesce("parent", "trip_id").alias("ptr"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
         F.col("parent").isNull().alias("done"))
-    shared_dir(spark)
     state = state.checkpoint()
     for _ in range(max_rounds):
         if state.filter(~F.col("done")).limit(1).count() == 0:
