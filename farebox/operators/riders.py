@@ -150,14 +150,14 @@ def sample_funded_cards(cards: DataFrame, n: int = 50, min_balance: float = 2000
 
     The draw orders eligible cards by a seeded hash of the id and takes the
     first ``n`` (a distributed top-n, no full sort), so the same seed gives the
-    same cards.  Fails when fewer than ``n`` cards are eligible.
+    same cards.  Raises ``ValueError`` when fewer than ``n`` cards are eligible
+    (checked with a count bounded by ``n``).
     """
     eligible = cards.filter(is_status_active("status") & (F.col("balance") >= F.lit(min_balance)))
-    picked = (eligible.select("card_id", draw(seed, F.col("card_id")).alias("_draw"))
-              .orderBy("_draw", "card_id").limit(n).select("card_id"))
-    checked = picked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
-    return checked.select(F.when(F.col("_n") >= n, F.col("card_id")).otherwise(
-        F.raise_error(F.lit(f"fewer than {n} funded active cards"))).cast("bigint").alias("card_id"))
+    if eligible.limit(n).count() < n:
+        raise ValueError(f"fewer than {n} active cards hold at least {min_balance}")
+    return (eligible.select("card_id", draw(seed, F.col("card_id")).alias("_draw"))
+            .orderBy("_draw", "card_id").limit(n).select("card_id"))
 
 
 def card_activity_summary(cards: DataFrame, trips: DataFrame, recharges: DataFrame) -> DataFrame:

@@ -250,3 +250,13 @@ def test_recharge_history_keeps_newest_first(spark, k):
                                            (2, 1, D(30), dt.datetime(2023, 1, 1, 11))])
     got = [r.amount for r in riders.recharge_history(recharges, k=k).orderBy("position").collect()]
     assert got == [D(30), D(20)][:k]
+
+
+def test_sample_funded_cards_is_seeded_and_fails_short(spark):
+    cards = table(spark, "cards", [(i, None, "active" if i % 3 else "Active", D(2000 + i)) for i in range(90)]
+                  + [(1000, None, "active", None)])
+    a = [r.card_id for r in riders.sample_funded_cards(cards, n=50, seed=3).collect()]
+    b = [r.card_id for r in riders.sample_funded_cards(cards, n=50, seed=3).collect()]
+    assert sorted(a) == sorted(b) and len(set(a)) == 50 and all(x % 3 for x in a)
+    with pytest.raises(ValueError):
+        riders.sample_funded_cards(cards, n=61)
