@@ -32,3 +32,38 @@ def test_settle_matches_model(spark, data_dir, folder):
     transfers = [r for r in got.values() if r["accepted"] and r["is_transfer"]]
     assert all(r["transfer_group_id"] for r in got.values() if r["accepted"] and r["kind"] != "recharge")
     assert transfers is not None
+
+
+KIND_JOBS = {
+    "recharge": (settlement.apply_recharges, ("card_id", "accepted", "reason", "new_balance")),
+    "start": (settlement.start_trips, ("card_id", "accepted", "reason", "trip_id", "boarding_time", "fare_id",
+                                       "fare_amount", "is_transfer", "new_balance")),
+    "end": (settlement.end_trips, ("trip_id", "card_id", "accepted", "reason", "disembarking_time", "fare_amount",
+                                   "new_balance")),
+    "complete": (settlement.complete_trips, ("card_id", "accepted", "reason", "trip_id", "fare_id", "fare_amount",
+                                             "is_transfer", "boarding_time", "disembarking_time", "new_balance")),
+}
+
+
+@pytest.mark.parametrize("kind", sorted(KIND_JOBS))
+def test_single_kind_operators_match_model(spark, data_dir, kind):
+    from tests.settlement_model import Model, validate
+    import pandas as pd
+
+    base = os.path.join(data_dir, "sf0.01")
+    job, cols = KIND_JOBS[kind]
+    got = {r.command_id: r.asDict() for r in job(spark, base).collect()}
+    names = ["cards", "routes", "stations", "fares", "intermediate_stations", "trips", "commands"]
+    tables = {n: pd.read_parquet(f"{base}/{n}.parquet") for n in names}
+    tables["fares"]["start_date"] = pd.to_datetime(tables["fares"]["start_date"]).dt.date
+    tables["fares"]["end_date"] = [None if pd.isna(x) else pd.Timestamp(x).date() for x in tables["fares"]["end_date"]]
+    typed = {k: v for k, v in validate(tables["commands"]).items() if v["valid"] and v["kind"] == kind}
+    want = Model(tables).run(typed)
+    if kind == "end":
+        for w in want.values():
+            if w["reason"] == "open_trip_not_found":
+                w["new_balance"] = None
+    assert set(got) == set(want)
+    bad = [(cid, c, got[cid][c], want[cid][c]) for cid in want for c in cols
+           if _norm(got[cid][c]) != _norm(want[cid][c])]
+    assert not bad, bad[:10]
