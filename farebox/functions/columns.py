@@ -32,13 +32,16 @@ def _c(col) -> Column:
 
 
 def is_status_active(status) -> Column:
-    """True only for the exact status ``active``; NULL, ``Active`` or ``ACTIVE `` are false."""
-    return F.coalesce(_c(status) == F.lit(ACTIVE), F.lit(False))
+    """True only for the exact status ``active``; NULL, ``Active`` or ``ACTIVE `` are false.
+
+    A null-safe equality, so that as a filter it is pushed into the Parquet scan.
+    """
+    return _c(status).eqNullSafe(F.lit(ACTIVE))
 
 
 def active_flag(flag) -> Column:
-    """A nullable boolean flag where NULL counts as false."""
-    return F.coalesce(_c(flag), F.lit(False))
+    """A nullable boolean flag where NULL counts as false (null-safe, pushable as a filter)."""
+    return _c(flag).eqNullSafe(F.lit(True))
 
 
 def full_name(first, last) -> Column:
