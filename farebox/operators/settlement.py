@@ -290,16 +290,20 @@ def _seed_rows(cmds: DataFrame, cards: DataFrame, trips: DataFrame, routes: Data
 def decide(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares: DataFrame, routes: DataFrame,
            stations: DataFrame, intermediate_stations: DataFrame, crew: DataFrame | None = None,
            window_minutes: int = TRANSFER_WINDOW_MINUTES, states: DataFrame | None = None,
-           starts: DataFrame | None = None) -> DataFrame:
+           starts: DataFrame | None = None, cached: list[DataFrame] | None = None) -> DataFrame:
     """Decide every command of ``typed`` (one per id); returns rows of :data:`DETAIL`.
 
     With ``states`` (card_id, state) the fold resumes those cards from their
     stored state and also emits each touched card's new state as a ``_state`` row.
+    DataFrames persisted on the way are appended to ``cached`` so that a
+    long-running caller can release them once the result is written.
     """
     # The prepared commands feed the fold, the unknown-card branch and the
     # seeds; keep them once instead of recomputing the lookups three times.
     cmds = prepare_commands(typed, cards, trips, fares, routes, stations, intermediate_stations, crew,
                             starts).persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(cmds)
     known = cmds.join(cards.select("card_id"), "card_id", "left_semi")
     unknown = cmds.join(cards.select("card_id"), "card_id", "left_anti")
     fold_cmds = known.select(*[F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType)

@@ -35,6 +35,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -135,15 +136,16 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
         release = pool.filter(F.col("ts") < ntz(new_max - delay))
         keep = pool.filter(F.col("ts") >= ntz(new_max - delay))
 
-    typed = cmd.validate_commands(release)
+    typed = cmd.validate_commands(release).persist(StorageLevel.MEMORY_AND_DISK)
     starts_prev = _read(spark, out, "starts", prev)
     starts = settlement.start_index(typed)
     starts_all = starts if starts_prev is None else starts_prev.unionByName(starts)
     states_prev = _read(spark, out, "cards", prev)
     if states_prev is None:
         states_prev = spark.createDataFrame([], "card_id bigint, state string")
+    cached = [typed]
     detail = settlement.decide(typed, t.cards, opening, t.fares, t.routes, t.stations,
-                               t.intermediate_stations, states=states_prev, starts=starts_all)
+                               t.intermediate_stations, states=states_prev, starts=starts_all, cached=cached)
     _write(detail, out, "detail", batch_id)
     detail = spark.read.parquet(_path(out, "detail", batch_id))
     decided = detail.filter(F.col("kind") != "_state")
@@ -156,6 +158,8 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
     _update_views(spark, t, out, prev, batch_id, decided)
     _write(keep, out, "buffer", batch_id)
     _write(spark.createDataFrame([(new_max,)], "max_ts timestamp_ntz"), out, "meta", batch_id)
+    for df in cached:
+        df.unpersist()
 
 
 def _update_views(spark: SparkSession, t: Tables, out: str, prev: int, batch_id: int, decided: DataFrame) -> None:
