@@ -24,7 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     # Settlement joins many small lookups onto the commands; inferring filters
     # from constraints over those aliased columns grows combinatorially and
-    # exhausts the driver while planning.  Pushdown does not depend on it.
+    # exhausts the Spark driver's memory while planning.  Pushdown does not depend on it.
     "spark.sql.constraintPropagation.enabled": "false",
 }
 

@@ -25,7 +25,7 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark, data_dir):
               .agg(F.count(F.lit(1)).alias("actual")))
     both = fc.join(actual, ["station_id", "forecast_hour"], "full").fillna(0, ["expected_boardings", "actual"])
     flat = both.agg(F.avg("actual")).first()[0]
-    # The forecast is a mean, so it is judged by squared error.
+    # The forecast is a mean, so it is measured by squared error.
     errors = both.agg(F.avg(F.pow(F.col("expected_boardings") - F.col("actual"), 2)).alias("model"),
                       F.avg(F.pow(F.lit(flat) - F.col("actual"), 2)).alias("flat")).first()
     assert fc.count() > 0
