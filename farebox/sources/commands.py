@@ -31,12 +31,14 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 def _typed_fields(df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Add, per field, its JSON type (``_t_f``), integer value (``_i_f``) and double value (``_d_f``)."""
+    types = df.select("*", *[F.expr(f"schema_of_variant(variant_get(_v, '$.{f}', 'variant'))").alias(f"_t_{f}")
+                             for f in fields])
     cols = []
     for f in fields:
-        cols += [F.expr(f"schema_of_variant(variant_get(_v, '$.{f}', 'variant'))").alias(f"_t_{f}"),
-                 F.expr(f"try_variant_get(_v, '$.{f}', 'bigint')").alias(f"_i_{f}"),
-                 F.expr(f"try_variant_get(_v, '$.{f}', 'double')").alias(f"_d_{f}")]
-    return df.select("*", *cols)
+        floating = F.col(f"_t_{f}").isin("DOUBLE", "FLOAT")
+        cols += [F.expr(f"try_variant_get(_v, '$.{f}', 'bigint')").alias(f"_i_{f}"),
+                 F.when(floating, F.expr(f"try_variant_get(_v, '$.{f}', 'double')")).alias(f"_d_{f}")]
+    return types.select("*", *cols)
 
 
 def _is_integral(f: str) -> Column:
