@@ -123,7 +123,7 @@ def _trip_links(trips: DataFrame, routes: DataFrame, window_minutes: int) -> Dat
     known = routes.select("route_id").distinct().withColumn("route_known", F.lit(True))
     t = (trips.select("trip_id", "card_id", "route_id", "boarding_time", "disembarking_time",
                       "transfer_group_id")
-         .join(F.broadcast(known), "route_id", "left")
+         .join(known, "route_id", "left")
          .withColumn("route_known", active_flag("route_known"))
          .withColumn("_t", micros("boarding_time")))
     eligible = F.col("disembarking_time").isNotNull() & F.col("route_known")

@@ -4,8 +4,8 @@ A row is late when its event time is more than ``delay`` before the largest
 event time among the rows that arrived before it.  That is a prefix maximum
 over arrival order, computed in parallel: arrival order is cut into chunks,
 each chunk's maximum is taken, an exclusive running maximum over the chunk
-summaries (one row per chunk, so a small single-task window) gives every
-chunk its offset, and a window per chunk finishes the job.  No task ever
+summaries (one row per million rows, a small single-task window) gives
+every chunk its offset, and a window per chunk finishes the job.  No task ever
 holds more than one chunk.
 """
 
@@ -37,7 +37,9 @@ def mark_late(df: DataFrame, ts: str = "ts", file_col: str = "_file", row_col: s
     offsets = summary.withColumn("_offset", F.max("_chunk_max").over(before_chunk)).drop("_chunk_max")
     inside = Window.partitionBy(file_col, "_chunk").orderBy(row_col).rowsBetween(Window.unboundedPreceding, -1)
     prior = ntz(prior_max) if prior_max is not None else F.lit(None).cast("timestamp_ntz")
-    out = (d.join(F.broadcast(offsets), [file_col, "_chunk"])
+    # Offsets join on the chunk key, which the per-chunk window needs anyway;
+    # Spark broadcasts them when they are small and shuffles them otherwise.
+    out = (d.join(offsets, [file_col, "_chunk"])
            .withColumn("_before", F.greatest(prior, F.col("_offset"), F.max(ts).over(inside))))
     seconds = int(delay.total_seconds())
     late = F.coalesce(F.col(ts) < F.col("_before") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
