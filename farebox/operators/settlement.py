@@ -203,8 +203,8 @@ def prepare_commands(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares
                             F.col("_active").alias("d_active")), "disembarking_station_id", "left"))
     cmds = _flag(cmds, m.select("route_id", F.col("station_id").alias("boarding_station_id")),
                  ["route_id", "boarding_station_id"], "b_on_route")
-    cmds = _flag(cmds, m.select(F.col("route_id").alias("_mr"), F.col("station_id").alias("disembarking_station_id"))
-                 .withColumnRenamed("_mr", "route_id"), ["route_id", "disembarking_station_id"], "d_on_route_cmd")
+    cmds = _flag(cmds, m.select("route_id", F.col("station_id").alias("disembarking_station_id")),
+                 ["route_id", "disembarking_station_id"], "d_on_route_cmd")
     cmds = _flag(cmds, m.select(F.col("route_id").alias("e_route_id"),
                                 F.col("station_id").alias("disembarking_station_id")),
                  ["e_route_id", "disembarking_station_id"], "d_on_table_route")
