@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from farebox.operators import lateness, settlement
+from farebox.operators.revenue import trip_totals, trips_by_locality
 from farebox.plans.settlement import decide_batch
 from farebox.sources.tables import Tables
 from farebox.streaming import settle
@@ -48,7 +49,12 @@ def test_stream_matches_batch_and_survives_restart(spark, data_dir):
     assert {c for c in streamed if streamed[c].reason == "late_command"} == late_only
     assert {c: streamed[c] for c in expected} == expected
 
+    detail = decide_batch(t, commands=on_time, with_crew=False)
+    trips_after = settlement.trips_after(detail, t.trips)
     totals = settle.final_view(spark, out, "totals").first().asDict()
-    trips_after = settlement.trips_after(decide_batch(t, commands=on_time, with_crew=False), t.trips)
-    from farebox.operators.revenue import trip_totals
     assert totals == trip_totals(trips_after, t.fares).first().asDict()
+    locality = sorted(map(tuple, settle.final_view(spark, out, "locality").collect()))
+    assert locality == sorted(map(tuple, trips_by_locality(trips_after, t.fares, t.stations, t.locations).collect()))
+    cols = ["card_id", "balance", "last_used_date", "status"]
+    balances = sorted(map(tuple, settle.final_view(spark, out, "balances").select(*cols).collect()))
+    assert balances == sorted(map(tuple, settlement.cards_after(detail, t.cards).select(*cols).collect()))
