@@ -49,3 +49,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_settlement_does_not_depend_on_partitioning(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    before = sorted(map(tuple, settlement.settle_commands(spark, base).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = sorted(map(tuple, settlement.settle_commands(spark, base).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after
