@@ -363,3 +363,49 @@ JOIN stations s ON s.station_id = i.station_id
 WHERE r.is_active AND s.is_active
 GROUP BY r.route_id, r.route_type HAVING count(DISTINCT i.station_id) >= 2
 """
+
+
+def route_load_profile(trips: DataFrame, routes: DataFrame, intermediate_stations: DataFrame) -> DataFrame:
+    """Boardings and alightings at every stop of each route, in route order, with the load on board.
+
+    Stops are the route's membership (listed stops and terminals); a stop's
+    position is its lowest listed sequence (NULL for an unlisted terminal,
+    ordered last).  ``onboard_after`` is the running sum of boardings minus
+    alightings along that order, an estimate of riders on board after the
+    stop.  Trips are counted map-side per (route, station) before any join,
+    and the window runs over one route's stops.
+    """
+    stops = route_membership(routes, intermediate_stations).join(
+        intermediate_stations.groupBy("route_id", "station_id").agg(F.min("sequence_order").alias("sequence_order")),
+        ["route_id", "station_id"], "left")
+    events = trips.filter(F.col("route_id").isNotNull()).select("route_id", F.explode(F.array(
+        F.struct(F.col("boarding_station_id").alias("station_id"), F.lit(1).alias("b"), F.lit(0).alias("a")),
+        F.struct(F.col("disembarking_station_id").alias("station_id"), F.lit(0).alias("b"),
+                 F.lit(1).alias("a")))).alias("e")).select("route_id", "e.*")
+    counts = (events.filter(F.col("station_id").isNotNull()).groupBy("route_id", "station_id")
+              .agg(F.sum("b").cast("bigint").alias("boardings"), F.sum("a").cast("bigint").alias("alightings")))
+    order = Window.partitionBy("route_id").orderBy(F.col("sequence_order").isNull(), "sequence_order", "station_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prof = (stops.join(counts, ["route_id", "station_id"], "left")
+            .select("route_id", "station_id", "sequence_order",
+                    F.coalesce("boardings", F.lit(0)).alias("boardings"),
+                    F.coalesce("alightings", F.lit(0)).alias("alightings")))
+    return prof.withColumn("onboard_after", F.sum(F.col("boardings") - F.col("alightings")).over(order).cast("bigint"))
+
+
+ROUTE_LOAD_PROFILE_SQL = """
+WITH m AS (""" + ROUTE_MEMBERSHIP_SQL + """),
+s AS (SELECT m.route_id, m.station_id, min(i.sequence_order) AS sequence_order
+      FROM m LEFT JOIN intermediate_stations i ON i.route_id = m.route_id AND i.station_id = m.station_id
+      GROUP BY m.route_id, m.station_id),
+c AS (SELECT s.*,
+             (SELECT count(*) FROM trips t WHERE t.route_id = s.route_id AND t.boarding_station_id = s.station_id)
+               AS boardings,
+             (SELECT count(*) FROM trips t WHERE t.route_id = s.route_id AND t.disembarking_station_id = s.station_id)
+               AS alightings
+      FROM s)
+SELECT route_id, station_id, sequence_order, boardings, alightings,
+       sum(boardings - alightings) OVER (PARTITION BY route_id ORDER BY sequence_order NULLS LAST, station_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS onboard_after
+FROM c
+"""

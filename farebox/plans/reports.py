@@ -262,3 +262,8 @@ def refresh_locality_totals(spark: SparkSession, base: str, out: str | None = No
 def forecast_station_demand(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return forecast.forecast_station_demand(t.trips, t.stations)
+
+
+def route_load_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return network.route_load_profile(t.trips, t.routes, t.intermediate_stations)

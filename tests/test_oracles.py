@@ -60,6 +60,7 @@ PAIRS = {
     "station_details": (reports.station_details, network.STATION_DETAILS_SQL),
     "route_stations": (reports.route_stations, network.ROUTE_STATIONS_SQL),
     "serviceable_routes": (reports.serviceable_routes, network.SERVICEABLE_ROUTES_SQL),
+    "route_load_profile": (reports.route_load_profile, network.ROUTE_LOAD_PROFILE_SQL),
 }
 
 
