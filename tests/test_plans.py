@@ -11,7 +11,8 @@ REPORTS = [reports.trip_totals, reports.trips_by_locality, reports.revenue_by_lo
            reports.card_trips, reports.card_ledger, reports.detect_transfers, reports.station_details,
            reports.route_stations, reports.route_alerts, reports.next_arrivals, reports.fare_discrepancies,
            commands.check_references, commands.trip_reference_gaps, commands.assign_crew,
-           reports.forecast_station_demand]
+           reports.forecast_station_demand, reports.route_load_profile, reports.journey_summary,
+           reports.station_boardings, reports.refresh_locality_totals]
 
 
 def _plan(df) -> str:
