@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.arrays import gram_hashes, sliding_minimum
+from farebox.llm.arrays import gram_hashes, mixed, sliding_minimum
 from farebox.llm.corpus import chunked, levels_of, opened, packed, unpacked, with_levels
 from farebox.llm.storage import table
 from farebox.llm.suffixes import equal_windows
@@ -46,7 +46,8 @@ def _segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
     """Runs of windows with the same name: the names, and the first and last byte (exclusive) of each run's text."""
     if len(data) < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    names = sliding_minimum(gram_hashes(data, GRAM), length - GRAM + 1) >> np.uint64(64 - NAME_BITS)
+    # Least hashes are small numbers; scrambling them again spreads the names evenly over buckets.
+    names = mixed(sliding_minimum(gram_hashes(data, GRAM), length - GRAM + 1)) >> np.uint64(64 - NAME_BITS)
     inside = np.ones(len(names), bool)
     for back in range(1, length):
         crossing = ends[1:-1] - back
