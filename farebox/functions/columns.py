@@ -59,9 +59,13 @@ def fare_type_for(route_type, is_transfer) -> Column:
 
 
 def estimated_end(ts, from_station, to_station) -> Column:
-    """Estimated arrival: ``ts`` plus 15 minutes plus 2 minutes per station-id step."""
-    minutes = F.lit(15) + F.lit(2) * F.abs(_c(to_station) - _c(from_station))
-    return _c(ts) + F.make_dt_interval(F.lit(0), F.lit(0), minutes.cast("int"))
+    """Estimated arrival: ``ts`` plus 15 minutes plus 2 minutes per station-id step.
+
+    NULL where the ids lie so far apart that the minutes don't fit into an INT (over 4,000 years).
+    """
+    steps = F.abs(F.try_subtract(_c(to_station), _c(from_station)))
+    minutes = F.try_add(F.lit(15), F.try_multiply(F.lit(2), steps)).try_cast("int")
+    return _c(ts) + F.make_dt_interval(F.lit(0), F.lit(0), minutes)
 
 
 def zero_as_null(x) -> Column:
@@ -86,7 +90,7 @@ def money_out(x) -> Column:
 
 def money_text(x) -> Column:
     """Money as two-place text, as used in rejection messages."""
-    return F.format_number(_c(x).cast("decimal(22,2)"), 2)
+    return _c(x).cast("decimal(22,2)").cast("string")
 
 
 def group_id(key) -> Column:

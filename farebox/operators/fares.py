@@ -129,12 +129,13 @@ def _trip_links(trips: DataFrame, routes: DataFrame, window_minutes: int) -> Dat
     eligible = F.col("disembarking_time").isNotNull() & F.col("route_known")
     window_us = window_minutes * 60 * 1_000_000
     # Split each card's history by boarding day so that no task holds a whole
-    # hot card; trips boarding in the last minutes of a day are copied into the
-    # next day's bucket as context, which keeps every 90-minute look-back exact.
+    # hot card; each trip is copied as context into the later days that its
+    # window reaches, which keeps every look-back exact.
     own = t.withColumn("_bucket", F.to_date("boarding_time")).withColumn("_target", F.lit(True))
     spill = (t.filter(eligible)
-             .withColumn("_bucket", F.to_date(F.col("boarding_time") + F.expr(f"INTERVAL {window_minutes} MINUTES")))
-             .filter(F.col("_bucket") != F.to_date("boarding_time"))
+             .withColumn("_days", F.date_diff(F.col("boarding_time") + F.expr(f"INTERVAL {window_minutes} MINUTES"), "boarding_time"))
+             .filter("_days > 0")
+             .withColumn("_bucket", F.explode(F.expr("transform(sequence(1, _days), d -> date_add(boarding_time, d))"))).drop("_days")
              .withColumn("_target", F.lit(False)))
     frame = (Window.partitionBy("card_id", "_bucket").orderBy("_t")
              .rangeBetween(-window_us, -1))
@@ -178,7 +179,7 @@ FROM t LEFT JOIN c ON c.trip_id = t.trip_id AND c.r = 1
 """
 
 
-def _journey_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _journey_roots(links: DataFrame) -> DataFrame:
     """trip_id -> root_trip_id, leg by pointer jumping over the transfer links.
 
     Only trips that are transfers or are followed by one take part; every
@@ -200,17 +201,13 @@ def _journey_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
         F.col("parent").isNull().alias("done"))
     state = state.checkpoint()
-    for _ in range(max_rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
-            break
+    while state.filter(~F.col("done")).limit(1).count():
         look = state.select(F.col("trip_id").alias("ptr"), F.col("ptr").alias("ptr2"),
                             F.col("hops").alias("hops2"), F.col("done").alias("done2"))
         moving = state.filter(~F.col("done")).join(look, "ptr", "left").select(
             "trip_id", F.col("ptr2").alias("ptr"), (F.col("hops") + F.col("hops2")).alias("hops"),
             F.col("done2").alias("done"))
         state = state.filter("done").unionByName(moving).checkpoint()
-    else:
-        raise RuntimeError("transfer chains did not converge")
     roots = state.select("trip_id", F.col("ptr").alias("root_trip_id"),
                          (F.col("hops") + 1).cast("int").alias("leg"))
     return (links.select("trip_id").join(roots, "trip_id", "left")
@@ -266,6 +263,41 @@ GROUP BY g.root_trip_id
 """
 
 
+def journey_fare_audit(trips: DataFrame, routes: DataFrame, fares: DataFrame,
+                       window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
+    """Journeys charged more than one standard fare, with the transfers that should have had their own fare.
+
+    ``recognised`` counts those that were stored as transfers but priced as
+    boardings; the others were not seen as transfers at all.
+    """
+    standard = fares.filter(F.col("fare_type").isin(STANDARD_SITP, STANDARD_CABLE)).select("fare_id", "value")
+    legs = (trips.select("trip_id", "card_id", "boarding_time", "fare_id", "is_transfer")
+            .join(transfer_groups(trips, routes, window_minutes), "trip_id").join(standard, "fare_id", "left"))
+    charged, root = F.col("value").isNotNull(), F.col("leg") == 1
+    failed = charged & ~root
+    return (legs.groupBy("root_trip_id")
+            .agg(F.max(F.when(root, F.col("card_id"))).alias("card_id"),
+                 F.max(F.when(root, F.col("boarding_time"))).alias("first_boarding_time"),
+                 F.count(F.lit(1)).alias("legs"), F.count_if(charged).alias("standard_fares"),
+                 F.sort_array(F.collect_list(F.when(failed, F.col("trip_id")))).alias("failed_trip_ids"),
+                 F.coalesce(F.sum(F.when(failed, F.col("value"))), F.lit(0)).cast("decimal(22,2)").alias("overcharge"),
+                 F.count_if(failed & active_flag("is_transfer")).alias("recognised"))
+            .filter("standard_fares > 1"))
+
+
+JOURNEY_FARE_AUDIT_SQL = """
+WITH g AS (""" + TRANSFER_GROUPS_SQL + """),
+l AS (SELECT g.*, t.card_id, t.boarding_time, t.is_transfer, f.value, f.value IS NOT NULL AND g.leg > 1 AS failed
+      FROM g JOIN trips t ON t.trip_id = g.trip_id
+      LEFT JOIN fares f ON f.fare_id = t.fare_id AND f.fare_type IN ('STANDARD_SITP', 'STANDARD_CABLE'))
+SELECT root_trip_id, max(card_id) FILTER (WHERE leg = 1) AS card_id,
+       max(boarding_time) FILTER (WHERE leg = 1) AS first_boarding_time, count(*) AS legs, count(value) AS standard_fares,
+       list(trip_id ORDER BY trip_id) FILTER (WHERE failed) AS failed_trip_ids,
+       sum(value) FILTER (WHERE failed) AS overcharge, count(*) FILTER (WHERE failed AND is_transfer) AS recognised
+FROM l GROUP BY root_trip_id HAVING count(value) > 1
+"""
+
+
 def fare_discrepancies(trips: DataFrame, routes: DataFrame, fares: DataFrame,
                        window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
     """Trips whose stored fare differs from a strict replay of the tariff and transfer rules."""

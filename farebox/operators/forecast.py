@@ -2,10 +2,10 @@
 
 A pooled multiplicative model, robust for sparse station-hours: the forecast
 for a station at an hour of the week is the station's mean boardings per hour
-over the last ``weeks`` weeks times the network-wide profile of that weekday
-and hour (its boardings relative to the average hour).  Both factors are small
-map-side-combined aggregates over the recent trips; the output has at most
-168 rows per station.
+times the network-wide profile of that weekday and hour (its boardings relative
+to the average hour).  The whole history counts; a week's weight halves with
+every ``half_life`` weeks of age.  Both factors are small map-side-combined
+aggregates; the output has 168 rows per station.
 """
 
 from __future__ import annotations
@@ -22,33 +22,37 @@ def _slot(ts) -> F.Column:
     return (F.dayofweek(ts) - 1) * 24 + F.hour(ts)
 
 
-def forecast_station_demand(trips: DataFrame, stations: DataFrame, weeks: int = 4,
+def forecast_station_demand(trips: DataFrame, stations: DataFrame, half_life: float = 4.0,
                             history_end=None) -> DataFrame:
     """station_id, forecast_hour, expected_boardings for the 168 hours after ``history_end``.
 
-    ``history_end`` defaults to the hour of the latest boarding (one scalar
-    aggregate).  Stations without boardings in the basis weeks get no rows.
+    ``history_end`` defaults to the hour of the latest boarding.  A station
+    without boardings is expected to have none.  Without any trips there is no
+    week to forecast, and no rows.
     """
     t = trips.filter(F.col("boarding_station_id").isNotNull()).select("boarding_station_id", "boarding_time")
     if history_end is None:
         history_end = t.agg(F.date_trunc("hour", F.max("boarding_time")).cast("timestamp_ntz")).first()[0]
-    if history_end is None:
+    first = t.agg(F.min("boarding_time")).first()[0]
+    if history_end is None or first is None or first >= history_end:
         return t.sparkSession.createDataFrame(
             [], "station_id bigint, forecast_hour timestamp_ntz, expected_boardings double")
     end = ntz(history_end)
-    start = end - F.make_dt_interval(F.lit(7 * weeks))
-    recent = t.filter((F.col("boarding_time") >= start) & (F.col("boarding_time") < end))
-    hours = float(weeks * HOURS_PER_WEEK)
-    rate = (recent.groupBy(F.col("boarding_station_id").alias("station_id"))
-            .agg((F.count(F.lit(1)) / F.lit(hours)).alias("_rate"))
-            .join(stations.select("station_id"), "station_id", "left_semi"))
-    per_slot = recent.groupBy(_slot("boarding_time").alias("slot")).agg(F.count(F.lit(1)).alias("_n"))
-    total = recent.count()
-    profile = per_slot.select("slot", (F.col("_n") * F.lit(HOURS_PER_WEEK / max(total, 1))).alias("_profile"))
+    age = F.floor(F.timestamp_diff("HOUR", F.col("boarding_time"), end) / HOURS_PER_WEEK)
+    weight = F.pow(F.lit(0.5), age / half_life)
+    past = t.filter(F.col("boarding_time") < end)
+    # Hours of history, each weighted like the boardings in it.
+    hours = (history_end - first).total_seconds() / 3600
+    weeks = [min(HOURS_PER_WEEK, hours - w * HOURS_PER_WEEK) * 0.5 ** (w / half_life) for w in range(int(hours // HOURS_PER_WEEK) + 1)]
+    rate = past.groupBy(F.col("boarding_station_id").alias("station_id")).agg((F.sum(weight) / F.lit(max(sum(weeks), 1.0))).alias("_rate"))
+    rate = stations.select("station_id").distinct().join(rate, "station_id", "left")
+    per_slot = past.groupBy(_slot("boarding_time").alias("slot")).agg(F.sum(weight).alias("_n"))
+    total = past.agg(F.sum(weight)).first()[0]
+    profile = per_slot.select("slot", (F.col("_n") * F.lit(HOURS_PER_WEEK / total)).alias("_profile"))
     # Each station row fans out to the 168 hours of the coming week.
     grid = rate.select("station_id", "_rate", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("_h"))
     grid = grid.withColumn("forecast_hour", end + F.make_dt_interval(F.lit(0), F.col("_h").cast("int"))) \
         .withColumn("slot", _slot("forecast_hour"))
     return (grid.join(F.broadcast(profile), "slot", "left")
             .select("station_id", "forecast_hour",
-                    (F.col("_rate") * F.coalesce("_profile", F.lit(0.0))).alias("expected_boardings")))
+                    (F.coalesce("_rate", F.lit(0.0)) * F.coalesce("_profile", F.lit(0.0))).alias("expected_boardings")))

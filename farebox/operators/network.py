@@ -366,31 +366,39 @@ GROUP BY r.route_id, r.route_type HAVING count(DISTINCT i.station_id) >= 2
 
 
 def route_load_profile(trips: DataFrame, routes: DataFrame, intermediate_stations: DataFrame) -> DataFrame:
-    """Boardings and alightings at every stop of each route, in route order, with the load on board.
-
-    Stops are the route's membership (listed stops and terminals); a stop's
-    position is its lowest listed sequence (NULL for an unlisted terminal,
-    ordered last).  ``onboard_after`` is the running sum of boardings minus
-    alightings along that order, an estimate of riders on board after the
-    stop.  Trips are counted map-side per (route, station) before any join,
-    and the window runs over one route's stops.
+    """Riders on board after every stop of each route, for both directions of travel.
+
+    Stops are the route's membership (listed stops and terminals), in the order
+    of their lowest listed sequence; unlisted terminals come last.  A finished
+    trip between two stops of its route counts in the direction that it took.
+    ``onboard_after`` is the running sum of boardings minus alightings in that
+    direction: never negative, and 0 at the end.  ``unplaced_trips`` counts the
+    route's other trips (open, or with a station off the route).  Trips are
+    counted by pair of stations before any join.
     """
+    place = Window.partitionBy("route_id").orderBy(F.col("sequence_order").isNull(), "sequence_order", "station_id")
     stops = route_membership(routes, intermediate_stations).join(
         intermediate_stations.groupBy("route_id", "station_id").agg(F.min("sequence_order").alias("sequence_order")),
-        ["route_id", "station_id"], "left")
-    events = trips.filter(F.col("route_id").isNotNull()).select("route_id", F.explode(F.array(
-        F.struct(F.col("boarding_station_id").alias("station_id"), F.lit(1).alias("b"), F.lit(0).alias("a")),
-        F.struct(F.col("disembarking_station_id").alias("station_id"), F.lit(0).alias("b"),
-                 F.lit(1).alias("a")))).alias("e")).select("route_id", "e.*")
-    counts = (events.filter(F.col("station_id").isNotNull()).groupBy("route_id", "station_id")
-              .agg(F.sum("b").cast("bigint").alias("boardings"), F.sum("a").cast("bigint").alias("alightings")))
-    order = Window.partitionBy("route_id").orderBy(F.col("sequence_order").isNull(), "sequence_order", "station_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prof = (stops.join(counts, ["route_id", "station_id"], "left")
-            .select("route_id", "station_id", "sequence_order",
-                    F.coalesce("boardings", F.lit(0)).alias("boardings"),
-                    F.coalesce("alightings", F.lit(0)).alias("alightings")))
-    return prof.withColumn("onboard_after", F.sum(F.col("boardings") - F.col("alightings")).over(order).cast("bigint"))
+        ["route_id", "station_id"], "left").withColumn("_place", F.row_number().over(place))
+    at = lambda station, name: stops.select("route_id", F.col("station_id").alias(station), F.col("_place").alias(name))
+    pairs = (trips.filter(F.col("route_id").isNotNull())
+             .groupBy("route_id", "boarding_station_id", "disembarking_station_id", F.col("disembarking_time").isNull().alias("_open"))
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .join(at("boarding_station_id", "_from"), ["route_id", "boarding_station_id"], "left")
+             .join(at("disembarking_station_id", "_to"), ["route_id", "disembarking_station_id"], "left")
+             .withColumn("_placed", ~F.col("_open") & F.col("_from").isNotNull() & F.col("_to").isNotNull()))
+    unplaced = pairs.filter(~F.col("_placed")).groupBy("route_id").agg(F.sum("_n").alias("unplaced_trips"))
+    ends = F.explode(F.array(F.struct(F.col("_from").alias("_place"), F.col("_n").alias("b"), F.lit(0).cast("bigint").alias("a")),
+                             F.struct(F.col("_to").alias("_place"), F.lit(0).cast("bigint").alias("b"), F.col("_n").alias("a"))))
+    counts = (pairs.filter("_placed").select("route_id", F.when(F.col("_to") < F.col("_from"), "back").otherwise("out").alias("direction"), ends.alias("e"))
+              .groupBy("route_id", "direction", "e._place").agg(F.sum("e.b").alias("boardings"), F.sum("e.a").alias("alightings")))
+    both = stops.withColumn("direction", F.explode(F.array(F.lit("out"), F.lit("back"))))
+    along = Window.partitionBy("route_id", "direction").orderBy(F.when(F.col("direction") == "out", F.col("_place")).otherwise(-F.col("_place")))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return (both.join(counts, ["route_id", "direction", "_place"], "left").join(unplaced, "route_id", "left")
+            .select("route_id", "direction", "station_id", "sequence_order", "_place", zero("boardings"), zero("alightings"), zero("unplaced_trips"))
+            .withColumn("onboard_after", F.sum(F.col("boardings") - F.col("alightings")).over(along).cast("bigint"))
+            .select("route_id", "direction", "station_id", "sequence_order", "boardings", "alightings", "onboard_after", "unplaced_trips"))
 
 
 ROUTE_LOAD_PROFILE_SQL = """
@@ -398,14 +406,16 @@ WITH m AS (""" + ROUTE_MEMBERSHIP_SQL + """),
 s AS (SELECT m.route_id, m.station_id, min(i.sequence_order) AS sequence_order
       FROM m LEFT JOIN intermediate_stations i ON i.route_id = m.route_id AND i.station_id = m.station_id
       GROUP BY m.route_id, m.station_id),
-c AS (SELECT s.*,
-             (SELECT count(*) FROM trips t WHERE t.route_id = s.route_id AND t.boarding_station_id = s.station_id)
-               AS boardings,
-             (SELECT count(*) FROM trips t WHERE t.route_id = s.route_id AND t.disembarking_station_id = s.station_id)
-               AS alightings
-      FROM s)
-SELECT route_id, station_id, sequence_order, boardings, alightings,
-       sum(boardings - alightings) OVER (PARTITION BY route_id ORDER BY sequence_order NULLS LAST, station_id
-                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS onboard_after
-FROM c
+p AS (SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY sequence_order NULLS LAST, station_id) AS place FROM s),
+t AS (SELECT t.route_id, f.place AS a, g.place AS b, coalesce(t.disembarking_time IS NOT NULL AND f.place > 0 AND g.place > 0, false) AS placed
+      FROM trips t LEFT JOIN p f ON f.route_id = t.route_id AND f.station_id = t.boarding_station_id
+      LEFT JOIN p g ON g.route_id = t.route_id AND g.station_id = t.disembarking_station_id),
+d AS (SELECT p.*, direction, if(direction = 'out', place, -place) AS step FROM p, (VALUES ('out'), ('back')) v(direction)),
+on_board AS (SELECT route_id, if(b < a, 'back', 'out') AS direction, a, b FROM t WHERE placed)
+SELECT d.route_id, d.direction, d.station_id, d.sequence_order,
+       count(*) FILTER (WHERE o.a = d.place) AS boardings, count(*) FILTER (WHERE o.b = d.place) AS alightings,
+       count(*) FILTER (WHERE if(d.direction = 'out', o.a, -o.a) <= d.step AND if(d.direction = 'out', o.b, -o.b) > d.step) AS onboard_after,
+       (SELECT count(*) FROM t WHERE t.route_id = d.route_id AND NOT placed) AS unplaced_trips
+FROM d LEFT JOIN on_board o ON o.route_id = d.route_id AND o.direction = d.direction
+GROUP BY d.route_id, d.direction, d.station_id, d.sequence_order, d.place, d.step
 """

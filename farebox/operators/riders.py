@@ -223,13 +223,11 @@ LEFT JOIN cards c ON c.card_id = o.card_id
 """
 
 
-def card_ledger(cards: DataFrame, recharges: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:
-    """Chronological money ledger per known card with a running net.
+def _entries(cards: DataFrame, recharges: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """Money in and out of known cards.
 
     Recharges come in as stored; each finished trip goes out at its end time
-    for the value of its stored fare (0 when the fare is unknown).  The running
-    net is an exact prefix sum split by day (:func:`running_sum`), so a card
-    with a huge history is spread over many tasks.
+    for the value of its stored fare (0 when the fare is unknown).
     """
     credits = recharges.select("card_id", F.lit("recharge").alias("kind"),
                                F.col("recharge_id").alias("entry_id"),
@@ -240,8 +238,35 @@ def card_ledger(cards: DataFrame, recharges: DataFrame, trips: DataFrame, fares:
               .select("card_id", F.lit("trip").alias("kind"), F.col("trip_id").alias("entry_id"),
                       F.col("disembarking_time").alias("entry_time"),
                       (-F.coalesce(F.col("value"), F.lit(0))).cast(MONEY).alias("amount")))
-    entries = credits.unionByName(debits).join(cards.select("card_id"), "card_id", "left_semi")
-    return running_sum(entries, "card_id", F.to_date("entry_time"),
+    return credits.unionByName(debits).join(cards.select("card_id"), "card_id", "left_semi")
+
+
+def card_balance_history(cards: DataFrame, recharges: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """End-of-day balance of every card, from its ledger, beside what the stored balance leaves unexplained.
+
+    A row holds for its ``day`` and the days after it, up to the day before
+    ``next_day``.  Entries are summed by card and day before anything is
+    ordered, so a window holds one row per day of a card.
+    """
+    days = (_entries(cards, recharges, trips, fares).groupBy("card_id", F.to_date("entry_time").alias("day"))
+            .agg(F.sum("amount").alias("net_change")))
+    along = Window.partitionBy("card_id").orderBy("day")
+    everyone = cards.select("card_id", F.col("balance").alias("_stored")).join(days, "card_id", "left")
+    total = F.coalesce(F.sum("net_change").over(Window.partitionBy("card_id")), F.lit(0))
+    return everyone.select(
+        "card_id", "day", F.lead("day").over(along).alias("next_day"),
+        F.coalesce("net_change", F.lit(0)).cast("decimal(22,2)").alias("net_change"),
+        F.coalesce(F.sum("net_change").over(along), F.lit(0)).cast("decimal(22,2)").alias("balance"),
+        (F.col("_stored") - total).cast("decimal(22,2)").alias("unexplained"))
+
+
+def card_ledger(cards: DataFrame, recharges: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """Chronological money ledger per known card with a running net.
+
+    The running net is an exact prefix sum split by day (:func:`running_sum`),
+    so a card with a huge history is spread over many tasks.
+    """
+    return running_sum(_entries(cards, recharges, trips, fares), "card_id", F.to_date("entry_time"),
                        [F.col("entry_time"), F.col("kind"), F.col("entry_id")], "amount", "running_net") \
         .select("card_id", "kind", "entry_id", "entry_time", "amount", "running_net")
 
@@ -258,3 +283,13 @@ SELECT card_id, kind, entry_id, entry_time, amount,
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_net
 FROM e WHERE card_id IN (SELECT card_id FROM cards)
 """
+
+
+CARD_BALANCE_HISTORY_SQL = """
+WITH d AS (SELECT card_id, CAST(entry_time AS DATE) AS day, sum(amount) AS net_change
+           FROM (""" + CARD_LEDGER_SQL + """) GROUP BY ALL)
+SELECT c.card_id, d.day, lead(d.day) OVER w AS next_day, coalesce(d.net_change, 0) AS net_change,
+       coalesce(sum(d.net_change) OVER w, 0) AS balance,
+       c.balance - coalesce(sum(d.net_change) OVER (PARTITION BY c.card_id), 0) AS unexplained
+FROM cards c LEFT JOIN d ON d.card_id = c.card_id WINDOW w AS (PARTITION BY c.card_id ORDER BY d.day)
+"""

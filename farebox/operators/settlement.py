@@ -165,9 +165,6 @@ def prepare_commands(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares
     ``starts`` (see :func:`start_index`) defaults to the starts among ``typed``;
     a stream passes the starts of all micro-batches so far.
     """
-    # Constraint inference over this many aliased lookups grows combinatorially
-    # while planning (see farebox.session.DEFAULT_CONF); it adds nothing here.
-    typed.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
     v = typed.filter("valid")
     open_trips = (trips.filter(F.col("disembarking_time").isNull())
                   .select("trip_id", F.col("card_id").alias("_e_card"), F.col("route_id").alias("e_route_id"),
@@ -293,6 +290,9 @@ def decide(typed: DataFrame, cards: DataFrame, trips: DataFrame, fares: DataFram
            starts: DataFrame | None = None, cached: list[DataFrame] | None = None) -> DataFrame:
     """Decide every command of ``typed`` (one per id); returns rows of :data:`DETAIL`.
 
+    ``typed`` should be a written or cached table: Spark would take minutes to
+    plan these joins on top of the expressions that parse the commands.
+
     With ``states`` (card_id, state) the fold resumes those cards from their
     stored state and also emits each touched card's new state as a ``_state`` row.
     DataFrames persisted on the way are appended to ``cached`` so that a

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import latency_band
 
-MEDIAN_ACCURACY = 100_000
-
 
 def latency_stats(request_log: DataFrame, ok_only: bool = False) -> DataFrame:
     """Per endpoint: count, min, max, mean, median, sample deviation, success rate, status histogram.
@@ -33,7 +31,7 @@ def latency_stats(request_log: DataFrame, ok_only: bool = False) -> DataFrame:
         F.coalesce(F.min(lat), F.lit(0.0)).alias("min"),
         F.coalesce(F.max(lat), F.lit(0.0)).alias("max"),
         F.coalesce(F.avg(lat), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.percentile_approx(lat, 0.5, MEDIAN_ACCURACY).cast("double"), F.lit(0.0)).alias("median"),
+        F.coalesce(F.median(lat), F.lit(0.0)).alias("median"),
         F.coalesce(F.stddev_samp(lat), F.lit(0.0)).alias("stddev"),
         (F.count(F.when(F.col("status_code") == 200, 1) if ok_only else F.col("status_code")) * 100.0
          / F.count(F.lit(1))).alias("success_rate"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import checks, lateness
+from farebox.session import stored
 from farebox.sources import commands as cmd
 from farebox.sources.tables import Tables
 
@@ -20,14 +21,22 @@ def quarantine_commands(spark: SparkSession, base: str, out: str) -> DataFrame:
     return cmd.validate_commands(t.commands)
 
 
+def typed_commands(t: Tables) -> DataFrame:
+    """The validated command log, parsed and written once.
+
+    Joins onto the parsing expressions themselves would take Spark minutes to plan.
+    """
+    return stored(cmd.validate_commands(t.commands), "typed-commands")
+
+
 def check_references(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return checks.check_references(cmd.validate_commands(t.commands), t.cards, t.routes, t.stations)
+    return checks.check_references(typed_commands(t), t.cards, t.routes, t.stations)
 
 
 def check_open_trips(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return checks.check_open_trips(cmd.validate_commands(t.commands), t.trips)
+    return checks.check_open_trips(typed_commands(t), t.trips)
 
 
 def estimated_trip_ends(spark: SparkSession, base: str) -> DataFrame:
@@ -49,12 +58,15 @@ def quarantine_trip_reference_gaps(spark: SparkSession, base: str, out: str) ->
 def assign_crew(spark: SparkSession, base: str) -> DataFrame:
     """Crew for valid start and complete commands, drawing from fleets seen in the trip history."""
     t = Tables(spark, base)
-    typed = cmd.validate_commands(t.commands)
+    return crew_for(t, typed_commands(t))
+
+
+def crew_for(t: Tables, typed: DataFrame) -> DataFrame:
+    """Crew for the start and complete commands among ``typed``; the trip history is read once."""
     requests = typed.filter("valid AND kind IN ('start', 'complete')").select(
         "command_id", "route_id", "vehicle_id", "driver_id")
-    vehicles = checks.fleet_from_trips(t.trips, t.routes, "vehicle")
-    drivers = checks.fleet_from_trips(t.trips, t.routes, "driver")
-    return checks.assign_crew(requests, t.routes, vehicles, drivers)
+    crews = stored(checks.crews_from_trips(t.trips, t.routes), "crews")
+    return checks.assign_crew(requests, t.routes, checks.fleet(crews, "vehicle"), checks.fleet(crews, "driver"))
 
 
 def unsettled_commands(spark: SparkSession, base: str) -> DataFrame:

@@ -267,3 +267,13 @@ def forecast_station_demand(spark: SparkSession, base: str) -> DataFrame:
 def route_load_profile(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return network.route_load_profile(t.trips, t.routes, t.intermediate_stations)
+
+
+def card_balance_history(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return riders.card_balance_history(t.cards, t.recharges, t.trips, t.fares)
+
+
+def journey_fare_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.journey_fare_audit(t.trips, t.routes, t.fares)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,10 +22,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
-    # Settlement joins many small lookups onto the commands; inferring filters
-    # from constraints over those aliased columns grows combinatorially and
-    # exhausts the Spark driver's memory while planning.  Pushdown does not depend on it.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -52,14 +48,14 @@ def build_session(master: str | None = None, app_name: str = "farebox",
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset and ``required`` is true: jobs that need to cut
-    lineage must not fall back to a machine-local temporary folder.
+    A local session without the setting gets a scratch folder, as all its tasks
+    share one machine.  On a cluster there is no such fallback: if the setting
+    is missing and ``required`` is true, this raises.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster folder; its own scratch folder is shared by all tasks.
         value = tempfile.mkdtemp(prefix="farebox-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", value)
     if not value and required:
@@ -72,3 +68,20 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared folder for an intermediate table."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps then start from files that survive a lost executor, nothing
+    above this point runs twice, and the plan that follows stays small.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its store, which may be one that only Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

@@ -48,11 +48,6 @@ def _is_integral(f: str) -> Column:
                       F.lit(False))
 
 
-def _is_number(f: str) -> Column:
-    t = F.col(f"_t_{f}")
-    return F.coalesce(t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL("), F.lit(False))
-
-
 def validate_commands(commands: DataFrame) -> DataFrame:
     """One typed row per command id with a ``valid`` flag (see the module doc for the rules)."""
     once = commands.dropDuplicates(["command_id"])

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.schemas import SCHEMAS
+from farebox.session import path_exists
 
 
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -22,9 +23,9 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     (for example one written partitioned by date).
     """
     schema = SCHEMAS[name]
-    path = os.path.join(base, f"{name}.{fmt}")
-    if not os.path.exists(path) and os.path.exists(os.path.join(base, name)):
-        path = os.path.join(base, name)
+    path, folder = os.path.join(base, f"{name}.{fmt}"), os.path.join(base, name)
+    if not path_exists(spark, path) and path_exists(spark, folder):
+        path = folder
     return spark.read.schema(schema).format(fmt).load(path)
 
 

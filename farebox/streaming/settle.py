@@ -103,12 +103,13 @@ def _opening_trips(spark: SparkSession, t: Tables, out: str, batch: DataFrame, d
     scanning the whole trip history.
     """
     path = os.path.join(out, "opening", "trips")
-    if not _exists(spark, path):
+    # A crash while writing leaves the folder without this mark.
+    if not _exists(spark, f"{path}/_SUCCESS"):
         first = batch.agg(F.min("ts")).first()[0]
-        keep = F.col("disembarking_time").isNull()
-        if first is not None:
-            low = first - delay - dt.timedelta(minutes=TRANSFER_WINDOW_MINUTES)
-            keep = keep | (F.col("boarding_time") >= ntz(low))
+        if first is None:
+            return t.trips.limit(0)  # nothing to settle yet; the first batch with rows takes the snapshot
+        low = first - delay - dt.timedelta(minutes=TRANSFER_WINDOW_MINUTES)
+        keep = F.col("disembarking_time").isNull() | (F.col("boarding_time") >= ntz(low))
         t.trips.filter(keep).write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["trips"]).parquet(path)
 

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import fares, network, revenue, riders, settlement
+from farebox.operators import checks, fares, forecast, network, revenue, riders, settlement
 from farebox.schemas import SCHEMAS
+from farebox.session import stored
 from farebox.sources import commands as cmd
 
 T0 = dt.datetime(2024, 1, 20, 12, 0, 0)
@@ -188,7 +189,7 @@ def _settle_tables(spark, balance):
 
 def _run(spark, t, commands):
     raw = spark.createDataFrame([(i + 1, ts, k, p) for i, (ts, k, p) in enumerate(commands)], SCHEMAS["commands"])
-    typed = cmd.validate_commands(raw)
+    typed = stored(cmd.validate_commands(raw), "typed")
     detail = settlement.decide(typed, t["cards"], t["trips"], t["fares"], t["routes"], t["stations"],
                                t["intermediate_stations"])
     return [r for r in settlement.outcomes(detail).orderBy("command_id").collect()]
@@ -260,3 +261,80 @@ def test_sample_funded_cards_is_seeded_and_fails_short(spark):
     assert sorted(a) == sorted(b) and len(set(a)) == 50 and all(x % 3 for x in a)
     with pytest.raises(ValueError):
         riders.sample_funded_cards(cards, n=61)
+
+
+def test_far_station_id_rejects_one_command_and_settles_the_rest(spark):
+    # Commands made up for the test; the first names a station id that no network has.
+    body = '{{"card_id": 9, "route_id": 100, "boarding_station_id": 1, "disembarking_station_id": {}}}'
+    rows = [(1, T0, "complete", body.format(9_000_000_000)), (2, T0 + dt.timedelta(minutes=1), "complete", body.format(2))]
+    typed = stored(cmd.validate_commands(table(spark, "commands", rows)), "typed")
+    ends = {r.command_id: r.estimated_end for r in checks.estimated_trip_ends(typed).collect()}
+    assert ends == {1: None, 2: T0 + dt.timedelta(minutes=18)}
+    decided = settlement.outcomes(settlement.decide(
+        typed, table(spark, "cards", [(9, 1, "active", D(9000))]), table(spark, "trips", []),
+        table(spark, "fares", [(2, "STANDARD_SITP", D(2950), dt.date(2024, 1, 1), None)]),
+        table(spark, "routes", [(100, "R", "R", "TRUNK", True, 1, 2)]),
+        table(spark, "stations", [(1, "a", "A", "STOP", True), (2, "b", "B", "STOP", True)]), table(spark, "intermediate_stations", [])))
+    assert {r.command_id: (r.accepted, r.reason) for r in decided.collect()} == {1: (False, "entity_not_found"), 2: (True, None)}
+
+
+def test_transfer_window_longer_than_a_day(spark):
+    trips = table(spark, "trips", [
+        (1, 9, 100, None, None, 1, 2, T0, T0 + dt.timedelta(minutes=20), 2, False, "g"),
+        (2, 9, 101, None, None, 1, 2, T0 + dt.timedelta(hours=34), None, 2)])
+    routes = table(spark, "routes", [(100,), (101,)])
+    found = {r.trip_id: (r.previous_trip_id, r.is_transfer) for r in fares.detect_transfers(trips, routes, 2880).collect()}
+    assert found == {1: (None, False), 2: (1, True)}
+
+
+def test_load_profile_counts_each_direction(spark):
+    end = T0 + dt.timedelta(minutes=20)
+    trips = table(spark, "trips", [(1, 9, 100, None, None, 1, 3, T0, end), (2, 9, 100, None, None, 2, 3, T0, end),
+                                   (3, 9, 100, None, None, 3, 1, T0, end), (4, 9, 100, None, None, 1, 77, T0, end),
+                                   (5, 9, 100, None, None, 1, None, T0, None)])
+    stops = table(spark, "intermediate_stations", [(100, 1, 1), (100, 2, 2), (100, 3, 3)])
+    routes = table(spark, "routes", [(100, "R", "R", "TRUNK", True, 1, 3)])
+    got = {(r.direction, r.station_id): (r.boardings, r.alightings, r.onboard_after, r.unplaced_trips)
+           for r in network.route_load_profile(trips, routes, stops).collect()}
+    assert got == {("out", 1): (1, 0, 1, 2), ("out", 2): (1, 0, 2, 2), ("out", 3): (0, 2, 0, 2),
+                   ("back", 3): (1, 0, 1, 2), ("back", 2): (0, 0, 1, 2), ("back", 1): (0, 1, 0, 2)}
+
+
+def test_forecast_covers_stations_without_recent_trips(spark):
+    trips = table(spark, "trips", [(1, 9, 100, None, None, 1, None, T0 - dt.timedelta(weeks=9)), (2, 9, 100, None, None, 2, None, T0)])
+    stations = table(spark, "stations", [(1,), (2,), (3,)])
+    rows = forecast.forecast_station_demand(trips, stations, history_end=T0 + dt.timedelta(hours=1)).collect()
+    total = {s: sum(r.expected_boardings for r in rows if r.station_id == s) for s in (1, 2, 3)}
+    assert len(rows) == 3 * 168 and 0 < total[1] < total[2] and total[3] == 0
+
+
+def test_balance_history_covers_every_day_and_card(spark):
+    day = dt.timedelta(days=1)
+    cards = table(spark, "cards", [(9, 1, "active", D(5000)), (8, 1, "active", None)])
+    recharges = table(spark, "recharges", [(1, 9, D(4000), T0), (2, 9, D(1000), T0 + 3 * day), (3, 7, D(1), T0)])
+    trips = table(spark, "trips", [(1, 9, 100, None, None, 1, 2, T0, T0 + dt.timedelta(minutes=9), 2)])
+    tariff = table(spark, "fares", [(2, "STANDARD_SITP", D(2950), T0.date(), None)])
+    got = sorted(map(tuple, riders.card_balance_history(cards, recharges, trips, tariff).collect()))
+    first, last = T0.date(), (T0 + 3 * day).date()
+    assert got == [(8, None, None, D(0), D(0), None), (9, first, last, D(1050), D(1050), D(2950)), (9, last, None, D(1000), D(2050), D(2950))]
+
+
+def test_journey_audit_lists_transfers_charged_as_boardings(spark):
+    leg = lambda i, route, minute, fare, seen, group: (i, 9, route, None, None, 1, 2, T0 + dt.timedelta(minutes=minute),
+                                                      T0 + dt.timedelta(minutes=minute + 5), fare, seen, group)
+    trips = table(spark, "trips", [leg(1, 100, 0, 2, False, "g"), leg(2, 101, 10, 2, True, "g"), leg(3, 100, 20, 3, True, "g")])
+    tariff = table(spark, "fares", [(2, "STANDARD_SITP", D(2950), T0.date(), None), (3, "TRANSFER_0_COST", D(0), T0.date(), None)])
+    got = [tuple(r) for r in fares.journey_fare_audit(trips, table(spark, "routes", [(100,), (101,)]), tariff).collect()]
+    assert got == [(1, 9, T0, 3, 2, [2], D(2950), 1)]
+
+
+def test_crew_is_kept_or_drawn_from_the_routes_own_fleet(spark):
+    requests = spark.createDataFrame([(1, 100, None, None), (2, 100, 5, 0), (3, 999, None, None)],
+                                     "command_id bigint, route_id bigint, vehicle_id bigint, driver_id bigint")
+    old = T0 - dt.timedelta(days=300)
+    trips = table(spark, "trips", [(1, 9, 100, 11, 21, 1, 2, old), (2, 9, 200, 12, 22, 1, 2, T0)])
+    routes = table(spark, "routes", [(100, "R", "R", "TRUNK", True, 1, 2, 1), (200, "S", "S", "TRUNK", True, 1, 2, 2)])
+    crews = checks.crews_from_trips(trips, routes)
+    got = {r.command_id: (r.vehicle_id, r.driver_id) for r in checks.assign_crew(
+        requests, routes, checks.fleet(crews, "vehicle"), checks.fleet(crews, "driver")).collect()}
+    assert got[1] == (11, 21) and got[2] == (5, 21) and got[3][0] in (11, 12) and got[3][1] in (21, 22)

@@ -61,6 +61,8 @@ PAIRS = {
     "route_stations": (reports.route_stations, network.ROUTE_STATIONS_SQL),
     "serviceable_routes": (reports.serviceable_routes, network.SERVICEABLE_ROUTES_SQL),
     "route_load_profile": (reports.route_load_profile, network.ROUTE_LOAD_PROFILE_SQL),
+    "card_balance_history": (reports.card_balance_history, riders.CARD_BALANCE_HISTORY_SQL),
+    "journey_fare_audit": (reports.journey_fare_audit, fares.JOURNEY_FARE_AUDIT_SQL),
 }
 
 

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from farebox.operators import settlement
 from farebox.schemas import SCHEMAS
+from farebox.session import stored
 from farebox.sources import commands as cmd
 from tests.settlement_model import Model, validate
 
@@ -68,7 +69,7 @@ def test_random_batches_match_model(spark, batch):
     for c in ("boarding_time", "disembarking_time"):
         tables["trips"][c] = pd.to_datetime(tables["trips"][c])
     want = Model(tables).run(validate(_frame("commands", rows).assign(ts=lambda d: pd.to_datetime(d.ts))))
-    typed = cmd.validate_commands(_spark(spark, "commands", rows))
+    typed = stored(cmd.validate_commands(_spark(spark, "commands", rows)), "typed")
     detail = settlement.decide(typed, _spark(spark, "cards", CARDS), _spark(spark, "trips", trips),
                                _spark(spark, "fares", FARES), _spark(spark, "routes", ROUTES),
                                _spark(spark, "stations", STATIONS), _spark(spark, "intermediate_stations", STOPS))

@@ -30,7 +30,7 @@ def test_latency_stats_match_direct_computation(spark):
         assert g.iterations == len(mine)
         assert (g.min, g.max) == (min(lat), max(lat))
         assert abs(g.mean - statistics.mean(lat)) < 1e-9
-        assert g.median in lat and abs(g.median - statistics.median_low(lat)) < 1e-9
+        assert abs(g.median - statistics.median(lat)) < 1e-9
         assert abs(g.stddev - (statistics.stdev(lat) if len(lat) > 1 else 0.0)) < 1e-9
         assert abs(g.success_rate - 100.0 * sum(r[4] is not None for r in mine) / len(mine)) < 1e-9
         codes = {}
