@@ -129,13 +129,16 @@ def _slices(column: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
-def encode(texts: DataFrame, path: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(texts: DataFrame, path: str | None = None, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``texts`` with a column ``ids`` (array of int) of its column ``text``; null and empty texts have no ids.
 
-    A column named ``ids`` is replaced.  The file at ``path`` must be readable
-    on every executor.
+    With ``decoded``, a column of that name holds what the ids stand for, as
+    :func:`decode` gives it; one Python worker then does both.  Columns named
+    like the new ones are replaced.  The file at ``path`` must be readable on
+    every executor.
     """
     path = path or default_path()
+    new = [ids, decoded] if decoded else [ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tokenizer(path)
@@ -144,14 +147,16 @@ def encode(texts: DataFrame, path: str | None = None, text: str = "text", ids: s
             for part in _slices(batch.column(batch.schema.get_field_index(text))):
                 found = [np.array(known.encode(t or ""), np.int32) for t in part.to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                column = pa.ListArray.from_arrays(ends, np.concatenate(found))
+                columns = [pa.ListArray.from_arrays(ends, np.concatenate(found))]
+                if decoded:
+                    columns.append(pa.array(map(known.decode, found), pa.string()))
                 rows = batch.slice(start, len(part))
                 start += len(part)
-                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in keep), column], [*(batch.schema.names[i] for i in keep), ids])
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in keep), *columns], [*(batch.schema.names[i] for i in keep), *new])
 
-    keep = [i for i, c in enumerate(texts.columns) if c != ids]
+    keep = [i for i, c in enumerate(texts.columns) if c not in new]
     schema = texts.select([texts[texts.columns[i]] for i in keep]).withColumn(ids, F.array().cast("array<int>")).schema
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(run, schema.add(decoded, "string") if decoded else schema)
 
 
 def decode(rows: DataFrame, path: str | None = None, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -170,7 +175,7 @@ def decode(rows: DataFrame, path: str | None = None, ids: str = "ids", text: str
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Encode and decode every document; the digests let two runs be compared without storing the ids."""
     docs = table(spark, base, "documents").select("doc_id", "text")
-    done = decode(encode(docs).drop("text"))
+    done = encode(docs, decoded="decoded")
     return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

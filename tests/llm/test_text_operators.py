@@ -70,7 +70,8 @@ def test_tokens_equal_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     known = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [*TEXTS, "It's 12 o'clock<|endoftext|> ΣΑΣ x" + "y" * 3000]
-    for r in bpe.decode(bpe.encode(documents(spark, texts, "ids"))).collect():
+    docs = documents(spark, texts, "ids")
+    for r in bpe.decode(bpe.encode(docs)).collect() + bpe.encode(docs, decoded="decoded").collect():
         ids = known.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == ids and r.decoded == known.decode(ids, skip_special_tokens=False)
 
