@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The token ids of every document, and the text that they stand for."""
-    return bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text")).drop("text"))
+    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), decoded="decoded").drop("text")
 
 
 STAGES = [
