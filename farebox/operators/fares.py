@@ -263,6 +263,40 @@ GROUP BY g.root_trip_id
 """
 
 
+def origin_destination_flows(trips: DataFrame, routes: DataFrame,
+                             window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
+    """Finished journeys by the station where they began and the one where they ended.
+
+    A journey ends with its leg that was left last.  Journeys with an open leg
+    or an unknown station at either end don't count.
+    """
+    legs = (trips.select("trip_id", "card_id", "boarding_station_id", "disembarking_station_id", "boarding_time", "disembarking_time")
+            .join(transfer_groups(trips, routes, window_minutes), "trip_id"))
+    journeys = (legs.groupBy("root_trip_id")
+                .agg(F.max(F.when(F.col("leg") == 1, F.struct("boarding_time", "boarding_station_id", "card_id"))).alias("first"),
+                     F.max(F.struct("disembarking_time", "trip_id", "disembarking_station_id")).alias("last"),
+                     F.count(F.lit(1)).alias("legs"), F.count_if(F.col("disembarking_time").isNull()).alias("open"))
+                .filter("open = 0 AND first.boarding_station_id IS NOT NULL AND last.disembarking_station_id IS NOT NULL"))
+    minutes = F.timestamp_diff("MICROSECOND", F.col("first.boarding_time"), F.col("last.disembarking_time")) / 60_000_000
+    return (journeys.groupBy(F.col("first.boarding_station_id").alias("origin_station_id"),
+                             F.col("last.disembarking_station_id").alias("destination_station_id"))
+            .agg(F.count(F.lit(1)).alias("journeys"), F.count_distinct("first.card_id").alias("riders"),
+                 F.count_if(F.col("legs") > 1).alias("with_transfer"), F.median(minutes).alias("median_minutes")))
+
+
+ORIGIN_DESTINATION_FLOWS_SQL = """
+WITH g AS (""" + TRANSFER_GROUPS_SQL + """),
+j AS (SELECT max(t.boarding_station_id) FILTER (WHERE g.leg = 1) AS origin,
+             max(t.card_id) FILTER (WHERE g.leg = 1) AS card_id, max(t.boarding_time) FILTER (WHERE g.leg = 1) AS began,
+             max(t.disembarking_time) AS ended, count(*) AS legs,
+             max({'at': t.disembarking_time, 'trip': t.trip_id, 'station': t.disembarking_station_id}).station AS destination
+      FROM g JOIN trips t ON t.trip_id = g.trip_id GROUP BY g.root_trip_id HAVING count(*) = count(t.disembarking_time))
+SELECT origin, destination, count(*) AS journeys, count(DISTINCT card_id) AS riders,
+       count(*) FILTER (WHERE legs > 1) AS with_transfer, median((epoch_us(ended) - epoch_us(began)) / 60000000) AS median_minutes
+FROM j WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY ALL
+"""
+
+
 def journey_fare_audit(trips: DataFrame, routes: DataFrame, fares: DataFrame,
                        window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
     """Journeys charged more than one standard fare, with the transfers that should have had their own fare.

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import draw, full_name, is_status_active, money_sum, zero_as_null
+from farebox.functions.columns import draw, full_name, is_status_active, iso_time, money_sum, zero_as_null
 from farebox.operators.common import running_sum
 from farebox.schemas import MONEY
+from farebox.sources.sinks import as_json
 
 
 def user_count(users: DataFrame) -> DataFrame:
@@ -144,6 +145,25 @@ WHERE r.position <= 10
 """
 
 
+def card_documents(cards: DataFrame, recharges: DataFrame, trips: DataFrame, stations: DataFrame,
+                   fares: DataFrame) -> DataFrame:
+    """One JSON document per card: its balance, and its latest recharges and trips, newest first."""
+    def newest_first(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
+        # The histories hold a fixed number of rows per card, so a card's list is small.
+        entry = F.struct(*[iso_time(c).alias(c) if c.endswith(("_time", "_timestamp")) else F.col(c) for c in columns])
+        return (rows.groupBy("card_id").agg(F.sort_array(F.collect_list(F.struct("position", entry.alias("entry")))).alias(name))
+                .select("card_id", F.col(f"{name}.entry").alias(name)))
+
+    history = newest_first(recharge_history(recharges), "history", ["recharge_id", "card_id", "amount", "recharge_timestamp"])
+    latest = newest_first(card_trips(trips, cards, stations, fares), "trips", [
+        "trip_id", "card_id", "boarding_station_id", "disembarking_station_id", "boarding_station_name",
+        "disembarking_station_name", "boarding_time", "disembarking_time", "is_transfer", "fare"])
+    full = (card_balance(cards).withColumn("last_used_date", iso_time("last_used_date"))
+            .join(history, "card_id", "left").join(latest, "card_id", "left")
+            .withColumn("history", F.coalesce("history", F.array())).withColumn("trips", F.coalesce("trips", F.array())))
+    return as_json(full, full.columns).select("card_id", "json")
+
+
 def sample_funded_cards(cards: DataFrame, n: int = 50, min_balance: float = 2000,
                         seed: int = 42) -> DataFrame:
     """Exactly ``n`` distinct random active cards with balance at least ``min_balance``.

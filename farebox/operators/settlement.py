@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.columns import (
     TRANSFER_0_COST, TRANSFER_WINDOW_MINUTES, active_flag, estimated_end, fare_type_for, group_id,
-    is_status_active, ntz,
+    is_status_active, money_text, ntz,
 )
 from farebox.operators import transitions
 from farebox.operators.common import running_sum
@@ -70,7 +70,8 @@ DETAIL = T.StructType([T.StructField(n, t) for n, t in [
     ("reason", _S), ("trip_id", _L), ("fare_id", _L), ("fare_cents", _L), ("is_transfer", _B),
     ("group", _S), ("boarding_us", _L), ("disembarking_us", _L), ("vehicle_id", _L),
     ("driver_id", _L), ("new_balance_cents", _L), ("amount_cents", _L), ("route_id", _L),
-    ("boarding_station_id", _L), ("disembarking_station_id", _L), ("state", _S)]])
+    ("boarding_station_id", _L), ("disembarking_station_id", _L), ("state", _S),
+    ("required_cents", _L)]])
 
 # The fold runs in Python workers, which need not have this package installed:
 # ship the worker-side code with the pickled function.
@@ -347,7 +348,8 @@ def _nulls_after_trip() -> list[Column]:
             F.lit(None).cast("boolean").alias("is_transfer"), F.lit(None).cast("string").alias("group"),
             F.lit(None).cast("bigint").alias("boarding_us"), F.lit(None).cast("bigint").alias("disembarking_us"),
             F.lit(None).cast("bigint").alias("vehicle_id"), F.lit(None).cast("bigint").alias("driver_id"),
-            F.lit(None).cast("bigint").alias("new_balance_cents")]
+            F.lit(None).cast("bigint").alias("new_balance_cents"),
+            F.lit(None).cast("bigint").alias("required_cents")]
 
 
 #: Outcome columns after ``accepted`` and ``reason``.
@@ -428,6 +430,20 @@ def settlement_summary(outcome: DataFrame) -> DataFrame:
         .cast(MONEY_SUM))
 
 
+def balance_rejections(detail: DataFrame) -> DataFrame:
+    """Commands turned away for lack of balance: the fare required, the balance then, and the message shown."""
+    need, have = F.concat(F.lit("$"), money_text("required")), F.concat(F.lit("$"), money_text("available"))
+    message = (F.when(F.col("kind") == "start", F.concat(F.lit("Insufficient balance. Required: "), need, F.lit(", Available: "), have))
+               .when(F.col("kind") == "end", F.concat(F.lit("Insufficient balance for fare: "), need))
+               .otherwise(F.concat(F.lit("Insufficient balance: "), need, F.lit(" required"))))
+    return (detail.filter(F.col("reason") == "insufficient_balance")
+            .select("command_id", from_micros("ts_us").alias("ts"), "kind", "card_id",
+                    from_cents("required_cents").alias("required"),
+                    from_cents("new_balance_cents", MONEY_SUM).alias("available"))
+            .withColumn("shortfall", (F.col("required") - F.col("available")).cast(MONEY_SUM))
+            .withColumn("message", message))
+
+
 def trips_after(detail: DataFrame, trips: DataFrame) -> DataFrame:
     """The trips table after the batch: ended trips closed, accepted starts and completes added.
 

@@ -117,7 +117,8 @@ def apply(st: CardState, r) -> dict:
     """
     out = {"command_id": r.command_id, "accepted": False, "reason": None, "trip_id": None,
            "fare_id": None, "fare_cents": None, "is_transfer": None, "group": None,
-           "boarding_us": None, "disembarking_us": None, "vehicle_id": None, "driver_id": None}
+           "boarding_us": None, "disembarking_us": None, "vehicle_id": None, "driver_id": None,
+           "required_cents": None}
     kind = r.kind
     if kind == "recharge":
         reason = _first([(not st.exists, "card_not_found"), (not st.active, "card_inactive")])
@@ -147,6 +148,7 @@ def apply(st: CardState, r) -> dict:
                                    else (r.reg_fare_id, r.reg_fare_cents))
             if st.balance < int(fare_cents):
                 reason = "insufficient_balance"
+                out["required_cents"] = int(fare_cents)
             else:
                 group = prev.group if transfer else r.new_group
                 out.update(accepted=True, trip_id=r.command_id, fare_id=int(fare_id),
@@ -183,6 +185,8 @@ def apply(st: CardState, r) -> dict:
                              (not on_route, "disembarking_off_route"),
                              (st.balance < int(fare_cents), "insufficient_balance")])
             out["reason"] = reason
+            if reason == "insufficient_balance":
+                out["required_cents"] = int(fare_cents)
             if reason is None:
                 ts = int(r.ts_us)
                 st.balance -= int(fare_cents)

@@ -277,3 +277,23 @@ def card_balance_history(spark: SparkSession, base: str) -> DataFrame:
 def journey_fare_audit(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return fares.journey_fare_audit(t.trips, t.routes, t.fares)
+
+
+def origin_destination_flows(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.origin_destination_flows(t.trips, t.routes)
+
+
+def card_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return riders.card_documents(t.cards, t.recharges, t.trips, t.stations, t.fares)
+
+
+def write_card_documents(spark: SparkSession, base: str, out: str) -> None:
+    """Write the card documents under ``out``, ordered by card, for :func:`card_document`."""
+    card_documents(spark, base).repartitionByRange("card_id").sortWithinPartitions("card_id").write.mode("overwrite").parquet(out)
+
+
+def card_document(spark: SparkSession, out: str, card_id: int) -> DataFrame:
+    """The written document of one card, or no row; files and row groups of other cards are skipped."""
+    return spark.read.schema("card_id bigint, json string").parquet(out).filter(F.col("card_id") == card_id)

@@ -39,6 +39,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from farebox.functions.columns import TRANSFER_WINDOW_MINUTES, ntz
 from farebox.operators import settlement
@@ -158,7 +159,7 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
     _write(starts_all, out, "starts", batch_id)
     _update_views(spark, t, out, prev, batch_id, decided)
     _write(keep, out, "buffer", batch_id)
-    _write(spark.createDataFrame([(new_max,)], "max_ts timestamp_ntz"), out, "meta", batch_id)
+    _write(spark.createDataFrame([(new_max, prev)], "max_ts timestamp_ntz, previous bigint"), out, "meta", batch_id)
     for df in cached:
         df.unpersist()
 
@@ -211,16 +212,18 @@ def _update_views(spark: SparkSession, t: Tables, out: str, prev: int, batch_id:
 
 def run_stream(spark: SparkSession, source: str, base: str, out: str, checkpoint: str,
                files_per_trigger: int = 1, max_batches: int | None = None,
-               delay: dt.timedelta = DEFAULT_DELAY) -> StreamingQuery:
+               delay: dt.timedelta = DEFAULT_DELAY, arrival: str | None = None) -> StreamingQuery:
     """Start the settlement stream over the command files in ``source``.
 
-    Runs with an ``availableNow`` trigger over what is there; ``max_batches``
+    Arrival order is that of file names and rows, or that of the BIGINT column
+    ``arrival`` of the files.  Runs with an ``availableNow`` trigger over what is there; ``max_batches``
     stops it early (to exercise restarts).  Call :func:`finish` once the whole
     input has been read.
     """
-    raw = (spark.readStream.schema(SCHEMAS["commands"]).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(source)
-           .select(*RAW, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")))
+    schema = StructType([*SCHEMAS["commands"], *([StructField(arrival, LongType())] if arrival else [])])
+    order = (F.lit(""), F.col(arrival)) if arrival else (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+           .select(*RAW, order[0].alias("_file"), order[1].alias("_row")))
     counter = {"n": 0}
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -250,15 +253,26 @@ def await_stream(query: StreamingQuery) -> bool:
 
 
 def finish(spark: SparkSession, base: str, out: str, delay: dt.timedelta = DEFAULT_DELAY) -> None:
-    """After the whole input was read, release and settle every buffered command."""
+    """After the whole input was read, release and settle every buffered command.
+
+    A stream that goes on afterwards takes up the buffer as it was before; the
+    flush then no longer counts, and this is to be called again at the end.
+    """
     empty = spark.createDataFrame([], "command_id bigint, ts timestamp_ntz, kind string, payload string, "
                                       "_file string, _row bigint")
     process_batch(spark, base, out, empty, FINAL_BATCH, delay, flush=True)
 
 
+def _latest_version(spark: SparkSession, out: str) -> int:
+    """The final flush, unless the stream went on after it; then the last micro-batch."""
+    last = _previous_version(spark, out, FINAL_BATCH)
+    flushed = _read(spark, out, "meta", FINAL_BATCH)
+    return FINAL_BATCH if flushed is not None and flushed.first()["previous"] == last else last
+
+
 def final_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """Settled outcomes plus one ``late_command`` row per command id that was never seen on time."""
-    settled = spark.read.parquet(os.path.join(out, "outcomes"))
+    settled = spark.read.parquet(os.path.join(out, "outcomes")).filter(F.col("batch") <= _latest_version(spark, out))
     settled = settled.select(*settlement.outcomes_columns())
     late = spark.read.parquet(os.path.join(out, "late")).select(*RAW).dropDuplicates(["command_id"])
     late = late.join(settled.select("command_id"), "command_id", "left_anti")
@@ -270,5 +284,5 @@ def final_outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def final_view(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The live view ``totals``, ``locality`` or ``balances`` after the final flush."""
-    return spark.read.parquet(_path(out, table, FINAL_BATCH))
+    """The newest live view ``totals``, ``locality`` or ``balances``."""
+    return spark.read.parquet(_path(out, table, _latest_version(spark, out)))

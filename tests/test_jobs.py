@@ -72,3 +72,32 @@ def test_quarantine_and_replay_folders(spark, data_dir):
     assert replay.count() == commands.unsettled_commands(spark, base).count()
     gaps = commands.quarantine_trip_reference_gaps(spark, base, os.path.join(work, "gaps"))
     assert gaps.count() == commands.trip_reference_gaps(spark, base).count()
+
+
+def test_card_documents_hold_newest_entries_and_are_found_by_card(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="json-test-"), "cards")
+    reports.write_card_documents(spark, base, out)
+    t = Tables(spark, base)
+    assert spark.read.parquet(out).count() == t.cards.count()
+    busiest = t.trips.join(t.cards, "card_id", "left_semi").groupBy("card_id").count().orderBy(F.desc("count"), "card_id").first().card_id
+    found = reports.card_document(spark, out, busiest)
+    assert f"EqualTo(card_id,{busiest})" in found._jdf.queryExecution().toString()
+    doc = json.loads(found.first().json)
+    newest = t.trips.filter(F.col("card_id") == busiest).orderBy(F.desc("boarding_time"), F.desc("trip_id")).limit(10).collect()
+    assert [x["trip_id"] for x in doc["trips"]] == [r.trip_id for r in newest]
+    assert [x["boarding_time"] for x in doc["trips"]] == [r.boarding_time.isoformat() for r in newest]
+    assert set(doc) == {"card_id", "balance", "last_used_date", "status", "history", "trips"}
+    assert reports.card_document(spark, out, -1).collect() == []
+
+
+def test_balance_rejections_name_fare_and_balance(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    rows = settlement.balance_rejections(spark, base).collect()
+    rejected = settlement.settle_commands(spark, base).filter("reason = 'insufficient_balance'").collect()
+    assert rows and {r.command_id: r.available for r in rows} == {r.command_id: r.new_balance for r in rejected}
+    wording = {"start": "Insufficient balance. Required: ${0}, Available: ${1}", "end": "Insufficient balance for fare: ${0}",
+               "complete": "Insufficient balance: ${0} required"}
+    for r in rows:
+        assert r.shortfall == r.required - r.available > 0
+        assert r.message == wording[r.kind].format(r.required, r.available)

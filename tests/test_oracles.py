@@ -12,6 +12,7 @@ from farebox.sources import commands as command_log
 from tests.helpers import assert_same, duck
 
 PAIRS = {
+    "origin_destination_flows": (reports.origin_destination_flows, fares.ORIGIN_DESTINATION_FLOWS_SQL),
     "user_count": (reports.user_count, riders.USER_COUNT_SQL),
     "active_user_count": (reports.active_user_count, riders.ACTIVE_USER_COUNT_SQL),
     "latest_user": (reports.latest_user, riders.LATEST_USER_SQL),

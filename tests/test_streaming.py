@@ -35,6 +35,7 @@ def test_stream_matches_batch_and_survives_restart(spark, data_dir):
     _arrival_files(base, source, 4)
     stopped = settle.await_stream(settle.run_stream(spark, source, base, out, ckpt, max_batches=2))
     assert stopped is False
+    settle.finish(spark, base, out)  # too early: the stream goes on below, and this flush must leave no trace
     assert settle.await_stream(settle.run_stream(spark, source, base, out, ckpt)) is True
     settle.finish(spark, base, out)
     streamed = {r.command_id: r for r in settle.final_outcomes(spark, out).select(*COMPARED).collect()}
