@@ -7,10 +7,10 @@ has come, the one with the earliest deadline goes first.  With weights that add
 up to one, every deadline is met, so after any number of slots each source is
 within one block of its share.
 
-Weights are rounded to whole slots of a frame, after which the schedule repeats.
-So the schedule of one frame, a table of ``frame`` rows at most, places every
-block of any corpus.  A source that runs out leaves its slots empty, and the
-others keep their places: nothing is dropped or repeated.
+Which block goes next depends on all blocks before it, so one task places them
+all, a row per block and not per document.  Weights stay exact however long the
+sequence gets.  A source that runs out leaves its share to nobody: slots that no
+block may take yet stay empty, and nothing is dropped or repeated.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from farebox.llm.storage import table
 
-#: Slots after which the schedule repeats: weights are exact to a thousandth.
+#: Sources without a weight get, together, the total of all weights divided by this.
 FRAME = 1000
 #: Documents in a block.
 BLOCK = 16
 #: Documents that are numbered together in one task.
 CHUNK = 5000
+#: Blocks that are placed before the sources that may come next are looked up again.
+STEPS = 64
 
 
 #: The columns that :func:`mix` adds.
@@ -38,39 +40,55 @@ def flattened_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
 
 
 def schedule(sources: DataFrame, frame: int = FRAME) -> DataFrame:
-    """The repeating schedule for ``sources`` (key, weight), one row per key each.
+    """The slot of every block of ``sources`` (key, weight, blocks), one row per key each.
 
-    Returns a row per block of one frame: key, ``turn`` (which of the key's
-    blocks in the frame, from 0), ``slot``, and ``quota`` and ``slots``, the
-    numbers of blocks that the key and all keys have in a frame.  Every key gets
-    one slot at least, whatever its weight.  The whole frame is one array, so
-    this is meant for up to some thousands of sources.
+    Returns key, ``turn`` (which of the key's blocks, from 0), ``slot``, and the
+    slots ``release`` and ``deadline`` between which the block had to go.
+    Sources whose weight is null or not above zero share a ``frame``-th of the
+    total weight.  All sources are one array, so this is meant for up to some
+    thousands of them.
     """
-    total = F.aggregate("all", F.lit(0.0), lambda s, x: s + x["weight"])
-    # done: blocks placed so far by key; placed: the key placed in each slot.
-    # A block's window opens at floor(done * slots / quota) and closes at ceil((done + 1) * slots / quota).
-    pick = """aggregate(sequence(0, slots - 1),
-        named_struct('done', transform(quotas, q -> 0L), 'placed', array_repeat(0, 0)),
-        (s, t) -> transform(array(array_min(filter(transform(quotas, (q, i) -> if(
-                s.done[i] < q and s.done[i] * slots div q <= t,
-                named_struct('deadline', ((s.done[i] + 1) * slots + q - 1) div q, 'i', i), null)), x -> x is not null)).i),
-            i -> named_struct('done', transform(s.done, (d, j) -> d + if(i = j, 1L, 0L)), 'placed', array_append(s.placed, i)))[0]
-        ).placed"""
-    return (sources.agg(F.sort_array(F.collect_list(F.struct("key", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight")))).alias("all"))
-            .where("size(all) > 0")
-            .withColumn("total", F.greatest(total, F.lit(1e-300)))
-            .withColumn("quotas", F.transform("all", lambda x: F.greatest(F.lit(1), F.round(x["weight"] / F.col("total") * frame)).cast("long")))
-            .withColumn("slots", F.aggregate("quotas", F.lit(0).cast("long"), lambda s, q: s + q))
-            .select("all", "quotas", "slots", F.posexplode(F.expr(pick)).alias("slot", "i"))
-            .select(F.expr("all[i].key").alias("key"), F.expr("quotas[i]").alias("quota"), "slots", "slot",
-                    (F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1).alias("turn")))
+    total = lambda xs, of: F.aggregate(xs, F.lit(0.0), lambda s, x: s + of(x))
+    some = F.nanvl(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
+    missing = F.size(F.filter("given", lambda x: x["weight"] <= 0))
+    # Shares are whole numbers of units, as fine as the last block's window allows, so that windows are exact.
+    # Block n's window opens at floor(n * units / share) and closes at ceil((n + 1) * units / share).
+    block = """named_struct('deadline', ((({n}) + 1) * units + all[{i}].share - 1) div all[{i}].share, 'i', {i},
+        'release', ({n}) * units div all[{i}].share, 'turn', {n})"""
+    # Of the blocks released by slot t, the first STEPS by deadline suffice for as many steps, with those released meanwhile.
+    near = "edge is null or if(x.release <= s.t, x <= edge, x.release < s.t + {steps})"
+    place = f"""aggregate(sequence(1, {STEPS}), named_struct('t', s.t, 'next', filter(s.next, x -> {near.format(steps=STEPS)}), 'placed', slice(none, 1, 0)),
+        (q, step) -> if(size(q.next) = 0, q, transform(
+            array(array_min(transform(q.next, x -> named_struct('slot', greatest(x.release, q.t), 'block', x)))),
+            p -> named_struct('t', p.slot + 1, 'next', concat(filter(q.next, x -> x.i <> p.block.i),
+                    filter(array({block.format(n="p.block.turn + 1", i="p.block.i")}), x -> x.turn < all[x.i].blocks)),
+                'placed', array_append(q.placed, p)))[0]))"""
+    pick = f"""aggregate(sequence(0L, (total - 1) div {STEPS}), named_struct('t', 0L, 'next', first, 'placed', slice(array(none), 1, 0)),
+        (s, round) -> transform(array(get(array_sort(filter(s.next, x -> x.release <= s.t)), {STEPS - 1})), edge -> transform(
+            array({place}), q -> named_struct('t', q.t, 'next', concat(q.next, filter(s.next, x -> not ({near.format(steps=STEPS)}))),
+                'placed', array_append(s.placed, q.placed)))[0])[0]).placed"""
+    return (sources.agg(F.sort_array(F.collect_list(F.struct("key", F.greatest(some, F.lit(0.0)).alias("weight"), "blocks"))).alias("given"), F.sum("blocks").alias("total"))
+            .where("size(given) > 0")
+            .withColumn("sum", total("given", lambda x: x["weight"]))
+            .withColumn("least", F.when(F.col("sum") > 0, F.col("sum") / frame / F.greatest(missing, F.lit(1))).otherwise(1.0))
+            .withColumn("given", F.transform("given", lambda x: x.withField("weight", F.when(x["weight"] > 0, x["weight"]).otherwise(F.col("least")))))
+            .withColumn("sum", total("given", lambda x: x["weight"]))
+            .withColumn("all", F.transform("given", lambda x: x.withField("share", F.greatest(
+                F.lit(1), F.round(x["weight"] / F.col("sum") * F.expr(f"{1 << 60}L div (total + 1)"))).cast("long"))))
+            .withColumn("units", F.aggregate("all", F.lit(0).cast("long"), lambda s, x: s + x["share"]))
+            .withColumn("first", F.expr(f"transform(sequence(0, size(all) - 1), i -> {block.format(n='0L', i='i')})"))
+            .withColumn("none", F.expr("slice(transform(first, x -> named_struct('slot', 0L, 'block', x)), 1, 0)"))
+            # Rows that come out of a generator hold computed values; columns of a projection would be computed again in every step.
+            .select(F.inline(F.array(F.struct("all", "total", "units", "first", "none"))))
+            .select("all", F.explode(F.expr(pick)).alias("placed")).select("all", F.explode("placed").alias("p"))
+            .select(F.expr("all[p.block.i].key").alias("key"), "p.block.turn", "p.slot", "p.block.release", "p.block.deadline"))
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, frame: int = FRAME, block: int = BLOCK) -> DataFrame:
     """Give every document of ``docs`` (doc_id, source, ...) its place in the mixed sequence.
 
     ``weights`` (source, weight) default to :func:`flattened_weights`; sources
-    without a weight, or with one of zero or null, get the smallest share.
+    without a weight, or with one of zero or null, share a ``frame``-th of the total.
     Adds ``slot`` and ``place`` (the sequence is ordered by both), and the slots
     ``release`` and ``deadline`` between which the document's block had to go.
     Columns of these names in ``docs`` are replaced.
@@ -87,19 +105,18 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, frame: int = FRAME, b
     chunks = max(1, docs.count() // CHUNK)
     rows = rows.withColumn("chunk", F.pmod(F.col("luck"), F.lit(chunks)))
     sizes = rows.groupBy("key", "chunk").count()
-    before = sizes.select("key", "chunk", (F.sum("count").over(Window.partitionBy("key").orderBy("chunk")) - F.col("count")).alias("before"))
+    before = sizes.select("key", "chunk", "count", (F.sum("count").over(Window.partitionBy("key").orderBy("chunk")) - F.col("count")).alias("before"))
     given = weights.groupBy(key.alias("key")).agg(F.max("weight").cast("double").alias("weight"))
-    plan = schedule(sizes.select("key").distinct().join(given, "key", "left"), frame)
-    quotas = plan.groupBy("key").agg(F.first("quota").alias("quota"), F.first("slots").alias("slots"))
+    totals = sizes.groupBy("key").agg(F.ceil(F.sum("count") / block).alias("blocks"))
+    plan = schedule(totals.join(given, "key", "left"), frame)
+    # Every chunk gets the places of its own blocks; a block on the border of two chunks goes to both.
+    spans = before.withColumn("turn", F.explode(F.expr(f"sequence(before div {block}, (before + count - 1) div {block})")))
+    places = (spans.join(plan, ["key", "turn"]).groupBy("key", "chunk", "before")
+              .agg(F.sort_array(F.collect_list(F.struct("turn", "slot", "release", "deadline"))).alias("places")))
     number = F.col("before") + F.row_number().over(Window.partitionBy("key", "chunk").orderBy("luck", F.col("row.doc_id"))) - 1
-    dealt = (rows.join(before, ["key", "chunk"]).withColumn("number", number)
-             .join(F.broadcast(quotas), "key")  # one row per source
-             .withColumn("block", F.expr(f"number div {block}"))
-             .withColumn("turn", F.expr("int(block % quota)")))
-    return (dealt.join(F.broadcast(plan.select("key", "turn", F.col("slot").alias("at"))), ["key", "turn"])  # one row per slot of a frame
-            .select("row.*", F.expr("block div quota * slots + at").alias("slot"), F.expr(f"int(number % {block})").alias("place"),
-                    F.expr("block * slots div quota").alias("release"),
-                    F.expr("((block + 1) * slots + quota - 1) div quota").alias("deadline")))
+    return (rows.join(places, ["key", "chunk"]).withColumn("number", number)
+            .withColumn("at", F.expr(f"places[int(number div {block} - before div {block})]"))
+            .select("row.*", "at.slot", F.expr(f"int(number % {block})").alias("place"), "at.release", "at.deadline"))
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -51,6 +51,18 @@ def test_mixing_keeps_every_source_within_a_block_of_its_share(spark):
     assert mixing.mix(docs.limit(0)).collect() == []
 
 
+def test_mixing_follows_the_given_weights_however_long_the_sequence(spark):
+    docs = spark.range(12000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 19 + 1).cast("string").alias("source"))
+    share = {str(i): 3.0 ** 0.5 if i == 0 else 0.61 for i in range(20)}
+    weights = spark.createDataFrame([*share.items()], "source string, weight double")
+    got = mixing.mix(docs, weights, block=1).orderBy("slot").collect()
+    assert len({r.doc_id for r in got}) == len({r.slot for r in got}) == 12000
+    placed = dict.fromkeys(share, 0)
+    for t, r in enumerate(got[:8000]):  # until the first source runs out
+        placed[r.source] += 1
+        assert r.slot == t and all(abs(placed[s] - (t + 1) * w / sum(share.values())) < 1 for s, w in share.items())
+
+
 def test_archives_round_trip_with_pushed_filters(spark):
     pages = [(1, "http://a/1", "<p>one</p>"), (2, "http://a/2\r\nX: y", "<p>one</p>"), (3, None, None), (4, "http://b/4", ""), (5, "http://b/5", "é" * 70000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("first", F.lit(1))
