@@ -5,8 +5,10 @@ number of its copies.  HyperLogLog sketches per line merge in Spark's
 aggregation and settle all lines that lie clearly above or below the threshold.
 Only lines near the threshold get an exact distinct count.
 
-A page that consists mostly of such lines is no page with boilerplate but a
-copy of a widespread page: it stays whole, for the removal of whole duplicates.
+A page that many sites copy is no boilerplate, though its lines are as widespread.
+So of each group of near copies only one document counts, and all copies of the
+page keep its lines, for the removal of whole duplicates.  Groups are only looked
+for among the documents that show a widespread line, as no others can matter.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import table
+from farebox.llm.similarity_join import near_documents
+from farebox.llm.storage import stored, table
 
 #: Distinct sites from which on a line counts as boilerplate.
 MIN_SITES = 10
@@ -29,10 +32,22 @@ MARGIN = 0.12
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes (``line``) of the non-blank lines that at least ``min_sites`` distinct sources show.
 
-    Lines are compared without white space around them.  Rows without a source
-    or text don't count.
+    Lines are compared without white space around them.  Of documents that are
+    near copies of each other, one counts.  Rows without a source or text don't.
     """
-    lines = docs.select("source", F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line")).where("source is not null and line is not null")
+    shown = docs.where("source is not null and text is not null").select("source", "text", F.xxhash64("text").alias("key"))
+    lines = shown.select("source", "key", F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line")).where("line is not null")
+    # Counting fewer documents can only take lines away, so only these lines and their documents are looked at again.
+    lines = stored(lines.join(_spread(lines, min_sites), "line", "left_semi"), "widespread-lines")
+    some = shown.join(lines.select("key").distinct(), "key", "left_semi")
+    # Equal texts share a key, so one source stands for the text that stands for its group.
+    first = near_documents(some.select(F.col("key").alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    one = lines.join(first, "key", "left_semi").groupBy("key").agg(F.min("source").alias("source"))
+    return _spread(lines.join(one, ["key", "source"], "left_semi"), min_sites)
+
+
+def _spread(lines: DataFrame, min_sites: int) -> DataFrame:
+    """The lines of ``lines`` (source, line) that at least ``min_sites`` distinct sources show."""
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(LOG_REGISTERS))).alias("sites"))
     sure = spread.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line")
     near = spread.where(F.col("sites").between(min_sites * (1 - MARGIN), min_sites * (1 + MARGIN))).select("line")

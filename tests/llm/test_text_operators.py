@@ -101,6 +101,15 @@ def test_lines_go_by_distinct_sites(spark):
     assert all(got[i] == (t, 0) for i, _, t in copies + odd)
 
 
+def test_copies_of_a_page_are_treated_alike(spark):
+    page = "\n".join(text(900 + i, 12) for i in range(10))
+    edited = page.replace("\n", "\n" + text(950, 16) + "\n", 1)
+    added = page + "\n" + "\n".join("x" * 40 + str(i) + "y" * 300 for i in range(5))
+    copies = [(i, f"site{i}", page) for i in range(12)] + [(20, "site3", edited), (21, "site4", added)]
+    df = spark.createDataFrame(copies, "doc_id long, source string, text string")
+    assert {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_boilerplate(df).collect()} == {i: (t, 0) for i, _, t in copies}
+
+
 def test_toxic_documents_are_found_among_unseen_ones(spark):
     # Insults made up for the test.
     bad = lambda i: " ".join([*words(i, 30), f"zargh{words(i, 1)[0]}", *words(i + 1, 30), "zarghol"])
