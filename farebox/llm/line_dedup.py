@@ -21,8 +21,6 @@ from farebox.llm.storage import stored, table
 
 #: Distinct sites from which on a line counts as boilerplate.
 MIN_SITES = 10
-#: The largest part of a document's characters that may be removed as boilerplate.
-MAX_SHARE = 0.5
 #: Sketches have 2 to this power registers, for a standard error of about 2.6 %.
 LOG_REGISTERS = 10
 #: Estimates this close to the threshold, as a part of it, are counted exactly: over four standard errors.
@@ -69,7 +67,7 @@ def _hashes(text: Column) -> Column:
     return F.transform(_lines(text), _hash)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` (text, source, ...) with widespread lines cut out of ``text``; all rows and other columns stay.
 
     Adds ``removed_lines`` (replacing a column of that name).  Null and empty
@@ -81,12 +79,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share: f
     cut = texts.join(found, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("cut"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "removed_lines"]).alias("row"), F.xxhash64("text").alias("key"))
     text = F.col("row.text")
-    kept = F.array_join(F.filter(_lines(text), lambda x: ~F.coalesce(F.array_contains("cut", _hash(x)), F.lit(False))), "\n")
-    rows = (rows.join(cut, "key", "left")
-            .withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
-            .withColumn("kept", F.when(F.length("kept") >= (1 - max_share) * F.length(text), F.col("kept"))))
-    removed = F.when(F.col("kept").isNull(), 0).otherwise(F.size(_lines(text)) - F.when(F.col("kept") == "", 0).otherwise(F.size(_lines(F.col("kept")))))
-    return rows.select(*[(F.coalesce("kept", text) if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "removed_lines"],
+    kept = F.filter(_lines(text), lambda x: ~F.coalesce(F.array_contains("cut", _hash(x)), F.lit(False)))
+    rows = rows.join(cut, "key", "left").withColumn("lines", F.when(F.col("cut").isNotNull(), kept))
+    removed = F.when(F.col("lines").isNull(), 0).otherwise(F.size(_lines(text)) - F.size("lines"))
+    return rows.select(*[(F.coalesce(F.array_join("lines", "\n"), text) if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "removed_lines"],
                        removed.alias("removed_lines"))
 
 

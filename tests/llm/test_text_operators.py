@@ -98,7 +98,7 @@ def test_lines_go_by_distinct_sites(spark):
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_boilerplate(df).collect()}
     for i, _, t in pages:
         assert got[i] == (t.replace("\n All rights reserved. ", ""), 1)
-    assert all(got[i] == (t, 0) for i, _, t in copies + odd)
+    assert got[200] == ("", 1) and all(got[i] == (t, 0) for i, _, t in copies + odd[1:])
 
 
 def test_copies_of_a_page_are_treated_alike(spark):
@@ -110,6 +110,14 @@ def test_copies_of_a_page_are_treated_alike(spark):
     assert {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_boilerplate(df).collect()} == {i: (t, 0) for i, _, t in copies}
 
 
+def test_short_pages_lose_long_boilerplate(spark):
+    shared = f"{text(980, 20)}\n\n{text(981, 20)}"
+    pages = [(i, f"site{i}", f"{text(i + 960, 20)}\n{shared}") for i in range(12)] + [(20, "site1", shared)]
+    df = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_boilerplate(df).collect()}
+    assert got == {i: (t.replace(shared, ""), 2) for i, _, t in pages[:12]} | {20: ("", 2)}
+
+
 def test_toxic_documents_are_found_among_unseen_ones(spark):
     # Insults made up for the test.
     bad = lambda i: " ".join([*words(i, 30), f"zargh{words(i, 1)[0]}", *words(i + 1, 30), "zarghol"])
