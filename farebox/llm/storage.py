@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.session import scratch_path
+from farebox.session import scratch_path, stored
+
+__all__ = ["open_store", "scratch_path", "stored", "table"]
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -12,12 +15,6 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later steps then start from files that survive a lost executor, and nothing
-    above this point runs twice.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that a path or URI lies in, and the path within it, for Python code in tasks."""
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)

@@ -29,8 +29,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     StringStartsWith, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from farebox.llm.storage import table
-from farebox.session import scratch_path
+from farebox.llm.storage import open_store, scratch_path, table
 
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary, digest_matches boolean")
@@ -49,10 +48,6 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def _member(record: bytes) -> bytes:
     deflate = zlib.compressobj(1, zlib.DEFLATED, -zlib.MAX_WBITS)
     body = deflate.compress(record) + deflate.flush()
@@ -94,7 +89,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path, self.run = path.rstrip("/"), f"_run-{uuid.uuid4().hex}"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        store, path = _open_store(self.path)
+        store, path = open_store(self.path)
         name, now = f"records-{uuid.uuid4().hex}.warc.gz", datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         file = None
         for batch in iterator:
@@ -109,7 +104,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(name if file else None)
 
     def commit(self, messages: list[Written | None]) -> None:
-        store, path = _open_store(self.path)
+        store, path = open_store(self.path)
         store.create_dir(f"{path}/{self.run}")
         for message in messages:
             if message and message.name:
@@ -117,7 +112,7 @@ class WarcWriter(DataSourceArrowWriter):
         store.delete_dir(f"{path}/{self.run}")
 
     def abort(self, messages: list[Written | None]) -> None:
-        store, path = _open_store(self.path)
+        store, path = open_store(self.path)
         if store.get_file_info(f"{path}/{self.run}").type == fs.FileType.Directory:
             store.delete_dir(f"{path}/{self.run}")
 
@@ -139,7 +134,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> Sequence[InputPartition]:
-        store, path = _open_store(self.path)
+        store, path = open_store(self.path)
         found = store.get_file_info(fs.FileSelector(path, recursive=False))
         groups, held = [[]], 0
         for info in sorted(found, key=lambda x: x.path):
@@ -159,7 +154,7 @@ class WarcReader(DataSourceReader):
         return True
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        store, _ = _open_store(self.path)
+        store, _ = open_store(self.path)
         rows, held = [], 0
         for path in partition.value:
             with store.open_input_file(path) as file:
