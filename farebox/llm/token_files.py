@@ -115,10 +115,10 @@ def encode(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFrame:
 
 @dataclass
 class Written(WriterCommitMessage):
-    """A file that a task has written, and its place among the others."""
+    """A file that a task has written, and its place among the others; no name if there was nothing to write."""
 
     part: int
-    name: str
+    name: str | None
     docs: int
     ids: int
 
@@ -129,7 +129,7 @@ class TokenWriter(DataSourceArrowWriter):
     def __init__(self, path: str):
         self.path, self.run = path.rstrip("/"), f"run-{uuid.uuid4().hex}"
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written | None:
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, path = open_store(self.path)
         part, file, name = TaskContext.get().partitionId(), None, f"{self.run}/{uuid.uuid4().hex}.ids"
         docs, sizes, blocks, held, total = [], [], [], [], 0
@@ -153,7 +153,7 @@ class TokenWriter(DataSourceArrowWriter):
                     held = []
             held = [x.copy() for x in held]  # the batch's memory goes back to Arrow
         if file is None:
-            return None
+            return Written(part, None, 0, 0)
         if held:
             blocks.append(file.write(encode_block(np.concatenate(held))))
         names = pa.chunked_array(docs).combine_chunks()
@@ -168,7 +168,7 @@ class TokenWriter(DataSourceArrowWriter):
         store, path = open_store(self.path)
         store.create_dir(path)
         files = _listed(store, path)
-        for message in sorted((m for m in messages if m), key=lambda m: m.part):
+        for message in sorted((m for m in messages if m and m.name), key=lambda m: m.part):
             start = files[-1]["start"] + files[-1]["ids"] if files else 0
             files.append(asdict(message) | {"start": start})
         with store.open_output_stream(f"{path}/{self.run}.json", compression=None) as file:
