@@ -21,7 +21,6 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +38,20 @@ from farebox.llm.storage import open_store, scratch_path, table
 SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 #: Closes each document.
 END_ID = 2
-#: Characters whose words are looked up together, and words that a Python worker remembers.
-SLICE_CHARS = 8 << 20
-REMEMBERED = 1 << 18
+#: Bytes of text whose words are encoded together.
+SLICE_BYTES = 4 << 20
+#: Words that a Python worker remembers before it starts afresh.
+REMEMBERED = 700_000
+#: Words that make one run of letters, and those with a second run of marks; neither changes when lower-cased one by one.
+PLAIN = ("^[A-Za-zÀ-ÖØ-öø-ÿ]+$", "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]+$")
+#: Plain words in one call of the library.
+TOGETHER = 100
 _LIST = "files.json"
 _TAIL = struct.Struct("<QQQ")
 
 
 class WordEncoder:
-    """Encodes texts with a vocabulary file of the ``tokenizers`` library, looking each word up once.
+    """Encodes texts with a vocabulary file of the ``tokenizers`` library, and remembers words and their ids.
 
     Fits vocabularies that drop white space, as then no token spans two words.
     """
@@ -59,29 +63,62 @@ class WordEncoder:
         self.known = tokenizers.Tokenizer.from_file(path)
         self.known.no_truncation()
         self.known.no_padding()
-        self.words: dict[str, list[int]] = {}
+        suffix = json.loads(self.known.to_str())["model"].get("end_of_word_suffix")
+        #: Whether a token closes a run of letters or marks, if the vocabulary tells.
+        self.closes = suffix and np.array([self.known.id_to_token(i).endswith(suffix) for i in range(self.known.get_vocab_size())])
+        self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and how many each text has; null counts as empty."""
+    def _forget(self) -> None:
+        self.words, self.ids, self.starts, self.ends = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each distinct word lies among the remembered ones; new ones are encoded."""
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        places = pc.index_in(words, self.words)
+        new = words.filter(pc.is_null(places))
+        ids, starts, ends = self._distinct(new)
+        places = places.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.starts, self.ends = np.r_[self.starts, starts + len(self.ids)], np.r_[self.ends, ends + len(self.ids)]
+        self.ids = np.r_[self.ids, ids]
+        return places
+
+    def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct words, and where each word's ids start and end in them."""
+        starts, ends, found, n = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
+        left = np.ones(len(words), bool)
+        # Plain words are encoded many at a time, which is faster, and parted again where a run closes.
+        for runs, pattern in enumerate(PLAIN if self.closes is not None else (), 1):
+            mask = pc.match_substring_regex(words, pattern)
+            at, some = np.flatnonzero(mask), words.filter(mask).to_pylist()
+            left[at] = False
+            ids = self._ids([" ".join(some[i:i + TOGETHER]) for i in range(0, len(some), TOGETHER)])[0]
+            ends[at] = n + np.flatnonzero(self.closes[ids])[runs - 1::runs] + 1
+            starts[at] = np.r_[n, ends[at][:-1]][:len(at)]
+            found.append(ids)
+            n += len(ids)
+        ids, sizes = self._ids(words.filter(pa.array(left)).to_pylist())
+        ends[left] = n + np.cumsum(sizes)
+        starts[left] = ends[left] - sizes
+        return np.concatenate([*found, ids]), starts, ends
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        done = [np.array(x.ids, np.uint32) for x in self.known.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *done]), np.fromiter(map(len, done), np.int64, len(done))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another and each closed by ``end_id``, and how many each has; null counts as empty."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = split.flatten().dictionary_encode()
-        which, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
-        found = [self.words.get(w) for w in distinct]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        often = np.bincount(which, minlength=len(distinct)) > 1
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        for i, done in zip(new, self.known.encode_batch_fast([distinct[i] for i in new], add_special_tokens=False)):
-            found[i] = done.ids
-            if often[i]:
-                self.words[distinct[i]] = done.ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        each = sizes[which]
-        ends = np.cumsum(each)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends + each, each)
-        borders = np.asarray(split.offsets) - split.offsets[0].as_py()
-        return ids[places], np.diff(np.concatenate([[0], ends])[borders])
+        which = self._places(words.dictionary)[words.indices.to_numpy()]
+        starts, last = self.starts[which], self.ends[which]
+        each = last - starts
+        last = np.cumsum(each)
+        ids = self.ids[np.arange(last[-1] if len(last) else 0) + np.repeat(starts - last + each, each)]
+        borders = np.r_[0, last][np.asarray(split.offsets) - split.offsets[0].as_py()]
+        return np.insert(ids, borders[1:], end_id), np.diff(borders) + 1
 
 
 @lru_cache(2)
@@ -96,21 +133,13 @@ def binary_ids(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
 
 
-def encode(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFrame:
-    """``docs`` (doc_id, text) as doc_id and ``ids``: each text's token ids and ``end_id``, 32 bits each."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_encoder(path)
-        for batch in batches:
-            chars = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0)))
-            start = 0
-            while start < len(batch):
-                stop = max(start + 1, int(np.searchsorted(chars, (chars[start - 1] if start else 0) + SLICE_CHARS)))
-                ids, sizes = known.encode(batch.column(1).slice(start, stop - start))
-                ids = np.insert(ids, np.cumsum(sizes), end_id)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), binary_ids(ids, sizes + 1).cast(pa.binary())], ["doc_id", "ids"])
-                start = stop
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
+def _slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of a text column of about SLICE_BYTES each, and where they start."""
+    ends, start = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0))), 0
+    while start < len(column):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES)))
+        yield start, column.slice(start, stop - start)
+        start = stop
 
 
 @dataclass
@@ -124,44 +153,39 @@ class Written(WriterCommitMessage):
 
 
 class TokenWriter(DataSourceArrowWriter):
-    """Each task writes its rows (doc_id, ids) as one file, in their order."""
+    """Each task encodes its rows (doc_id, text) and writes them as one file, in their order."""
 
-    def __init__(self, path: str):
-        self.path, self.run = path.rstrip("/"), f"run-{uuid.uuid4().hex}"
+    def __init__(self, path: str, vocabulary: str, end_id: int):
+        self.path, self.vocabulary, self.end_id = path.rstrip("/"), vocabulary, end_id
+        self.run = f"run-{uuid.uuid4().hex}"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, path = open_store(self.path)
         part, file, name = TaskContext.get().partitionId(), None, f"{self.run}/{uuid.uuid4().hex}.ids"
-        docs, sizes, blocks, held, total = [], [], [], [], 0
+        docs, sizes, blocks, held, room = [], [], [], [], BLOCK_IDS
         for batch in iterator:
-            if not len(batch):
-                continue
-            if file is None:
-                store.create_dir(f"{path}/{self.run}")
-                file = store.open_output_stream(f"{path}/{name}", compression=None)
-            docs.append(batch.column("doc_id"))
-            rows = batch.column("ids").cast(pa.large_binary())
-            sizes.append(np.asarray(pc.binary_length(rows)) // 4)
-            ids = np.frombuffer(rows.buffers()[2], "<u4")[np.frombuffer(rows.buffers()[1], np.int64)[rows.offset] // 4:][:int(sizes[-1].sum())]
-            total += len(ids)
-            while len(ids):
-                room = BLOCK_IDS - sum(map(len, held))
-                held.append(ids[:room])
-                ids = ids[room:]
-                if len(ids) or len(held[-1]) == room:
-                    blocks.append(file.write(encode_block(np.concatenate(held))))
-                    held = []
-            held = [x.copy() for x in held]  # the batch's memory goes back to Arrow
+            for start, texts in _slices(batch.column("text")):
+                if file is None:
+                    store.create_dir(f"{path}/{self.run}")
+                    file = store.open_output_stream(f"{path}/{name}", compression=None)
+                ids, own = word_encoder(self.vocabulary).encode(texts, self.end_id)
+                docs.append(batch.column("doc_id").slice(start, len(texts)))
+                sizes.append(own)
+                while len(ids) >= room:
+                    blocks.append(file.write(encode_block(np.concatenate([*held, ids[:room]]))))
+                    held, ids, room = [], ids[room:], BLOCK_IDS
+                held.append(ids)
+                room -= len(ids)
         if file is None:
             return Written(part, None, 0, 0)
-        if held:
+        if room < BLOCK_IDS:
             blocks.append(file.write(encode_block(np.concatenate(held))))
-        names = pa.chunked_array(docs).combine_chunks()
+        names, sizes = pa.chunked_array(docs).combine_chunks(), np.concatenate(sizes)
         index = zlib.compress(b"".join([np.array(blocks, "<i8").tobytes(), np.asarray(names.is_valid()).astype(np.uint8).tobytes(),
-                                        np.asarray(names.fill_null(0)).astype("<i8").tobytes(), np.concatenate(sizes).astype("<i8").tobytes()]))
+                                        np.asarray(names.fill_null(0)).astype("<i8").tobytes(), sizes.astype("<i8").tobytes()]))
         file.write(index + _TAIL.pack(len(index), len(blocks), len(names)))
         file.close()
-        return Written(part, name, len(names), total)
+        return Written(part, name, len(names), int(sizes.sum()))
 
     def commit(self, messages: list[Written | None]) -> None:
         """List the new files after those that the folder lists already."""
@@ -225,7 +249,7 @@ class TokenReader(DataSourceReader):
 
 
 class TokenDataSource(DataSource):
-    """Option: ``path``, a folder."""
+    """Options: ``path``, a folder; to write, also ``vocabulary``, a file that every executor can read, and ``end_id``."""
 
     @classmethod
     def name(cls) -> str:
@@ -240,7 +264,7 @@ class TokenDataSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> TokenWriter:
         if overwrite:
             raise ValueError("token files are only appended to")
-        return TokenWriter(self.options["path"])
+        return TokenWriter(self.options["path"], self.options["vocabulary"], int(self.options["end_id"]))
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
@@ -252,8 +276,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_
     """
     docs.sparkSession.dataSource.register(TokenDataSource)
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encode(rows, vocabulary, end_id).write.format("token_ids").mode("append").save(path)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+     .write.format("token_ids").option("vocabulary", vocabulary).option("end_id", end_id).mode("append").save(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
