@@ -42,8 +42,8 @@ END_ID = 2
 SLICE_BYTES = 4 << 20
 #: Words that a Python worker remembers before it starts afresh.
 REMEMBERED = 700_000
-#: Words that make one run of letters, and those with a second run of marks; neither changes when lower-cased one by one.
-PLAIN = ("^[A-Za-zÀ-ÖØ-öø-ÿ]+$", "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]+$")
+#: Words that are one run of letters and stay so when lower-cased.
+PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 #: Plain words in one call of the library.
 TOGETHER = 100
 _LIST = "files.json"
@@ -87,22 +87,14 @@ class WordEncoder:
 
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of distinct words, and where each word's ids start and end in them."""
-        starts, ends, found, n = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
-        left = np.ones(len(words), bool)
-        # Plain words are encoded many at a time, which is faster, and parted again where a run closes.
-        for runs, pattern in enumerate(PLAIN if self.closes is not None else (), 1):
-            mask = pc.match_substring_regex(words, pattern)
-            at, some = np.flatnonzero(mask), words.filter(mask).to_pylist()
-            left[at] = False
-            ids = self._ids([" ".join(some[i:i + TOGETHER]) for i in range(0, len(some), TOGETHER)])[0]
-            ends[at] = n + np.flatnonzero(self.closes[ids])[runs - 1::runs] + 1
-            starts[at] = np.r_[n, ends[at][:-1]][:len(at)]
-            found.append(ids)
-            n += len(ids)
-        ids, sizes = self._ids(words.filter(pa.array(left)).to_pylist())
-        ends[left] = n + np.cumsum(sizes)
-        starts[left] = ends[left] - sizes
-        return np.concatenate([*found, ids]), starts, ends
+        plain = pc.match_substring_regex(words, PLAIN) if self.closes is not None else pa.array([False] * len(words))
+        some, rest = words.filter(plain).to_pylist(), words.filter(pc.invert(plain)).to_pylist()
+        # Plain words are encoded many at a time, which is faster, and parted again where a run of letters closes.
+        ids = self._ids([" ".join(some[i:i + TOGETHER]) for i in range(0, len(some), TOGETHER)])[0]
+        more, sizes = self._ids(rest)
+        ends = np.r_[np.flatnonzero(self.closes[ids]) + 1 if len(ids) else ids.astype(np.int64), len(ids) + np.cumsum(sizes)]
+        order = np.argsort(np.r_[np.flatnonzero(plain), np.flatnonzero(~np.asarray(plain))])
+        return np.r_[ids, more], np.r_[0, ends[:-1]][order] if len(ends) else ends, ends[order]
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         done = [np.array(x.ids, np.uint32) for x in self.known.encode_batch_fast(texts, add_special_tokens=False)]
@@ -110,7 +102,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another and each closed by ``end_id``, and how many each has; null counts as empty."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        # A mark after a letter starts a token anyway; set apart, it leaves fewer distinct words.
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()).fill_null(""), "([A-Za-z])([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         which = self._places(words.dictionary)[words.indices.to_numpy()]
         starts, last = self.starts[which], self.ends[which]
