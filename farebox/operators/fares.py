@@ -29,7 +29,6 @@ from farebox.functions.columns import (
 )
 from farebox.operators.common import station_locality
 from farebox.schemas import MONEY
-from farebox.session import shared_dir
 
 WANTED_TYPES = (TRANSFER_0_COST, STANDARD_CABLE, STANDARD_SITP)
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -118,11 +117,14 @@ LEFT JOIN fares f ON f.fare_id = coalesce(own.fare_id, std.fare_id)
 """
 
 
-def _trip_links(trips: DataFrame, routes: DataFrame, window_minutes: int) -> DataFrame:
-    """Per trip: the previous-trip candidate struct chosen by the transfer rule, and route_known."""
+def _trip_links(trips: DataFrame, routes: DataFrame, window_minutes: int, *kept: str) -> DataFrame:
+    """Per trip: the previous-trip candidate struct chosen by the transfer rule, and route_known.
+
+    Columns of ``trips`` named in ``kept`` come along, so that reports need not join the trips again.
+    """
     known = routes.select("route_id").distinct().withColumn("route_known", F.lit(True))
-    t = (trips.select("trip_id", "card_id", "route_id", "boarding_time", "disembarking_time",
-                      "transfer_group_id")
+    own = ("trip_id", "card_id", "route_id", "boarding_time", "disembarking_time", "transfer_group_id")
+    t = (trips.select(*own, *[c for c in kept if c not in own])
          .join(known, "route_id", "left")
          .withColumn("route_known", active_flag("route_known"))
          .withColumn("_t", micros("boarding_time")))
@@ -157,11 +159,11 @@ def _is_transfer(prev: Column) -> Column:
 
 
 def detect_transfers(trips: DataFrame, routes: DataFrame,
-                     window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
-    """Per trip: the card's last finished recent trip and whether boarding was a transfer."""
-    links = _trip_links(trips, routes, window_minutes)
+                     window_minutes: int = TRANSFER_WINDOW_MINUTES, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Per trip: the card's last finished recent trip and whether boarding was a transfer, with the columns ``kept``."""
+    links = _trip_links(trips, routes, window_minutes, *kept)
     return links.select("trip_id", F.col("prev.id").alias("previous_trip_id"),
-                        _is_transfer(F.col("prev")).alias("is_transfer"))
+                        _is_transfer(F.col("prev")).alias("is_transfer"), *kept)
 
 
 DETECT_TRANSFERS_SQL = """
@@ -179,46 +181,48 @@ FROM t LEFT JOIN c ON c.trip_id = t.trip_id AND c.r = 1
 """
 
 
-def _journey_roots(links: DataFrame) -> DataFrame:
-    """trip_id -> root_trip_id, leg by pointer jumping over the transfer links.
+def _with_runs(links: DataFrame) -> DataFrame:
+    """Add ``_run``: when the card's run of trips began that a trip belongs to.
 
-    Only trips that are transfers or are followed by one take part; every
-    other trip opens a one-leg journey.  Each round doubles the distance a
-    pointer covers, so ``k``-leg chains finish in about ``log2(k)`` rounds;
-    each round's result is checkpointed to keep the plan small.
+    A run begins with a trip that has no earlier one within the transfer window,
+    so no transfer leads from one run to another.  The latest beginning is taken
+    within a day first; only the day's total goes on to the next days, so a
+    card's whole history is never in one task.
     """
-    spark = links.sparkSession
-    shared_dir(spark)
-    # The links feed the edge list, the roots and the final result: compute them once.
-    links = links.checkpoint()
-    edges = links.select("trip_id", F.when(F.col("is_transfer"), F.col("previous_trip_id")).alias("parent"))
-    parents = edges.filter(F.col("parent").isNotNull()).select(F.col("parent").alias("trip_id")).distinct()
-    involved = edges.filter(F.col("parent").isNotNull()).select("trip_id", "parent").unionByName(
-        parents.join(edges.filter(F.col("parent").isNull()).select("trip_id"), "trip_id")
-        .select("trip_id", F.lit(None).cast("bigint").alias("parent")))
-    state = involved.select(
-        "trip_id", F.coalesce("parent", "trip_id").alias("ptr"),
-        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
-        F.col("parent").isNull().alias("done"))
-    state = state.checkpoint()
-    while state.filter(~F.col("done")).limit(1).count():
-        look = state.select(F.col("trip_id").alias("ptr"), F.col("ptr").alias("ptr2"),
-                            F.col("hops").alias("hops2"), F.col("done").alias("done2"))
-        moving = state.filter(~F.col("done")).join(look, "ptr", "left").select(
-            "trip_id", F.col("ptr2").alias("ptr"), (F.col("hops") + F.col("hops2")).alias("hops"),
-            F.col("done2").alias("done"))
-        state = state.filter("done").unionByName(moving).checkpoint()
-    roots = state.select("trip_id", F.col("ptr").alias("root_trip_id"),
-                         (F.col("hops") + 1).cast("int").alias("leg"))
-    return (links.select("trip_id").join(roots, "trip_id", "left")
-            .select("trip_id", F.coalesce("root_trip_id", "trip_id").alias("root_trip_id"),
-                    F.coalesce("leg", F.lit(1)).cast("int").alias("leg")))
-
-
-def transfer_groups(trips: DataFrame, routes: DataFrame,
-                    window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
-    """Journey of every trip: the root trip that opened it and the leg number."""
-    return _journey_roots(detect_transfers(trips, routes, window_minutes))
+    day = F.to_date("boarding_time")
+    links = links.withColumn("_day", day).withColumn("_began", F.when(F.col("prev").isNull(), F.col("boarding_time")))
+    days = links.groupBy("card_id", "_day").agg(F.max("_began").alias("_began"))
+    before = Window.partitionBy("card_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("card_id", "_day", F.max("_began").over(before).alias("_earlier"))
+    within = Window.partitionBy("card_id", "_day").orderBy("boarding_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (links.withColumn("_run", F.max("_began").over(within)).join(days, ["card_id", "_day"])
+            .withColumn("_run", F.coalesce("_run", "_earlier")).drop("_day", "_began", "_earlier"))
+
+
+def transfer_groups(trips: DataFrame, routes: DataFrame, window_minutes: int = TRANSFER_WINDOW_MINUTES,
+                    kept: tuple[str, ...] = ()) -> DataFrame:
+    """Journey of every trip: the root trip that opened it and the leg number, with the columns ``kept``.
+
+    A card's trips are cut into runs wherever no earlier trip lies within the
+    window.  One pass over each run, in boarding order, hands every transfer the
+    root of its previous trip.  Memory is needed for one run: as many trips as a
+    card makes without a break of the window's length.
+    """
+    links = _with_runs(_trip_links(trips, routes, window_minutes, *kept))
+    parent = F.when(_is_transfer(F.col("prev")), F.col("prev.id")).alias("parent")
+    runs = links.groupBy("card_id", "_run").agg(F.sort_array(F.collect_list(F.struct(
+        "boarding_time", "trip_id", parent, F.struct(F.lit(0).alias("_"), *kept).alias("kept")))).alias("trips"))
+
+    def grow(legs: Column, trip: Column) -> Column:
+        before = F.get(F.filter(legs, lambda leg: leg["trip_id"] == trip["parent"]), F.lit(0))
+        return F.array_append(legs, F.struct(trip["trip_id"].alias("trip_id"), F.coalesce(before["root_trip_id"], trip["trip_id"]).alias("root_trip_id"),
+                                             (F.coalesce(before["leg"], F.lit(0)) + 1).alias("leg")))
+
+    none = F.array().cast("array<struct<trip_id:bigint,root_trip_id:bigint,leg:int>>")
+    alone = F.transform("trips", lambda trip: F.struct(trip["trip_id"].alias("trip_id"), trip["trip_id"].alias("root_trip_id"), F.lit(1).alias("leg")))
+    legs = F.when(F.exists("trips", lambda trip: trip["parent"].isNotNull()), F.aggregate("trips", none, grow)).otherwise(alone)
+    return (runs.select(F.explode(F.arrays_zip(legs.alias("leg"), F.col("trips.kept").alias("kept"))).alias("row"))
+            .select("row.leg.trip_id", "row.leg.root_trip_id", "row.leg.leg", *[F.col(f"row.kept.{c}") for c in kept]))
 
 
 TRANSFER_GROUPS_SQL = """
@@ -235,9 +239,7 @@ SELECT trip_id, root_trip_id, CAST(leg AS INTEGER) AS leg FROM g
 def journey_summary(trips: DataFrame, routes: DataFrame, fares: DataFrame,
                     window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
     """One row per journey: card, legs, first boarding, last alighting (NULL if a leg is open), fare paid."""
-    groups = transfer_groups(trips, routes, window_minutes)
-    legs = (trips.select("trip_id", "card_id", "boarding_time", "disembarking_time", "fare_id")
-            .join(groups, "trip_id")
+    legs = (transfer_groups(trips, routes, window_minutes, ("card_id", "boarding_time", "disembarking_time", "fare_id"))
             .join(fares.select("fare_id", "value"), "fare_id", "left"))
     is_root = F.col("trip_id") == F.col("root_trip_id")
     return (legs.groupBy("root_trip_id")
@@ -270,8 +272,8 @@ def origin_destination_flows(trips: DataFrame, routes: DataFrame,
     A journey ends with its leg that was left last.  Journeys with an open leg
     or an unknown station at either end don't count.
     """
-    legs = (trips.select("trip_id", "card_id", "boarding_station_id", "disembarking_station_id", "boarding_time", "disembarking_time")
-            .join(transfer_groups(trips, routes, window_minutes), "trip_id"))
+    legs = transfer_groups(trips, routes, window_minutes, (
+        "card_id", "boarding_station_id", "disembarking_station_id", "boarding_time", "disembarking_time"))
     journeys = (legs.groupBy("root_trip_id")
                 .agg(F.max(F.when(F.col("leg") == 1, F.struct("boarding_time", "boarding_station_id", "card_id"))).alias("first"),
                      F.max(F.struct("disembarking_time", "trip_id", "disembarking_station_id")).alias("last"),
@@ -305,8 +307,8 @@ def journey_fare_audit(trips: DataFrame, routes: DataFrame, fares: DataFrame,
     boardings; the others were not seen as transfers at all.
     """
     standard = fares.filter(F.col("fare_type").isin(STANDARD_SITP, STANDARD_CABLE)).select("fare_id", "value")
-    legs = (trips.select("trip_id", "card_id", "boarding_time", "fare_id", "is_transfer")
-            .join(transfer_groups(trips, routes, window_minutes), "trip_id").join(standard, "fare_id", "left"))
+    legs = (transfer_groups(trips, routes, window_minutes, ("card_id", "boarding_time", "fare_id", "is_transfer"))
+            .join(standard, "fare_id", "left"))
     charged, root = F.col("value").isNotNull(), F.col("leg") == 1
     failed = charged & ~root
     return (legs.groupBy("root_trip_id")
@@ -335,9 +337,8 @@ FROM l GROUP BY root_trip_id HAVING count(value) > 1
 def fare_discrepancies(trips: DataFrame, routes: DataFrame, fares: DataFrame,
                        window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
     """Trips whose stored fare differs from a strict replay of the tariff and transfer rules."""
-    links = detect_transfers(trips, routes, window_minutes)
-    t = (trips.select("trip_id", "route_id", "boarding_time", F.col("fare_id").alias("stored_fare_id"))
-         .join(links.select("trip_id", "is_transfer"), "trip_id")
+    t = (detect_transfers(trips, routes, window_minutes, ("route_id", "boarding_time", "fare_id"))
+         .withColumnRenamed("fare_id", "stored_fare_id")
          .join(routes.select("route_id", "route_type"), "route_id", "left"))
     days = trips.select(F.to_date("boarding_time").alias("day"))
     expected = price(t, F.to_date("boarding_time"), fare_type_for(F.col("route_type"), F.col("is_transfer")),
@@ -354,11 +355,9 @@ def transfer_rate_by_locality(trips: DataFrame, routes: DataFrame, stations: Dat
                               locations: DataFrame,
                               window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
     """Share of trips that are transfers, by boarding locality."""
-    links = detect_transfers(trips, routes, window_minutes)
-    located = (trips.select("trip_id", "boarding_station_id")
+    located = (detect_transfers(trips, routes, window_minutes, ("boarding_station_id",))
                .join(station_locality(stations, locations)
-                     .withColumnRenamed("station_id", "boarding_station_id"), "boarding_station_id")
-               .join(links.select("trip_id", "is_transfer"), "trip_id"))
+                     .withColumnRenamed("station_id", "boarding_station_id"), "boarding_station_id"))
     return (located.groupBy("locality")
             .agg(F.count(F.lit(1)).alias("trips"), F.count_if("is_transfer").alias("transfers"))
             .withColumn("transfer_rate", F.col("transfers").cast("double") / F.col("trips")))
