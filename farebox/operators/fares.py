@@ -27,8 +27,9 @@ from farebox.functions.columns import (
     DEFAULT_FARE_ID, DEFAULT_FARE_TYPE, DEFAULT_FARE_VALUE, STANDARD_CABLE, STANDARD_SITP,
     TRANSFER_0_COST, TRANSFER_WINDOW_MINUTES, active_flag, fare_type_for,
 )
-from farebox.operators.common import station_locality
+from farebox.operators.common import grouped_median, station_locality
 from farebox.schemas import MONEY
+from farebox.session import stored
 
 WANTED_TYPES = (TRANSFER_0_COST, STANDARD_CABLE, STANDARD_SITP)
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -280,10 +281,13 @@ def origin_destination_flows(trips: DataFrame, routes: DataFrame,
                      F.count(F.lit(1)).alias("legs"), F.count_if(F.col("disembarking_time").isNull()).alias("open"))
                 .filter("open = 0 AND first.boarding_station_id IS NOT NULL AND last.disembarking_station_id IS NOT NULL"))
     minutes = F.timestamp_diff("MICROSECOND", F.col("first.boarding_time"), F.col("last.disembarking_time")) / 60_000_000
-    return (journeys.groupBy(F.col("first.boarding_station_id").alias("origin_station_id"),
-                             F.col("last.disembarking_station_id").alias("destination_station_id"))
-            .agg(F.count(F.lit(1)).alias("journeys"), F.count_distinct("first.card_id").alias("riders"),
-                 F.count_if(F.col("legs") > 1).alias("with_transfer"), F.median(minutes).alias("median_minutes")))
+    ends = ["origin_station_id", "destination_station_id"]
+    # The medians need the journeys a second time.
+    journeys = stored(journeys.select(F.col("first.boarding_station_id").alias(ends[0]), F.col("last.disembarking_station_id").alias(ends[1]),
+                                      F.col("first.card_id").alias("card_id"), "legs", minutes.alias("minutes")), "journeys")
+    return (journeys.groupBy(*ends)
+            .agg(F.count(F.lit(1)).alias("journeys"), F.count_distinct("card_id").alias("riders"), F.count_if(F.col("legs") > 1).alias("with_transfer"))
+            .join(grouped_median(journeys, ends, F.col("minutes"), "median_minutes"), ends))
 
 
 ORIGIN_DESTINATION_FLOWS_SQL = """

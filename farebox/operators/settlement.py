@@ -365,12 +365,16 @@ def outcomes_columns() -> list[str]:
 
 
 def outcomes(detail: DataFrame) -> DataFrame:
-    """Public outcome columns (one row per command) from decided rows."""
+    """Public outcome columns (one row per command) from decided rows.
+
+    An end whose trip is not open belongs to no card, so its card and balance are NULL.
+    """
+    no_trip = F.coalesce(F.col("reason") == "open_trip_not_found", F.lit(False))
     return detail.select(
-        "command_id", "kind", "card_id", "accepted", "reason", "trip_id", "fare_id",
+        "command_id", "kind", F.when(~no_trip, F.col("card_id")).alias("card_id"), "accepted", "reason", "trip_id", "fare_id",
         from_cents("fare_cents").alias("fare_amount"), "is_transfer", F.col("group").alias("transfer_group_id"),
         from_micros("boarding_us").alias("boarding_time"), from_micros("disembarking_us").alias("disembarking_time"),
-        "vehicle_id", "driver_id", from_cents("new_balance_cents").alias("new_balance"))
+        "vehicle_id", "driver_id", F.when(~no_trip, from_cents("new_balance_cents")).alias("new_balance"))
 
 
 def apply_recharges(typed: DataFrame, cards: DataFrame) -> DataFrame:

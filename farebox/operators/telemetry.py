@@ -3,8 +3,8 @@
 The request log has one row per request: ``request_id``, ``ts``, ``endpoint``,
 ``latency_ms`` (NULL when no response arrived), ``status_code`` (NULL likewise)
 and ``cache_hit``.  All statistics are mergeable aggregates computed map-side;
-the median is the ``percentile_approx`` sketch (rank error below 1e-5), so a
-hot endpoint never has its values gathered into one task.
+medians are exact and selected across tasks, so a hot endpoint never has its
+values gathered into one task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import latency_band
+from farebox.operators.common import grouped_median
 
 
 def latency_stats(request_log: DataFrame, ok_only: bool = False) -> DataFrame:
@@ -31,7 +32,6 @@ def latency_stats(request_log: DataFrame, ok_only: bool = False) -> DataFrame:
         F.coalesce(F.min(lat), F.lit(0.0)).alias("min"),
         F.coalesce(F.max(lat), F.lit(0.0)).alias("max"),
         F.coalesce(F.avg(lat), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.median(lat), F.lit(0.0)).alias("median"),
         F.coalesce(F.stddev_samp(lat), F.lit(0.0)).alias("stddev"),
         (F.count(F.when(F.col("status_code") == 200, 1) if ok_only else F.col("status_code")) * 100.0
          / F.count(F.lit(1))).alias("success_rate"))
@@ -41,8 +41,17 @@ def latency_stats(request_log: DataFrame, ok_only: bool = False) -> DataFrame:
              .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
                  F.col("status_code").cast("int"), F.col("n"))))).alias("status_codes")))
     empty = F.create_map().cast("map<int,bigint>")
-    return (stats.join(codes, "endpoint", "left")
-            .withColumn("status_codes", F.coalesce("status_codes", empty)))
+    return (stats.join(grouped_median(log, ["endpoint"], lat, "median"), "endpoint", "left").join(codes, "endpoint", "left")
+            .select("endpoint", "iterations", "min", "max", "mean", F.coalesce("median", F.lit(0.0)).alias("median"), "stddev", "success_rate",
+                    F.coalesce("status_codes", empty).alias("status_codes")))
+
+
+LATENCY_STATS_SQL = """
+SELECT endpoint, count(*) AS iterations, coalesce(min(latency_ms), 0) AS min, coalesce(max(latency_ms), 0) AS max,
+       coalesce(avg(latency_ms), 0) AS mean, coalesce(median(latency_ms), 0) AS median,
+       coalesce(stddev_samp(latency_ms), 0) AS stddev, 100.0 * count(status_code) / count(*) AS success_rate
+FROM request_log GROUP BY endpoint
+"""
 
 
 def cache_hit_rate(request_log: DataFrame) -> DataFrame:

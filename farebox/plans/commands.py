@@ -56,17 +56,16 @@ def quarantine_trip_reference_gaps(spark: SparkSession, base: str, out: str) ->
 
 
 def assign_crew(spark: SparkSession, base: str) -> DataFrame:
-    """Crew for valid start and complete commands, drawing from fleets seen in the trip history."""
+    """Crew for valid start and complete commands."""
     t = Tables(spark, base)
     return crew_for(t, typed_commands(t))
 
 
 def crew_for(t: Tables, typed: DataFrame) -> DataFrame:
-    """Crew for the start and complete commands among ``typed``; the trip history is read once."""
+    """Crew for the start and complete commands among ``typed``, drawn from the fleet records."""
     requests = typed.filter("valid AND kind IN ('start', 'complete')").select(
         "command_id", "route_id", "vehicle_id", "driver_id")
-    crews = stored(checks.crews_from_trips(t.trips, t.routes), "crews")
-    return checks.assign_crew(requests, t.routes, checks.fleet(crews, "vehicle"), checks.fleet(crews, "driver"))
+    return checks.assign_crew(requests, t.routes, t.vehicles, t.drivers)
 
 
 def unsettled_commands(spark: SparkSession, base: str) -> DataFrame:

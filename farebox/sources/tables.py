@@ -71,3 +71,6 @@ class Tables:
     arrivals = cached_property(lambda self: self.table("arrivals"))
     alerts = cached_property(lambda self: self.table("alerts"))
     commands = cached_property(lambda self: self.table("commands"))
+    vehicles = cached_property(lambda self: self.table("vehicles"))
+    drivers = cached_property(lambda self: self.table("drivers"))
+    request_log = cached_property(lambda self: self.table("request_log"))

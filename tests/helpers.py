@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ("locations", "stations", "routes", "intermediate_stations", "fares", "users", "cards", "recharges",
-          "trips", "arrivals", "alerts", "commands")
+          "trips", "arrivals", "alerts", "commands", "vehicles", "drivers", "request_log")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -225,6 +225,8 @@ class Model:
         res["reason"] = reason
         res["accepted"] = reason is None
         res["new_balance"] = c["balance"] if c is not None else None
+        if reason == "open_trip_not_found":  # the command belongs to no card
+            res.update(card_id=None, new_balance=None, named_card=card)
         return res
 
 

@@ -6,12 +6,16 @@ import os
 
 import pytest
 
-from farebox.operators import checks, fares, network, revenue, riders
+from farebox.operators import checks, fares, network, revenue, riders, telemetry
 from farebox.plans import commands, reports
+from farebox.plans import telemetry as telemetry_jobs
 from farebox.sources import commands as command_log
 from tests.helpers import assert_same, duck
 
 PAIRS = {
+    "cache_hit_rate": (telemetry_jobs.cache_hit_rate, telemetry.CACHE_HIT_RATE_SQL),
+    "latency_bands": (telemetry_jobs.latency_bands, telemetry.LATENCY_BANDS_SQL),
+    "latency_stats": (lambda spark, base: telemetry_jobs.latency_stats(spark, base).drop("status_codes"), telemetry.LATENCY_STATS_SQL),
     "origin_destination_flows": (reports.origin_destination_flows, fares.ORIGIN_DESTINATION_FLOWS_SQL),
     "user_count": (reports.user_count, riders.USER_COUNT_SQL),
     "active_user_count": (reports.active_user_count, riders.ACTIVE_USER_COUNT_SQL),

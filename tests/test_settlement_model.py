@@ -62,7 +62,7 @@ def test_single_kind_operators_match_model(spark, data_dir, kind):
     if kind == "end":
         for w in want.values():
             if w["reason"] == "open_trip_not_found":
-                w["new_balance"] = None
+                w["card_id"] = w["named_card"]  # this report names the card of a trip that is open but lacks its fare, say
     assert set(got) == set(want)
     bad = [(cid, c, got[cid][c], want[cid][c]) for cid in want for c in cols
            if _norm(got[cid][c]) != _norm(want[cid][c])]

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 
+from pyspark.sql import functions as F
+
 from farebox.operators import telemetry
+from farebox.operators.common import grouped_median
 from farebox.schemas import SCHEMAS
 from farebox.streaming import telemetry as hit_stream
 
@@ -40,6 +44,14 @@ def test_latency_stats_match_direct_computation(spark):
         assert g.status_codes == codes
 
 
+def test_medians_are_exact_over_many_ranges(spark):
+    # Values made up for the test: negative, repeated and far apart.
+    rng = random.Random(4)
+    rows = [(k, rng.choice([rng.gauss(0, 1), 7.0, -0.0, 10.0 ** rng.randint(-9, 9), -1e6])) for k in range(9) for _ in range(k * 40 + 1)] + [(3, None), (50, None)]
+    got = {r.k: r.m for r in grouped_median(spark.createDataFrame(rows, "k int, v double"), ["k"], F.col("v"), "m").collect()}
+    assert got == {k: statistics.median(v for x, v in rows if x == k and v is not None) for k in range(9)}
+
+
 def test_hit_rate_and_bands(spark):
     df, rows = _log(spark)
     h = telemetry.cache_hit_rate(df).first().asDict()
