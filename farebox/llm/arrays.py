@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: One random 64-bit value per byte, so that hashes of short strings are well spread.
 _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64)
@@ -19,6 +22,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
+def slices(column: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of a text column of about ``size`` bytes each, and where they start; a longer text is a part of its own."""
+    ends, start = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0))), 0
+    while start < len(column):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size)))
+        yield start, column.slice(start, stop - start)
+        start = stop
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits depend on all input bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

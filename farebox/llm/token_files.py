@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from farebox.llm.arrays import slices
 from farebox.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from farebox.llm.storage import open_store, scratch_path, table
 
@@ -127,15 +128,6 @@ def binary_ids(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
 
 
-def _slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Parts of a text column of about SLICE_BYTES each, and where they start."""
-    ends, start = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(column), 0))), 0
-    while start < len(column):
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES)))
-        yield start, column.slice(start, stop - start)
-        start = stop
-
-
 @dataclass
 class Written(WriterCommitMessage):
     """A file that a task has written, and its place among the others; no name if there was nothing to write."""
@@ -158,7 +150,7 @@ class TokenWriter(DataSourceArrowWriter):
         part, file, name = TaskContext.get().partitionId(), None, f"{self.run}/{uuid.uuid4().hex}.ids"
         docs, sizes, blocks, held, room = [], [], [], [], BLOCK_IDS
         for batch in iterator:
-            for start, texts in _slices(batch.column("text")):
+            for start, texts in slices(batch.column("text"), SLICE_BYTES):
                 if file is None:
                     store.create_dir(f"{path}/{self.run}")
                     file = store.open_output_stream(f"{path}/{name}", compression=None)
