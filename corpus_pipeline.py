@@ -5,6 +5,8 @@ toxic documents go, boilerplate lines shared by many sites are cut out, one
 document of each group of near copies stays, sources are put in an order that
 follows target weights, and the texts are encoded.  ``docs`` has the columns
 doc_id, text, lang, source and n_chars, which all stages but the last return.
+Stored tables have no order of their own, so from the mixing on, the columns
+``slot`` and ``place`` hold each document's place in the sequence.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from farebox.llm import bpe, line_dedup, mixing, similarity_join, toxicity
 from farebox.llm.storage import stored, table
 
+#: The columns by which the mixed sequence is ordered.
+ORDER = ("slot", "place")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents that the classifier, trained on the table of labels, doesn't find toxic."""
@@ -34,13 +39,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Put all documents in an order in which every stretch follows the sources' target weights."""
-    return mixing.mix(docs).orderBy("slot", "place").select(docs.columns)
+    """Put all documents in an order, that of ``slot`` and ``place``, in which every stretch follows the sources' target weights."""
+    return mixing.mix(docs).orderBy("slot", "place").select(*[c for c in docs.columns if c not in ORDER], *ORDER)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The token ids of every document, and the text that they stand for."""
-    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), decoded="decoded").drop("text")
+    """The token ids of every document, and the text that they stand for; the order of the sequence stays."""
+    return bpe.encode(docs.select("doc_id", "lang", "source", "text", *[c for c in ORDER if c in docs.columns]), decoded="decoded").drop("text")
 
 
 STAGES = [

@@ -85,7 +85,12 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     docs = spark.read.parquet(f"{base}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[1:4]:
         out = stage(spark, docs, base)
-        assert out.columns == docs.columns and 0.8 * docs.count() <= out.count() <= docs.count(), name
+        assert out.columns == docs.columns + (["slot", "place"] if name == "mixing" else []), name
+        assert 0.8 * docs.count() <= out.count() <= docs.count(), name
         assert stage(spark, documents(spark, []), base).collect() == []
     tokens = corpus_pipeline.run(spark, base)
     assert 0.7 * docs.count() < tokens.count() < docs.count()
+    # What was stored last still has the order that mixing the same documents gives.
+    kept = docs.join(tokens.select("doc_id"), "doc_id", "left_semi")
+    order = lambda df: [r.doc_id for r in df.orderBy("slot", "place").select("doc_id").collect()]
+    assert order(tokens) == order(mixing.mix(kept))
