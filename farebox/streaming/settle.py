@@ -21,9 +21,13 @@ Why ``foreachBatch`` and not a watermark
 State, one version per micro-batch id (below ``out``)
     ``meta/v=<id>``     newest time seen;
     ``buffer/v=<id>``   on-time rows not released yet;
+    ``totals/v=<id>``, ``locality/v=<id>``  the live totals, a few rows.
+    Three tables grow with the cards.  A micro-batch writes only what it changed:
     ``cards/v=<id>``    per-card fold state (balance, open trips, recent trips);
-    ``starts/v=<id>``   start commands seen, to find the card of a later end;
-    ``totals/v=<id>``, ``locality/v=<id>``, ``balances/v=<id>``  the live views.
+    ``starts/v=<id>``   start commands, to find the card of a later end;
+    ``balances/v=<id>`` the live view of the cards.
+    The latest row of a key counts.  Every :data:`MERGE_EVERY` micro-batches the
+    latest rows are gathered in ``<table>-whole/v=<id>``, where reading then begins.
     Outputs ``outcomes/batch=<id>`` and ``late/batch=<id>`` are written whole
     per batch id.  A batch reads only version ``id - 1`` and overwrites its own
     outputs, so a batch replayed after a restart from the checkpoint rewrites
@@ -33,6 +37,7 @@ State, one version per micro-batch id (below ``out``)
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
 from pyspark import StorageLevel
@@ -52,6 +57,10 @@ from farebox.sources.tables import Tables
 
 RAW = ("command_id", "ts", "kind", "payload")
 FINAL_BATCH = 1 << 40
+#: Micro-batches after which the changes of a keyed table are merged.
+MERGE_EVERY = 50
+#: The keyed tables.
+KEYS = {"cards": "card_id", "starts": "trip_id", "balances": "card_id"}
 
 
 def _path(out: str, table: str, version: int) -> str:
@@ -73,7 +82,8 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    # A crash while writing leaves a folder without this mark.
+    names = [st.getPath().getName() for st in fs.listStatus(p) if _exists(spark, f"{st.getPath()}/_SUCCESS")]
     return [int(n.split("=", 1)[1]) for n in names if n.startswith("v=")]
 
 
@@ -86,6 +96,31 @@ def _write(df: DataFrame, out: str, table: str, version: int) -> None:
     df.write.mode("overwrite").parquet(_path(out, table, version))
 
 
+def _layers(spark: SparkSession, out: str, table: str, version: int) -> DataFrame | None:
+    """All rows of a keyed table that may count at ``version``, with the version ``v`` that wrote them."""
+    whole = max((v for v in _versions(spark, os.path.join(out, f"{table}-whole")) if v <= version), default=None)
+    changes = [v for v in _versions(spark, os.path.join(out, table)) if v <= version and (whole is None or v > whole)]
+    found = [spark.read.parquet(os.path.join(out, f"{table}-whole", f"v={whole}")).withColumn("v", F.lit(whole).cast("bigint"))] if whole is not None else []
+    if changes:
+        folder = os.path.join(out, table)
+        found.append(spark.read.option("basePath", folder).parquet(*[os.path.join(folder, f"v={v}") for v in changes])
+                     .withColumn("v", F.col("v").cast("bigint")))
+    return functools.reduce(DataFrame.unionByName, found) if found else None
+
+
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    """The newest row of each key, out of :func:`_layers`."""
+    columns = [c for c in rows.columns if c != "v"]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*columns), "v").alias("row")).select("row.*")
+
+
+def _write_changes(spark: SparkSession, df: DataFrame, out: str, table: str, version: int) -> None:
+    """Write the changed rows of a keyed table, and now and then all that counts."""
+    _write(df, out, table, version)
+    if version != FINAL_BATCH and version % MERGE_EVERY == MERGE_EVERY - 1:
+        _latest(_layers(spark, out, table, version), KEYS[table]).write.mode("overwrite").parquet(os.path.join(out, f"{table}-whole", f"v={version}"))
+
+
 def _previous_version(spark: SparkSession, out: str, batch_id: int) -> int:
     """The version a batch builds on: the batch before it, or the last one before the final flush."""
     if batch_id != FINAL_BATCH:
@@ -139,24 +174,28 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
         keep = pool.filter(F.col("ts") >= ntz(new_max - delay))
 
     typed = cmd.validate_commands(release).persist(StorageLevel.MEMORY_AND_DISK)
-    starts_prev = _read(spark, out, "starts", prev)
-    starts = settlement.start_index(typed)
-    starts_all = starts if starts_prev is None else starts_prev.unionByName(starts)
-    states_prev = _read(spark, out, "cards", prev)
-    if states_prev is None:
-        states_prev = spark.createDataFrame([], "card_id bigint, state string")
+    ends = typed.filter("kind = 'end'").select("trip_id").distinct()
+    new_starts = settlement.start_index(typed)
+    earlier = _layers(spark, out, "starts", prev)
+    starts = new_starts if earlier is None else _latest(earlier.join(ends, "trip_id", "left_semi"), "trip_id").unionByName(new_starts)
+    states = _layers(spark, out, "cards", prev)
+    if states is None:
+        states = spark.createDataFrame([], "card_id bigint, state string")
+    else:
+        # Only cards that this batch can touch: those named, and those of the trips that it ends.
+        touched = (typed.select("card_id").union(opening.join(ends, "trip_id", "left_semi").select("card_id"))
+                   .union(starts.join(ends, "trip_id", "left_semi").select("_s_card")).distinct())
+        states = _latest(states.join(touched, "card_id", "left_semi"), "card_id")
     cached = [typed]
     detail = settlement.decide(typed, t.cards, opening, t.fares, t.routes, t.stations,
-                               t.intermediate_stations, states=states_prev, starts=starts_all, cached=cached)
+                               t.intermediate_stations, states=states, starts=starts, cached=cached)
     _write(detail, out, "detail", batch_id)
     detail = spark.read.parquet(_path(out, "detail", batch_id))
     decided = detail.filter(F.col("kind") != "_state")
     _write(settlement.outcomes(decided), out, "outcomes", batch_id)
 
-    new_states = detail.filter(F.col("kind") == "_state").select("card_id", "state")
-    states = states_prev.join(new_states.select("card_id"), "card_id", "left_anti").unionByName(new_states)
-    _write(states, out, "cards", batch_id)
-    _write(starts_all, out, "starts", batch_id)
+    _write_changes(spark, detail.filter(F.col("kind") == "_state").select("card_id", "state"), out, "cards", batch_id)
+    _write_changes(spark, new_starts, out, "starts", batch_id)
     _update_views(spark, t, out, prev, batch_id, decided)
     _write(keep, out, "buffer", batch_id)
     _write(spark.createDataFrame([(new_max, prev)], "max_ts timestamp_ntz, previous bigint"), out, "meta", batch_id)
@@ -204,10 +243,14 @@ def _update_views(spark: SparkSession, t: Tables, out: str, prev: int, batch_id:
                          .withColumnRenamed("station_id", "boarding_station_id"), "boarding_station_id")
     _write(add(locality, as_totals(located), ["locality"]), out, "locality", batch_id)
 
-    balances = _read(spark, out, "balances", prev)
-    if balances is None:
-        balances = t.cards
-    _write(settlement.cards_after(decided, balances), out, "balances", batch_id)
+    changed = acc.select("card_id").distinct()
+    balances = _layers(spark, out, "balances", prev)
+    if balances is not None:
+        balances = _latest(balances.join(changed, "card_id", "left_semi"), "card_id")
+        changed = changed.join(balances.select("card_id"), "card_id", "left_anti")
+    fresh = t.cards.join(changed, "card_id", "left_semi")
+    balances = fresh if balances is None else balances.unionByName(fresh)
+    _write_changes(spark, settlement.cards_after(decided, balances), out, "balances", batch_id)
 
 
 def run_stream(spark: SparkSession, source: str, base: str, out: str, checkpoint: str,
@@ -284,5 +327,15 @@ def final_outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def final_view(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The newest live view ``totals``, ``locality`` or ``balances``."""
+    """The newest live view ``totals`` or ``locality``."""
     return spark.read.parquet(_path(out, table, _latest_version(spark, out)))
+
+
+def card_balances(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The live view of all cards: the cards table with the latest changes of the stream."""
+    cards = Tables(spark, base).cards
+    changes = _layers(spark, out, "balances", _latest_version(spark, out))
+    if changes is None:
+        return cards
+    changes = _latest(changes, "card_id")
+    return cards.join(changes.select("card_id"), "card_id", "left_anti").unionByName(changes)

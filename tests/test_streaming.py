@@ -28,7 +28,8 @@ def _arrival_files(base: str, folder: str, files: int) -> None:
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def test_stream_matches_batch_and_survives_restart(spark, data_dir):
+def test_stream_matches_batch_and_survives_restart(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(settle, "MERGE_EVERY", 2)
     base = os.path.join(data_dir, "sf0.001")
     work = tempfile.mkdtemp(prefix="stream-test-")
     source, out, ckpt = (os.path.join(work, x) for x in ("source", "out", "checkpoint"))
@@ -50,6 +51,13 @@ def test_stream_matches_batch_and_survives_restart(spark, data_dir):
     assert {c for c in streamed if streamed[c].reason == "late_command"} == late_only
     assert {c: streamed[c] for c in expected} == expected
 
+    # A micro-batch writes the cards that it settled commands of, and no others.
+    for v in range(4):
+        read = lambda name, tag="v": spark.read.parquet(os.path.join(out, name, f"{tag}={v}"))
+        decided = read("detail", "batch").filter("kind <> '_state'")
+        for name, some in ("cards", decided), ("balances", decided.filter("accepted")):
+            assert read(name).join(some, "card_id", "left_anti").isEmpty()
+
     detail = decide_batch(t, commands=on_time, with_crew=False)
     trips_after = settlement.trips_after(detail, t.trips)
     totals = settle.final_view(spark, out, "totals").first().asDict()
@@ -57,5 +65,5 @@ def test_stream_matches_batch_and_survives_restart(spark, data_dir):
     locality = sorted(map(tuple, settle.final_view(spark, out, "locality").collect()))
     assert locality == sorted(map(tuple, trips_by_locality(trips_after, t.fares, t.stations, t.locations).collect()))
     cols = ["card_id", "balance", "last_used_date", "status"]
-    balances = sorted(map(tuple, settle.final_view(spark, out, "balances").select(*cols).collect()))
+    balances = sorted(map(tuple, settle.card_balances(spark, base, out).select(*cols).collect()))
     assert balances == sorted(map(tuple, settlement.cards_after(detail, t.cards).select(*cols).collect()))
