@@ -51,6 +51,11 @@ def full_name(first, last) -> Column:
         F.concat_ws(" ", first, last))
 
 
+def station_label(name, code) -> Column:
+    """A station as pages show it: ``name (code)``; NULL if either is."""
+    return F.concat(_c(name), F.lit(" ("), _c(code), F.lit(")"))
+
+
 def fare_type_for(route_type, is_transfer) -> Column:
     """Tariff wanted for a boarding: transfer, else cable, else the standard fare."""
     return (F.when(active_flag(is_transfer), F.lit(TRANSFER_0_COST))

@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import active_flag, ntz, zero_as_null
+from farebox.functions.columns import active_flag, iso_time, ntz, station_label, zero_as_null
+from farebox.sources.sinks import as_json
 
 #: Default clock of the station views.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 12, 0, 0)
@@ -105,6 +106,28 @@ def station_details(stations: DataFrame, routes: DataFrame, intermediate_station
                     F.coalesce("routes_serving", empty).alias("routes_serving")))
 
 
+def station_documents(stations: DataFrame, routes: DataFrame, intermediate_stations: DataFrame, alerts: DataFrame,
+                      arrivals: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One JSON document per active coded station: its details and label, alerts in force and next arrivals.
+
+    Columns are station_id, station_code and ``json``.  Lists are empty where
+    there is nothing to show, and times are ISO 8601 text.
+    """
+    def listed(rows: DataFrame, order: list[str], columns: list[str], newest_first: bool, name: str) -> DataFrame:
+        entry = F.struct(*[iso_time(c).alias(c) if c in ("start_time", "end_time", "estimated_arrival") else F.col(c) for c in columns])
+        return (rows.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct(*order, entry.alias("entry"))), not newest_first).alias(name))
+                .select("station_id", F.col(f"{name}.entry").alias(name)))
+
+    known = station_alerts(alerts, stations, as_of)
+    shown = listed(known, ["start_time", "alert_id"], known.columns, True, "alerts")
+    expected = listed(next_arrivals(arrivals, stations, as_of), ["position"],
+                      ["station_id", "line", "destination", "estimated_arrival", "status"], False, "arrivals")
+    pages = station_details(stations, routes, intermediate_stations).join(shown, "station_id", "left").join(expected, "station_id", "left")
+    pages = pages.withColumns({"label": station_label("station_name", "station_code"),
+                               "alerts": F.coalesce("alerts", F.array()), "arrivals": F.coalesce("arrivals", F.array())})
+    return as_json(pages, ["label", *[c for c in pages.columns if c not in ("label", "station_id")]]).select("station_id", "station_code", "json")
+
+
 def route_codes(routes: DataFrame) -> DataFrame:
     """Distinct codes of active routes, ascending, NULL last."""
     return (routes.filter(active_flag("is_active")).select("route_code").distinct()

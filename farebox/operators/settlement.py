@@ -45,7 +45,7 @@ from farebox.operators import transitions
 from farebox.operators.common import running_sum
 from farebox.operators.fares import micros, price, tariff_calendar
 from farebox.operators.network import route_membership
-from farebox.schemas import MONEY, MONEY_SUM
+from farebox.schemas import MONEY, MONEY_SUM, TYPED_COMMANDS
 
 _L, _B, _S, _I = T.LongType(), T.BooleanType(), T.StringType(), T.IntegerType()
 
@@ -448,6 +448,58 @@ def balance_rejections(detail: DataFrame) -> DataFrame:
             .withColumn("message", message))
 
 
+def stale_ends(trips: DataFrame, as_of: dt.datetime, max_hours: int) -> DataFrame:
+    """End commands (:data:`farebox.schemas.TYPED_COMMANDS`) for trips still open ``max_hours`` after boarding.
+
+    Each trip is ended where it began, 15 minutes after boarding.
+    """
+    stale = trips.filter(F.col("disembarking_time").isNull() & (F.col("boarding_time") < ntz(as_of - dt.timedelta(hours=max_hours))))
+    known = {"command_id": F.col("trip_id"), "ts": F.expr("boarding_time + INTERVAL 15 MINUTES"), "kind": F.lit("end"), "valid": F.lit(True),
+             "trip_id": F.col("trip_id"), "disembarking_station_id": F.col("boarding_station_id")}
+    return stale.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TYPED_COMMANDS.fields])
+
+
+def stale_trips(detail: DataFrame, trips: DataFrame, fares: DataFrame) -> DataFrame:
+    """What became of the stale trips: the decided :func:`stale_ends`, and whether the card still holds an open trip."""
+    closed = detail.select("trip_id", "accepted", "reason", from_micros("disembarking_us").alias("disembarking_time"),
+                           from_cents("new_balance_cents", MONEY_SUM).alias("new_balance"))
+    held = (trips.filter(F.col("disembarking_time").isNull()).select("trip_id", "card_id", "fare_id")
+            .join(closed, "trip_id", "left"))
+    left = held.groupBy("card_id").agg((F.count_if(~F.coalesce("accepted", F.lit(False))) > 0).alias("still_blocked"))
+    return (held.filter("accepted IS NOT NULL").join(left, "card_id").join(fares.select("fare_id", F.col("value").alias("fare_amount")), "fare_id", "left")
+            .select("trip_id", "card_id", "accepted", "reason", "disembarking_time", "fare_amount", "new_balance", "still_blocked"))
+
+
+STALE_TRIPS_SQL = """
+WITH RECURSIVE member AS (
+  SELECT route_id, station_id FROM intermediate_stations UNION SELECT route_id, origin_station_id FROM routes
+  UNION SELECT route_id, destination_station_id FROM routes),
+s AS (
+  SELECT t.trip_id, t.card_id, t.boarding_time, f.value, c.card_id IS NOT NULL AS carded, coalesce(c.balance, 0) AS opening,
+         CASE WHEN c.card_id IS NULL OR f.fare_id IS NULL OR r.route_id IS NULL THEN 'open_trip_not_found'
+              WHEN b.station_id IS NULL THEN 'station_not_found' WHEN NOT coalesce(b.is_active, false) THEN 'station_inactive'
+              WHEN NOT EXISTS (SELECT 1 FROM member m WHERE m.route_id = t.route_id AND m.station_id = t.boarding_station_id)
+                THEN 'disembarking_off_route' END AS fault,
+         row_number() OVER (PARTITION BY t.card_id ORDER BY t.boarding_time, t.trip_id) AS turn
+  FROM trips t LEFT JOIN cards c ON c.card_id = t.card_id LEFT JOIN fares f ON f.fare_id = t.fare_id
+  LEFT JOIN routes r ON r.route_id = t.route_id LEFT JOIN stations b ON b.station_id = t.boarding_station_id
+  WHERE t.disembarking_time IS NULL AND t.boarding_time < TIMESTAMP '2024-03-31 00:00:00'),
+g AS (
+  SELECT s.*, fault IS NULL AND opening >= value AS accepted,
+         opening - CASE WHEN fault IS NULL AND opening >= value THEN value ELSE 0 END AS balance FROM s WHERE turn = 1
+  UNION ALL
+  SELECT s.*, s.fault IS NULL AND g.balance >= s.value,
+         g.balance - CASE WHEN s.fault IS NULL AND g.balance >= s.value THEN s.value ELSE 0 END
+  FROM s JOIN g ON g.card_id = s.card_id AND s.turn = g.turn + 1)
+SELECT trip_id, card_id, accepted, CASE WHEN NOT accepted THEN coalesce(fault, 'insufficient_balance') END AS reason,
+       CASE WHEN accepted THEN boarding_time + INTERVAL 15 MINUTE END AS disembarking_time, value AS fare_amount,
+       CASE WHEN carded THEN balance END AS new_balance,
+       (SELECT count(*) FROM trips o WHERE o.card_id = g.card_id AND o.disembarking_time IS NULL)
+         > count(*) FILTER (WHERE accepted) OVER (PARTITION BY card_id) AS still_blocked
+FROM g
+"""
+
+
 def trips_after(detail: DataFrame, trips: DataFrame) -> DataFrame:
     """The trips table after the batch: ended trips closed, accepted starts and completes added.
 

@@ -284,6 +284,23 @@ def origin_destination_flows(spark: SparkSession, base: str) -> DataFrame:
     return fares.origin_destination_flows(t.trips, t.routes)
 
 
+def station_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return network.station_documents(t.stations, t.routes, t.intermediate_stations, t.alerts, t.arrivals).drop("station_code")
+
+
+def write_station_documents(spark: SparkSession, base: str, out: str) -> None:
+    """Write the station documents under ``out``, ordered by code, for :func:`station_document`."""
+    t = Tables(spark, base)
+    pages = network.station_documents(t.stations, t.routes, t.intermediate_stations, t.alerts, t.arrivals)
+    pages.repartitionByRange("station_code").sortWithinPartitions("station_code").write.mode("overwrite").parquet(out)
+
+
+def station_document(spark: SparkSession, out: str, station_code: str) -> DataFrame:
+    """The written documents of the stations with this code (codes are mostly unique)."""
+    return spark.read.schema("station_id bigint, station_code string, json string").parquet(out).filter(F.col("station_code") == station_code)
+
+
 def card_documents(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return riders.card_documents(t.cards, t.recharges, t.trips, t.stations, t.fares)

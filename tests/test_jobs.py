@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -91,6 +92,39 @@ def test_card_documents_hold_newest_entries_and_are_found_by_card(spark, data_di
     assert reports.card_document(spark, out, -1).collect() == []
 
 
+def test_station_documents_hold_alerts_and_arrivals_in_order(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="json-test-"), "stations")
+    reports.write_station_documents(spark, base, out)
+    pages = {r.station_id: json.loads(r.json) for r in reports.station_documents(spark, base).collect()}
+    details = {r.station_id: r.asDict(recursive=True) for r in reports.station_details(spark, base).collect()}
+    iso = lambda row: {k: v.isoformat() if hasattr(v, "isoformat") else v for k, v in row.asDict().items()}
+    alerts = [iso(r) for r in reports.station_alerts(spark, base).collect()]
+    arrivals = [iso(r) for r in reports.next_arrivals(spark, base).orderBy("position").collect()]
+    assert set(pages) == set(details)
+    for station, page in pages.items():
+        want = details[station]
+        del want["station_id"]
+        assert page == want | {"label": f"{want['station_name']} ({want['station_code']})",
+                               "alerts": [a for a in alerts if a["station_id"] == station],
+                               "arrivals": [{k: v for k, v in a.items() if k != "position"} for a in arrivals if a["station_id"] == station]}
+    code = page["station_code"]
+    assert json.loads(reports.station_document(spark, out, code).first().json)["station_code"] == code
+
+
+def test_closing_stale_trips_twice_debits_once(spark, data_dir):
+    base, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="stale-test-")
+    for name in ("fares", "routes", "stations", "intermediate_stations"):
+        shutil.copy(os.path.join(base, f"{name}.parquet"), out)
+    settlement.write_closed_trips(spark, base, out)
+    closed = [r for r in settlement.close_stale_trips(spark, base).collect() if r.accepted]
+    before, after = Tables(spark, base), Tables(spark, out)
+    total = lambda t: t.cards.agg(F.sum("balance")).first()[0]
+    assert closed and total(before) - total(after) == sum(r.fare_amount for r in closed)
+    assert after.trips.count() == before.trips.count()
+    assert not [r for r in settlement.close_stale_trips(spark, out).collect() if r.accepted and r.fare_amount]
+
+
 def test_balance_rejections_name_fare_and_balance(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     rows = settlement.balance_rejections(spark, base).collect()

@@ -6,13 +6,15 @@ import os
 
 import pytest
 
-from farebox.operators import checks, fares, network, revenue, riders, telemetry
+from farebox.operators import checks, fares, network, revenue, riders, settlement, telemetry
 from farebox.plans import commands, reports
+from farebox.plans import settlement as settlement_jobs
 from farebox.plans import telemetry as telemetry_jobs
 from farebox.sources import commands as command_log
 from tests.helpers import assert_same, duck
 
 PAIRS = {
+    "close_stale_trips": (settlement_jobs.close_stale_trips, settlement.STALE_TRIPS_SQL),
     "cache_hit_rate": (telemetry_jobs.cache_hit_rate, telemetry.CACHE_HIT_RATE_SQL),
     "latency_bands": (telemetry_jobs.latency_bands, telemetry.LATENCY_BANDS_SQL),
     "latency_stats": (lambda spark, base: telemetry_jobs.latency_stats(spark, base).drop("status_codes"), telemetry.LATENCY_STATS_SQL),
