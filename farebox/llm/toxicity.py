@@ -13,6 +13,7 @@ all, to which scores are shifted, and one for each language with enough labels.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -184,10 +185,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     At most ``sample`` of them are used, drawn by a hash of doc_id.  Labels
     other than 0 and 1, and those of unknown documents, are left out.
     """
-    # Bounded by sample, so that it may be sent everywhere and trained on in one place.
+    # Bounded by sample, so that it may be sent everywhere and trained on in one task, which spares the driver's memory.
     chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-    return train(rows.select("text", "lang", "toxic", F.xxhash64("doc_id", F.lit(2)).alias("luck")).toArrow().sort_by("luck"))
+    rows = rows.select("text", "lang", "toxic", F.xxhash64("doc_id", F.lit(2)).alias("luck"))
+
+    def learn(labelled: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(train(labelled.sort_by("luck")))]})
+
+    done = rows.groupBy().applyInArrow(learn, "model binary").first()
+    return pickle.loads(done[0]) if done else train(pa.table({"text": pa.array([], pa.string()), "lang": pa.array([], pa.string()), "toxic": pa.array([], pa.int32())}))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
