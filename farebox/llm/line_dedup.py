@@ -47,7 +47,7 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     lines = shown.select("source", "key", F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line")).where("line is not null")
     # Counting fewer documents can only take lines away, so only these lines and their documents are looked at again.
     lines = stored(lines.join(_spread(lines, min_sites), "line", "left_semi"), "widespread-lines")
-    copies = _copies(shown.select("key", "text"), lines.select("key").distinct())
+    copies = _copies(shown.select("key", "text"))
     # Equal texts share a key, so one source stands for the text that stands for its group.
     one = lines.join(copies, "key", "left_anti").groupBy("key").agg(F.min("source").alias("source"))
     return _spread(lines.join(one, ["key", "source"], "left_semi"), min_sites)
@@ -76,9 +76,9 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, sketch array<int>, parts array<long>")
 
 
-def _copies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The keys of those ``wanted`` texts that are near copies of another one with a smaller key."""
-    sketches = stored(_sketches(texts), "sketches").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+def _copies(texts: DataFrame) -> DataFrame:
+    """The keys of those ``texts`` (key, text) that are near copies of another one with a smaller key."""
+    sketches = stored(_sketches(texts).dropDuplicates(["key"]), "sketches")
     parts = sketches.select("key", F.explode("parts").alias("part"))
     heads = parts.groupBy("part").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = parts.join(heads, "part").where("head < key").select("key", "head").distinct()
