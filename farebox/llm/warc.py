@@ -259,14 +259,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     The page with the smallest id holds the payload; the others become revisit
     records that refer to it.  A null html counts as empty, a null url is left
-    out, and other columns are ignored.
+    out, and other columns are ignored.  A page without an id keeps its payload.
     """
     pages.sparkSession.dataSource.register(WarcDataSource)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     firsts = pages.groupBy(F.sha1(payload).alias("sha1")).agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1")).join(firsts, "sha1", "left")
     revisit = F.col("first") != F.col("page_id")
-    uri = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
+    uri = lambda page: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")))
     (pages.select(uri(F.col("page_id")).alias("record_id"), F.col("url").alias("target_uri"), base32(F.col("sha1")).alias("payload_digest"),
                   F.length("payload").cast("long").alias("payload_bytes"), F.when(revisit, uri(F.col("first"))).alias("refers_to"),
                   F.when(~F.coalesce(revisit, F.lit(False)), F.col("payload")).alias("payload"))
@@ -285,7 +285,7 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive all pages in the shared folder, and list the records as read back from there."""
     path = scratch_path(spark, "warc")
     write_archives(table(spark, base, "pages"), path)
-    number = lambda uri: F.substring_index(uri, ":", -1).cast("long")
+    number = lambda uri: F.substring_index(uri, ":", -1).try_cast("long")
     return read_archives(spark, path).select(
         number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number(F.col("refers_to")).alias("refers_to"), "target_uri", "digest_matches")

@@ -76,6 +76,8 @@ def test_archives_round_trip_with_pushed_filters(spark):
         assert r.payload == (None if r.refers_to else raw)
     revisits = warc.read_archives(spark, path, payload=False).where("record_type = 'revisit' AND target_uri LIKE 'http://a/%'")
     assert [r.record_id for r in revisits.collect()] == ["urn:page:2"]
+    warc.write_archives(df.where("page_id = 1").withColumn("page_id", F.lit(None).cast("long")), path + "-unnamed")
+    assert [(r.record_id, r.record_type, r.payload) for r in warc.read_archives(spark, path + "-unnamed").collect()] == [("urn:page:", "response", b"<p>one</p>")]
     warc.write_archives(df.limit(0), path + "-none")
     assert warc.read_archives(spark, path + "-none").collect() == []
 
