@@ -338,6 +338,50 @@ FROM l GROUP BY root_trip_id HAVING count(value) > 1
 """
 
 
+def operator_clearing(trips: DataFrame, routes: DataFrame, fares: DataFrame,
+                      window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
+    """What each concessionaire collected and what it earned, as transfers ride free on the first leg's fare.
+
+    The fares of a journey's finished legs are shared equally among these legs;
+    cents that don't divide go to the legs with the lowest ids.  A positive
+    ``balance`` is owed to the concessionaire, and all balances add up to zero.
+    Routes without a concessionaire, or unknown ones, form one row.
+    """
+    cents = (F.coalesce("value", F.lit(0)) * 100).cast("bigint")
+    legs = (transfer_groups(trips, routes, window_minutes, ("route_id", "disembarking_time", "fare_id"))
+            .filter("disembarking_time IS NOT NULL")
+            .join(routes.select("route_id", "concessionaire_id"), "route_id", "left")
+            .join(fares.select("fare_id", "value"), "fare_id", "left").withColumn("_cents", cents))
+    journey = Window.partitionBy("root_trip_id")
+    turn = F.row_number().over(journey.orderBy("trip_id"))
+    carrier = F.struct("concessionaire_id")
+    shares = legs.select(
+        "concessionaire_id", "_cents", F.sum("_cents").over(journey).alias("_total"), F.count(F.lit(1)).over(journey).alias("_n"),
+        turn.alias("_turn"), (F.min(carrier).over(journey) != F.max(carrier).over(journey)).alias("_shared"))
+    earned = F.expr("_total DIV _n + IF(_turn <= _total % _n, 1, 0)")
+    money = lambda total: (total.cast("decimal(22,0)") / 100).cast("decimal(22,2)")
+    return (shares.groupBy("concessionaire_id")
+            .agg(F.count(F.lit(1)).alias("legs"), F.count_if("_shared").alias("shared_legs"),
+                 money(F.sum("_cents")).alias("collected"), money(F.sum(earned)).alias("earned"))
+            .withColumn("balance", (F.col("earned") - F.col("collected")).cast("decimal(22,2)")))
+
+
+OPERATOR_CLEARING_SQL = """
+WITH g AS (""" + TRANSFER_GROUPS_SQL + """),
+l AS (SELECT g.root_trip_id, t.trip_id, r.concessionaire_id, CAST(coalesce(f.value, 0) * 100 AS BIGINT) AS cents
+      FROM g JOIN trips t ON t.trip_id = g.trip_id LEFT JOIN routes r ON r.route_id = t.route_id
+      LEFT JOIN fares f ON f.fare_id = t.fare_id WHERE t.disembarking_time IS NOT NULL),
+j AS (SELECT root_trip_id, sum(cents) AS total, count(*) AS n, count(DISTINCT coalesce(concessionaire_id, -1)) AS carriers
+      FROM l GROUP BY root_trip_id),
+s AS (SELECT l.*, carriers > 1 AS shared,
+             total // n + CASE WHEN row_number() OVER (PARTITION BY root_trip_id ORDER BY trip_id) <= total % n THEN 1 ELSE 0 END AS share
+      FROM l JOIN j USING (root_trip_id))
+SELECT concessionaire_id, count(*) AS legs, count(*) FILTER (WHERE shared) AS shared_legs,
+       sum(cents) / 100 AS collected, sum(share) / 100 AS earned, (sum(share) - sum(cents)) / 100 AS balance
+FROM s GROUP BY concessionaire_id
+"""
+
+
 def fare_discrepancies(trips: DataFrame, routes: DataFrame, fares: DataFrame,
                        window_minutes: int = TRANSFER_WINDOW_MINUTES) -> DataFrame:
     """Trips whose stored fare differs from a strict replay of the tariff and transfer rules."""

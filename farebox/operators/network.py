@@ -139,20 +139,23 @@ SELECT DISTINCT route_code FROM routes WHERE is_active ORDER BY route_code NULLS
 """
 
 
+def _stops(listed: DataFrame, stations: DataFrame, *more: str) -> DataFrame:
+    """Each route's ``listed`` stops in order, as one list of route_id; columns named in ``more`` come along."""
+    return (listed.join(stations.select("station_id", "station_code", F.col("name").alias("station_name"), "station_type"), "station_id")
+            .groupBy("route_id")
+            .agg(_sorted_elements(
+                _nulls_last(F.col("sequence_order")) + [F.col("station_id")],
+                F.struct(F.col("sequence_order").alias("sequence"), "station_code", "station_name",
+                         "station_type", *more)).alias("stations")))
+
+
 def route_details(routes: DataFrame, intermediate_stations: DataFrame, stations: DataFrame,
                   route_code: str | None = None) -> DataFrame:
     """Active routes with their listed stops in order (terminals only if listed)."""
     rt = routes.filter(active_flag("is_active"))
     if route_code is not None:
         rt = rt.filter(F.col("route_code") == F.lit(route_code))
-    stops = (intermediate_stations
-             .join(stations.select("station_id", "station_code", F.col("name").alias("station_name"),
-                                   "station_type"), "station_id")
-             .groupBy("route_id")
-             .agg(_sorted_elements(
-                 _nulls_last(F.col("sequence_order")) + [F.col("station_id")],
-                 F.struct(F.col("sequence_order").alias("sequence"), "station_code", "station_name",
-                          "station_type")).alias("stations")))
+    stops = _stops(intermediate_stations, stations)
     empty = F.array().cast(
         "array<struct<sequence:int,station_code:string,station_name:string,station_type:string>>")
     return (rt.select("route_id", "route_code", "route_name", "route_type")
@@ -161,6 +164,29 @@ def route_details(routes: DataFrame, intermediate_stations: DataFrame, stations:
                     "route_type", F.coalesce("stations", empty).alias("stations")))
 
 
+def route_documents(routes: DataFrame, intermediate_stations: DataFrame, stations: DataFrame, alerts: DataFrame,
+                    arrivals: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One JSON document per active route: its details, the next arrival at each stop, and alerts in force along it.
+
+    Columns are route_id, route_code and ``json``.  Arrivals belong to a route by
+    its code, so routes that share one share them, and a route without a code has
+    none.  Lists are empty where there is nothing to show.
+    """
+    soonest = (arrivals.filter(F.col("estimated_arrival") > ntz(as_of)).groupBy("station_id", F.col("line").alias("route_code"))
+               .agg(iso_time(F.min("estimated_arrival")).alias("next_arrival")))
+    codes = routes.filter(active_flag("is_active")).select("route_id", "route_code")
+    listed = intermediate_stations.join(codes, "route_id").join(soonest, ["station_id", "route_code"], "left")
+    known = station_alerts(alerts, stations, as_of)
+    entry = F.struct(*[iso_time(c).alias(c) if c in ("start_time", "end_time") else F.col(c) for c in known.columns])
+    shown = (route_membership(routes, intermediate_stations).join(known, "station_id").groupBy("route_id")
+             .agg(F.sort_array(F.collect_list(F.struct("start_time", "alert_id", entry.alias("entry"))), False).alias("alerts"))
+             .select("route_id", F.col("alerts.entry").alias("alerts")))
+    pages = (route_details(routes, intermediate_stations, stations).drop("stations")
+             .join(_stops(listed, stations, "next_arrival"), "route_id", "left").join(shown, "route_id", "left")
+             .withColumns({c: F.coalesce(c, F.array()) for c in ("stations", "alerts")}))
+    return as_json(pages, ["route_code", "route_name", "route_type", "stations", "alerts"]).select("route_id", "route_code", "json")
+
+
 def route_stations(routes: DataFrame, intermediate_stations: DataFrame, stations: DataFrame,
                    route_id: int | None = None) -> DataFrame:
     """Every route with all stations on it, terminals included, and their count.

@@ -16,6 +16,9 @@ from farebox.operators.common import running_sum
 from farebox.schemas import MONEY
 from farebox.sources.sinks import as_json
 
+#: Mean radius of the Earth in kilometres.
+EARTH_KM = 6371.0
+
 
 def user_count(users: DataFrame) -> DataFrame:
     """Number of registered users (0 for an empty table)."""
@@ -313,3 +316,39 @@ SELECT c.card_id, d.day, lead(d.day) OVER w AS next_day, coalesce(d.net_change,
        c.balance - coalesce(sum(d.net_change) OVER (PARTITION BY c.card_id), 0) AS unexplained
 FROM cards c LEFT JOIN d ON d.card_id = c.card_id WINDOW w AS (PARTITION BY c.card_id ORDER BY d.day)
 """
+
+
+def cloned_cards(trips: DataFrame, stations: DataFrame, max_kmh: float = 100.0) -> DataFrame:
+    """Trips boarded too far from the card's previous boarding to get there at ``max_kmh``: the card may be copied.
+
+    Distances are along a sphere, between boarding stations with known
+    coordinates; other trips are passed over.  Each day of a card is compared on
+    its own, and its first trip with the last one of the day before that.
+    """
+    places = stations.select(F.col("station_id").alias("boarding_station_id"), F.radians(zero_as_null("latitude")).alias("_lat"),
+                             F.radians(zero_as_null("longitude")).alias("_lon")).filter("_lat IS NOT NULL AND _lon IS NOT NULL")
+    t = (trips.select("trip_id", "card_id", "boarding_station_id", "boarding_time").join(places, "boarding_station_id")
+         .withColumn("_day", F.to_date("boarding_time")).withColumn("_here", F.struct("boarding_time", "trip_id", "_lat", "_lon")))
+    days = t.groupBy("card_id", "_day").agg(F.max("_here").alias("_last"))
+    carried = days.select("card_id", "_day", F.lag("_last").over(Window.partitionBy("card_id").orderBy("_day")).alias("_carried"))
+    within = Window.partitionBy("card_id", "_day").orderBy("boarding_time", "trip_id")
+    pairs = (t.withColumn("_before", F.lag("_here").over(within)).join(carried, ["card_id", "_day"])
+             .withColumn("_before", F.coalesce("_before", "_carried")).filter("_before IS NOT NULL"))
+    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+    chord = half("_lat", "_before._lat") + F.cos("_lat") * F.cos("_before._lat") * half("_lon", "_before._lon")
+    return (pairs.select("trip_id", F.col("_before.trip_id").alias("previous_trip_id"), "card_id",
+                         (2 * EARTH_KM * F.asin(F.least(F.sqrt(chord), F.lit(1.0)))).alias("distance_km"),
+                         (F.timestamp_diff("MICROSECOND", F.col("_before.boarding_time"), F.col("boarding_time")) / 60_000_000).alias("minutes"))
+            .filter(F.col("distance_km") > F.col("minutes") / 60 * max_kmh))
+
+
+CLONED_CARDS_SQL = """
+WITH t AS (SELECT trip_id, card_id, boarding_time, radians(latitude) AS lat, radians(longitude) AS lon
+           FROM trips JOIN stations ON station_id = boarding_station_id WHERE latitude <> 0 AND longitude <> 0),
+p AS (SELECT *, lag(trip_id) OVER w AS previous, lag(boarding_time) OVER w AS before, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+      FROM t WINDOW w AS (PARTITION BY card_id ORDER BY boarding_time, trip_id)),
+d AS (SELECT trip_id, previous, card_id, (epoch_us(boarding_time) - epoch_us(before)) / 60000000 AS minutes,
+             2 * 6371 * asin(sqrt(sin((lat - lat0) / 2) ** 2 + cos(lat) * cos(lat0) * sin((lon - lon0) / 2) ** 2)) AS distance_km
+      FROM p WHERE previous IS NOT NULL)
+SELECT trip_id, previous AS previous_trip_id, card_id, distance_km, minutes FROM d WHERE distance_km > minutes / 60 * 100
+"""

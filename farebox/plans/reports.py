@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import common, fares, forecast, network, revenue, riders
+from farebox.operators import common, fares, forecast, network, performance, revenue, riders
 from farebox.session import scratch_path
 from farebox.sources import sinks
 from farebox.sources.tables import Tables
@@ -314,3 +314,33 @@ def write_card_documents(spark: SparkSession, base: str, out: str) -> None:
 def card_document(spark: SparkSession, out: str, card_id: int) -> DataFrame:
     """The written document of one card, or no row; files and row groups of other cards are skipped."""
     return spark.read.schema("card_id bigint, json string").parquet(out).filter(F.col("card_id") == card_id)
+
+
+def operator_clearing(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return fares.operator_clearing(t.trips, t.routes, t.fares)
+
+
+def cloned_cards(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return riders.cloned_cards(t.trips, t.stations)
+
+
+def station_performance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return performance.station_performance(t.stations, t.trips, t.alerts)
+
+
+def route_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return network.route_documents(t.routes, t.intermediate_stations, t.stations, t.alerts, t.arrivals)
+
+
+def write_route_documents(spark: SparkSession, base: str, out: str) -> None:
+    """Write the route documents under ``out``, ordered by code, for :func:`route_document`."""
+    route_documents(spark, base).repartitionByRange("route_code").sortWithinPartitions("route_code").write.mode("overwrite").parquet(out)
+
+
+def route_document(spark: SparkSession, out: str, route_code: str) -> DataFrame:
+    """The written documents of all routes with this code; files and row groups of other codes are skipped."""
+    return spark.read.schema("route_id bigint, route_code string, json string").parquet(out).filter(F.col("route_code") == route_code)

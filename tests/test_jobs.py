@@ -112,6 +112,40 @@ def test_station_documents_hold_alerts_and_arrivals_in_order(spark, data_dir):
     assert json.loads(reports.station_document(spark, out, code).first().json)["station_code"] == code
 
 
+def test_route_documents_hold_next_arrivals_and_are_found_by_code(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="json-test-"), "routes")
+    reports.write_route_documents(spark, base, out)
+    t = Tables(spark, base)
+    pages = {r.route_id: json.loads(r.json) for r in spark.read.parquet(out).collect()}
+    details = {r.route_id: r.asDict(recursive=True) for r in reports.route_details(spark, base).collect()}
+    iso = lambda row: {k: v.isoformat() if hasattr(v, "isoformat") else v for k, v in row.asDict().items()}
+    alerts = [iso(r) for r in reports.station_alerts(spark, base).collect()]
+    members = {(r.route_id, r.station_id) for r in reports.route_membership(spark, base).collect()}
+    codes = {r.station_id: r.station_code for r in t.stations.collect()}
+    soonest = {}
+    for r in t.arrivals.filter("estimated_arrival > TIMESTAMP_NTZ '2024-03-31 12:00:00'").collect():
+        key = codes.get(r.station_id), r.line
+        soonest[key] = min(soonest.get(key, r.estimated_arrival), r.estimated_arrival)
+    assert set(pages) == set(details)
+    shown = 0
+    for route, page in pages.items():
+        assert page.pop("alerts") == [a for a in alerts if (route, a["station_id"]) in members]
+        for stop in page["stations"]:
+            due = stop.pop("next_arrival")
+            if stop["station_code"] is not None:
+                want = soonest.get((stop["station_code"], page["route_code"])) if page["route_code"] else None
+                assert due == (want and want.isoformat())
+                shown += due is not None
+        assert page == {k: v for k, v in details[route].items() if k != "route_id"}
+    assert shown
+    code = next(p["route_code"] for p in pages.values() if p["route_code"])
+    found = reports.route_document(spark, out, code)
+    assert f"EqualTo(route_code,{code})" in found._jdf.queryExecution().toString()
+    assert {r.route_id for r in found.collect()} == {i for i, p in pages.items() if p["route_code"] == code}
+    assert reports.route_document(spark, out, "no such code").collect() == []
+
+
 def test_closing_stale_trips_twice_debits_once(spark, data_dir):
     base, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="stale-test-")
     for name in ("fares", "routes", "stations", "intermediate_stations"):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from farebox.operators import checks, fares, network, revenue, riders, settlement, telemetry
+from farebox.operators import checks, fares, network, performance, revenue, riders, settlement, telemetry
 from farebox.plans import commands, reports
 from farebox.plans import settlement as settlement_jobs
 from farebox.plans import telemetry as telemetry_jobs
@@ -69,6 +69,9 @@ PAIRS = {
     "serviceable_routes": (reports.serviceable_routes, network.SERVICEABLE_ROUTES_SQL),
     "route_load_profile": (reports.route_load_profile, network.ROUTE_LOAD_PROFILE_SQL),
     "card_balance_history": (reports.card_balance_history, riders.CARD_BALANCE_HISTORY_SQL),
+    "operator_clearing": (reports.operator_clearing, fares.OPERATOR_CLEARING_SQL),
+    "cloned_cards": (reports.cloned_cards, riders.CLONED_CARDS_SQL),
+    "station_performance": (reports.station_performance, performance.STATION_PERFORMANCE_SQL),
     "journey_fare_audit": (reports.journey_fare_audit, fares.JOURNEY_FARE_AUDIT_SQL),
 }
 
