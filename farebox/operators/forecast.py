@@ -1,6 +1,6 @@
-"""Station demand forecast: boardings per station and hour for the week after the history.
+"""Forecasts of boardings per station and hour, and of daily revenue.
 
-A pooled multiplicative model, robust for sparse station-hours: the forecast
+Boardings follow a pooled multiplicative model, robust for sparse station-hours: the forecast
 for a station at an hour of the week is the station's mean boardings per hour
 times the network-wide profile of that weekday and hour (its boardings relative
 to the average hour).  The whole history counts; a week's weight halves with
@@ -10,10 +10,13 @@ aggregates; the output has 168 rows per station.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import ntz
+from farebox.operators.revenue import daily_trip_totals
 
 HOURS_PER_WEEK = 168
 
@@ -56,3 +59,24 @@ def forecast_station_demand(trips: DataFrame, stations: DataFrame, half_life: fl
     return (grid.join(F.broadcast(profile), "slot", "left")
             .select("station_id", "forecast_hour",
                     (F.coalesce("_rate", F.lit(0.0)) * F.coalesce("_profile", F.lit(0.0))).alias("expected_boardings")))
+
+
+def revenue_forecast(trips: DataFrame, fares: DataFrame, cutoff: dt.date = dt.date(2024, 3, 18), days: int = 14,
+                     history_days: int = 28) -> DataFrame:
+    """Expected fare revenue for each of the ``days`` from ``cutoff`` on, and what it came to where that is known.
+
+    A date is expected to bring the mean of the same weekdays among the
+    ``history_days`` before the cutoff; days without trips count as none.
+    """
+    spark = trips.sparkSession
+    totals = daily_trip_totals(trips, fares).select(F.col("boarding_date").alias("day"), "total_revenue")
+    start = F.lit(cutoff)
+    past = (totals.filter((F.col("day") < start) & (F.col("day") >= F.date_sub(start, history_days)))
+            .groupBy(F.dayofweek("day").alias("_weekday")).agg((F.sum("total_revenue").cast("double") / (history_days / 7)).alias("_mean")))
+    latest = trips.agg(F.to_date(F.max("boarding_time")).alias("_latest"))
+    coming = spark.range(days).select(F.date_add(start, F.col("id").cast("int")).alias("day")).withColumn("_weekday", F.dayofweek("day"))
+    known = F.when(F.col("day") <= F.col("_latest"), F.coalesce("total_revenue", F.lit(0)))
+    # ``latest`` is one row.
+    return (coming.join(past, "_weekday", "left").join(totals, "day", "left").join(F.broadcast(latest), F.lit(True))
+            .select("day", F.greatest(F.coalesce("_mean", F.lit(0.0)), F.lit(0.0)).alias("forecast_revenue"),
+                    known.cast("decimal(22,2)").alias("actual_revenue")))

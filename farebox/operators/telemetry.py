@@ -9,11 +9,19 @@ values gathered into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import latency_band
 from farebox.operators.common import grouped_median
+from farebox.operators.fares import micros
+
+#: Microseconds of a day.
+DAY_US = 86_400_000_000
 
 
 def latency_stats(request_log: DataFrame, ok_only: bool = False) -> DataFrame:
@@ -84,3 +92,62 @@ SELECT CASE WHEN latency_ms IS NULL THEN 'none' WHEN round(latency_ms) > 500 THE
             WHEN round(latency_ms) > 100 THEN 'medium' ELSE 'fast' END AS band, count(*) AS requests
 FROM request_log GROUP BY 1
 """
+
+
+def cache_lifetimes(request_log: DataFrame, lifetimes: tuple[int, ...] = (60, 120, 300, 600)) -> DataFrame:
+    """Hits that each endpoint would have had with cached answers kept for each of ``lifetimes`` (seconds, at most a day).
+
+    Successful cacheable requests are replayed against an empty cache.  A hit
+    doesn't renew the stored answer, so each miss depends on the one before.  To
+    share a busy endpoint among tasks, every day is replayed on its own, for any
+    answer that the day before may leave behind; most of these soon come to the
+    same misses.  What is left of a day are few steps, and following them from
+    day to day gives the exact count.
+    """
+    log = request_log.filter("status_code = 200 AND cache_hit IS NOT NULL").select("endpoint", micros("ts").alias("_us"))
+    days = (log.groupBy("endpoint", F.expr(f"_us DIV {DAY_US}").alias("day"))
+            .agg(F.sort_array(F.collect_list(F.expr(f"_us % {DAY_US}"))).alias("times")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lifetime in lifetimes:
+                yield _day_steps(batch, lifetime)
+
+    steps = days.mapInArrow(run, "endpoint string, ttl_seconds int, day long, requests long, upto long, misses long, last long")
+    follow = """aggregate(steps, named_struct('expires', -1L, 'day', -1L, 'misses', 0L), (s, x) ->
+        if(x.day > s.day AND x.upto >= s.expires, named_struct('expires', x.last + ttl_seconds * 1000000L, 'day', x.day, 'misses', s.misses + x.misses), s)).misses"""
+    replayed = (steps.groupBy("endpoint", "ttl_seconds")
+                .agg(F.sum("requests").alias("requests"), F.sort_array(F.collect_list(F.struct("upto", "day", "misses", "last"))).alias("steps"))
+                .withColumn("hits", F.col("requests") - F.expr(follow)))
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    return replayed.select("endpoint", "ttl_seconds", "requests", "hits",
+                           F.round(100 * whole("hits") / whole("requests"), 2).cast("decimal(5,2)").alias("hit_rate_percentage"))
+
+
+def _day_steps(batch: pa.RecordBatch, lifetime: int) -> pa.RecordBatch:
+    """How a day goes on for each endpoint and day of ``batch``, depending on when the stored answer expires.
+
+    If it expires after the step before and not after ``upto``, there are
+    ``misses`` this day, the last of them at ``last``.
+    """
+    sizes = batch.column("times").value_lengths().to_numpy()
+    times, row = batch.column("times").flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    n, ttl = len(times), lifetime * 1_000_000
+    # Days lie so far apart on one line that a search from one never skips the next.
+    line = times + row * (3 * DAY_US)
+    after = np.searchsorted(line, line + ttl)
+    after = np.where((after < n) & (row[np.minimum(after, n - 1)] == row), after, n)
+    after, misses, last = np.append(after, n), np.append(np.ones(n, np.int64), 0), np.arange(n + 1)
+    while (after < n).any():
+        last, misses, after = np.where(after < n, last[after], last), misses + misses[after], after[after]
+    new = np.append(True, row[1:] != row[:-1])[:n]
+    # An answer of the day before expires within the lifetime, so later requests can't be a day's first miss.
+    entry = np.flatnonzero(new | (np.append(-1, times[:-1])[:n] < ttl))
+    ends = np.append((row[entry[1:]] != row[entry[:-1]]) | (last[entry[1:]] != last[entry[:-1]]) | (misses[entry[1:]] != misses[entry[:-1]]), True)[:len(entry)]
+    step = entry[ends]
+    own, start = row[step], batch.column("day").to_numpy()[row[step]] * DAY_US
+    first = np.append(True, own[1:] != own[:-1])[:len(own)]
+    return pa.RecordBatch.from_pydict({
+        "endpoint": batch.column("endpoint").take(pa.array(own)), "ttl_seconds": pa.array(np.full(len(step), lifetime), pa.int32()),
+        "day": batch.column("day").take(pa.array(own)), "requests": np.where(first, sizes[own], 0).astype(np.int64),
+        "upto": start + times[step], "misses": misses[step], "last": start + times[last[step]]})

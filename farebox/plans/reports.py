@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import common, fares, forecast, network, performance, revenue, riders
-from farebox.session import scratch_path
+from farebox.operators import common, fares, forecast, network, performance, retention, revenue, riders
+from farebox.session import scratch_path, stored
 from farebox.sources import sinks
 from farebox.sources.tables import Tables
 
@@ -344,3 +344,18 @@ def write_route_documents(spark: SparkSession, base: str, out: str) -> None:
 def route_document(spark: SparkSession, out: str, route_code: str) -> DataFrame:
     """The written documents of all routes with this code; files and row groups of other codes are skipped."""
     return spark.read.schema("route_id bigint, route_code string, json string").parquet(out).filter(F.col("route_code") == route_code)
+
+
+def revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return forecast.revenue_forecast(t.trips, t.fares)
+
+
+def card_return_scores(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return retention.card_return_scores(t.cards, t.trips, t.recharges)
+
+
+def rider_segments(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return retention.rider_segments(stored(retention.rider_profiles(t.trips, t.recharges), "rider-profiles"))

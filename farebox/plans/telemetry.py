@@ -18,3 +18,7 @@ def cache_hit_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def latency_bands(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.latency_bands(Tables(spark, base).request_log)
+
+
+def cache_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    return telemetry.cache_lifetimes(Tables(spark, base).request_log)

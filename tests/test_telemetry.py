@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox.operators import telemetry
 from farebox.operators.common import grouped_median
 from farebox.schemas import SCHEMAS
+from farebox.sources.tables import Tables
 from farebox.streaming import telemetry as hit_stream
 
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
@@ -66,3 +67,28 @@ def test_hit_rate_series_is_cumulative(spark):
     got = hit_stream.hit_rate_series(windows).collect()
     assert len(got) == 10 and got[0].time == T0 + dt.timedelta(seconds=360)
     assert got[0].hit_rate_percentage == 50.0
+
+
+def test_cache_lifetimes_match_a_replay_request_by_request(spark, sf001):
+    # A busy endpoint, made up for the test, is asked for around every midnight as well.
+    rng = random.Random(3)
+    busy = [(-i, T0 + dt.timedelta(seconds=rng.choice([rng.uniform(0, 3e5), 57600 + 86400 * rng.randrange(3) + rng.gauss(0, 900)])), "busy", 1.0, 200, True)
+            for i in range(20000)]
+    log = spark.createDataFrame(busy, SCHEMAS["request_log"]).union(Tables(spark, sf001).request_log)
+    times = {}
+    for r in log.filter("status_code = 200 AND cache_hit IS NOT NULL").select("endpoint", "ts").orderBy("ts").toLocalIterator():
+        times.setdefault(r.endpoint, []).append(r.ts)
+    want = {}
+    for endpoint, asked in times.items():
+        for ttl in (60, 120, 300, 600):
+            stored, hits = None, 0
+            for ts in asked:
+                if stored is not None and ts - stored < dt.timedelta(seconds=ttl):
+                    hits += 1
+                else:
+                    stored = ts
+            want[endpoint, ttl] = (len(asked), hits)
+    got = telemetry.cache_lifetimes(log).collect()
+    assert {(r.endpoint, r.ttl_seconds): (r.requests, r.hits) for r in got} == want and len(got) == len(want)
+    assert all(abs(float(r.hit_rate_percentage) - 100 * r.hits / r.requests) <= 0.005 + 1e-9 for r in got)
+    assert telemetry.cache_lifetimes(log.limit(0)).collect() == []
