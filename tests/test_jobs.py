@@ -10,7 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from farebox.operators import revenue
+from farebox.operators.settlement import trips_after
 from farebox.plans import commands, reports, settlement
+from farebox.session import stored
 from farebox.sources.tables import Tables
 from tests.helpers import bag
 
@@ -36,6 +38,36 @@ def test_run_batch_writes_every_output_and_is_idempotent(spark, data_dir):
     assert spark.read.parquet(paths["trips_added"]).count() == added
 
 
+def test_update_writes_only_touched_dates(spark, data_dir):
+    base, out = os.path.join(data_dir, "sf0.01"), tempfile.mkdtemp(prefix="update-test-")
+    t, path = Tables(spark, base), os.path.join(out, "trips")
+    detail = stored(settlement.decide_batch(t, with_crew=False), "test-detail")
+    settlement._write_by_date(t.trips, "boarding_time", "boarding_date", path)
+    files = lambda: {day: set(os.listdir(os.path.join(path, day))) for day in os.listdir(path) if "=" in day}
+    before = files()
+    settlement.update_trips(detail, path)
+    after = files()
+    whole = bag(trips_after(detail, t.trips).select(*t.trips.columns).collect())
+    assert bag(spark.read.parquet(path).select(*t.trips.columns).collect()) == whole
+    ended = detail.filter("accepted AND kind = 'end'").join(t.trips, "trip_id").select(F.to_date("boarding_time").alias("day"))
+    touched = {f"boarding_date={r.day}" for r in ended.distinct().collect()}
+    kept = {day for day in before if after[day] == before[day]}
+    assert len(kept) > 10 and touched and kept == set(before) - touched - {f"boarding_date={r.day}" for r in detail.filter(
+        "accepted AND kind IN ('start', 'complete')").select(F.to_date(F.timestamp_micros("boarding_us")).alias("day")).distinct().collect()}
+    settlement.update_trips(detail, path)
+    assert bag(spark.read.parquet(path).select(*t.trips.columns).collect()) == whole
+
+
+def test_lookup_of_one_card_reads_few_rows(spark, data_dir):
+    trips, path = Tables(spark, os.path.join(data_dir, "sf0.1")).trips, os.path.join(tempfile.mkdtemp(prefix="bloom-test-"), "trips")
+    settlement._write_by_date(trips, "boarding_time", "boarding_date", path)
+    card = trips.groupBy("card_id").count().filter("count = 5").agg(F.min("card_id")).first()[0]
+    found = settlement.trips_of_card(spark, path, card)
+    assert len(found.collect()) == 5
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() < trips.count() / 8
+
+
 def test_reconciliation_has_no_difference(spark, data_dir):
     rows = settlement.reconcile_card_balances(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert rows and all(r.difference == 0 for r in rows)
