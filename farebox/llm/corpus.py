@@ -24,8 +24,10 @@ from farebox.llm.storage import stored
 
 CHUNK_BYTES = 1 << 21
 CHUNK_DOCS = 20_000
-#: Features that are counted together in one group.
-GROUP_FEATURES = 1_000_000
+#: Features that are counted together in one group.  Small groups would cut a chunk into very many rows.
+GROUP_FEATURES = 32_000_000
+#: Features of a group that are sorted at a time.
+SORTED_FEATURES = 1_000_000
 CHUNK_SCHEMA = "chunk long, ids array<long>, sizes array<long>, text binary"
 
 _CODEC = pa.Codec("zstd", 1)
@@ -113,9 +115,16 @@ def with_levels(chunks: DataFrame, features: Features, bits: int) -> DataFrame:
     def answer(group: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x.as_py(), np.uint32) for x in group.column("values")]
         counts = np.concatenate([unpacked(x.as_py(), np.uint32) for x in group.column("counts")])
-        distinct, which = np.unique(np.concatenate(parts), return_inverse=True)
-        totals = np.bincount(which, counts, len(distinct))
-        levels = np.minimum(4 * np.log2(np.maximum(totals, 1)), 255).astype(np.uint8)[which]
+        values = np.concatenate(parts)
+        levels = np.zeros(len(values), np.uint8)
+        # Equal features fall into the same turn, so sorting takes memory for one turn only.
+        turns = len(values) // SORTED_FEATURES + 1
+        turn = values % np.uint32(turns)
+        for i in range(turns):
+            own = np.flatnonzero(turn == i)
+            distinct, which = np.unique(values[own], return_inverse=True)
+            totals = np.bincount(which, counts[own], len(distinct))
+            levels[own] = np.minimum(4 * np.log2(np.maximum(totals, 1)), 255).astype(np.uint8)[which]
         ends = np.cumsum([0, *map(len, parts)])
         return pa.table({"chunk": group.column("chunk"), "group": group.column("group"),
                          "part": pa.array([packed(levels[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())})
@@ -129,7 +138,7 @@ def with_levels(chunks: DataFrame, features: Features, bits: int) -> DataFrame:
 def _group_bits(chunks: DataFrame, bits: int) -> int:
     """So many leading bits of a feature name its group that a group stays below GROUP_FEATURES, at one feature per six bytes."""
     size = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda s, x: s + x))).first()[0] or 0
-    return min(max(int(size / 6 / GROUP_FEATURES), 1).bit_length() + 2, bits)
+    return min(max(int(size / 6 / GROUP_FEATURES), 16).bit_length() + 2, bits)
 
 
 def levels_of(batch: pa.RecordBatch, row: int) -> np.ndarray:
