@@ -135,18 +135,32 @@ def _links(some: DataFrame, percent: int) -> DataFrame:
     pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc") != F.col("b.doc"))
                     & linked(most, F.col("a.n"), F.col("b.n"), percent))
              .select(F.greatest("a.doc", "b.doc").alias("a"), F.least("a.doc", "b.doc").alias("b")).distinct())
-    second = _verified(pairs.join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), some, percent)
+    # Most of these pairs share a passage and no more, so they are sifted before any set is sent.
+    pairs = pairs.join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
+    second = _verified(_possible(pairs, some, percent), some, percent)
     return first.where("linked").select("a", "b").union(second.where("linked").select("a", "b"))
 
 
+def _within(a: Column, b: Column) -> Column:
+    """At most so many n-grams two sets can share, going by their numbers in each hash range."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+
+
+def _possible(pairs: DataFrame, some: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that the suffix filter lets pass.  It needs no sets, only their numbers by hash range."""
+    sides = [some.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("ranges").alias(f"ranges_{x}")) for x in "ab"]
+    return (pairs.join(sides[0], "a").join(sides[1], "b")
+            .where(linked(_within(F.col("ranges_a"), F.col("ranges_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+
+
 def _verified(pairs: DataFrame, some: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``: the suffix filter's bound first, then the whole sets."""
+    """``pairs`` (a, b) with ``linked``, by their whole sets where the suffix filter lets them pass."""
     sides = [some.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}"), F.col("ranges").alias(f"ranges_{x}")) for x in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b")
-    bound = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     size = F.col("n_a"), F.col("n_b")
-    return both.select("a", "b", F.when(linked(bound, *size, percent), linked(common, *size, percent)).otherwise(False).alias("linked"))
+    near = F.when(linked(_within(F.col("ranges_a"), F.col("ranges_b")), *size, percent), linked(common, *size, percent))
+    return both.select("a", "b", near.otherwise(False).alias("linked"))
 
 
 def near_copy_classes(spark: SparkSession, base: str) -> DataFrame:
