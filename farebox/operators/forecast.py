@@ -65,18 +65,22 @@ def revenue_forecast(trips: DataFrame, fares: DataFrame, cutoff: dt.date = dt.da
                      history_days: int = 28) -> DataFrame:
     """Expected fare revenue for each of the ``days`` from ``cutoff`` on, and what it came to where that is known.
 
-    A date is expected to bring the mean of the same weekdays among the
-    ``history_days`` before the cutoff; days without trips count as none.
+    A date is expected to bring what lies halfway between the mean of all
+    ``history_days`` before the cutoff and that of the same weekdays among them,
+    which are few.  Days without trips count as none.
     """
     spark = trips.sparkSession
     totals = daily_trip_totals(trips, fares).select(F.col("boarding_date").alias("day"), "total_revenue")
     start = F.lit(cutoff)
-    past = (totals.filter((F.col("day") < start) & (F.col("day") >= F.date_sub(start, history_days)))
-            .groupBy(F.dayofweek("day").alias("_weekday")).agg((F.sum("total_revenue").cast("double") / (history_days / 7)).alias("_mean")))
+    recent = totals.filter((F.col("day") < start) & (F.col("day") >= F.date_sub(start, history_days)))
+    mean = lambda among: F.sum("total_revenue").cast("double") / among
+    past = recent.groupBy(F.dayofweek("day").alias("_weekday")).agg(mean(history_days / 7).alias("_same"))
+    level = recent.agg(F.coalesce(mean(history_days), F.lit(0.0)).alias("_all"))
     latest = trips.agg(F.to_date(F.max("boarding_time")).alias("_latest"))
     coming = spark.range(days).select(F.date_add(start, F.col("id").cast("int")).alias("day")).withColumn("_weekday", F.dayofweek("day"))
     known = F.when(F.col("day") <= F.col("_latest"), F.coalesce("total_revenue", F.lit(0)))
-    # ``latest`` is one row.
-    return (coming.join(past, "_weekday", "left").join(totals, "day", "left").join(F.broadcast(latest), F.lit(True))
-            .select("day", F.greatest(F.coalesce("_mean", F.lit(0.0)), F.lit(0.0)).alias("forecast_revenue"),
+    expected = (F.coalesce("_same", F.lit(0.0)) + F.col("_all")) / 2
+    # ``latest`` and ``level`` are one row each.
+    return (coming.join(past, "_weekday", "left").join(totals, "day", "left").join(F.broadcast(latest), F.lit(True)).join(F.broadcast(level), F.lit(True))
+            .select("day", F.greatest(expected, F.lit(0.0)).alias("forecast_revenue"),
                     known.cast("decimal(22,2)").alias("actual_revenue")))
