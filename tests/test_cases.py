@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
@@ -118,6 +119,28 @@ def test_chains_restart_the_window_and_cross_midnight(spark):
     assert got == {1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (4, 1)}
 
 
+def _busy_card(spark):
+    """A card that boards every second, 40,000 times without a break; every 50th trip keeps to the route before it."""
+    trips = spark.range(40_000).selectExpr(
+        "id AS trip_id", "5L AS card_id", "1 + (id + id DIV 50) % 2 AS route_id", "1L AS boarding_station_id", "2L AS disembarking_station_id",
+        "TIMESTAMP_NTZ'2024-01-20 12:00:00' + make_dt_interval(0, 0, 0, id) AS boarding_time", "boarding_time + INTERVAL 10 MINUTES AS disembarking_time",
+        "2L AS fare_id", "false AS is_transfer", "'g' AS transfer_group_id")
+    return trips, table(spark, "routes", [(1, "A", "a", "BUS", True, 1, 2, 7), (2, "B", "b", "BUS", True, 1, 2, 8)])
+
+
+def _within_a_minute(df):
+    began = time.monotonic()
+    rows = df().collect()
+    assert time.monotonic() - began < 60
+    return rows
+
+
+def test_journeys_of_a_card_that_never_pauses(spark):
+    trips, routes = _busy_card(spark)
+    got = _within_a_minute(lambda: fares.transfer_groups(trips, routes))
+    assert sorted(map(tuple, got)) == [(i, i - i % 50, i % 50 + 1) for i in range(40_000)]
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
