@@ -128,6 +128,10 @@ def _busy_card(spark):
     return trips, table(spark, "routes", [(1, "A", "a", "BUS", True, 1, 2, 7), (2, "B", "b", "BUS", True, 1, 2, 8)])
 
 
+def _standard_fare(spark):
+    return table(spark, "fares", [(2, "STANDARD_SITP", D(2950), T0.date(), None)])
+
+
 def _within_a_minute(df):
     began = time.monotonic()
     rows = df().collect()
@@ -141,6 +145,12 @@ def test_journeys_of_a_card_that_never_pauses(spark):
     assert sorted(map(tuple, got)) == [(i, i - i % 50, i % 50 + 1) for i in range(40_000)]
 
 
+def test_fare_audit_of_a_card_that_never_pauses(spark):
+    trips, routes = _busy_card(spark)
+    got = _within_a_minute(lambda: fares.journey_fare_audit(trips, routes, _standard_fare(spark)))
+    assert sorted(map(tuple, got)) == [(i, 5, T0 + dt.timedelta(seconds=i), 50, 50, [*range(i + 1, i + 50)], D(49 * 2950), 0) for i in range(0, 40_000, 50)]
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
