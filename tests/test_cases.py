@@ -151,6 +151,12 @@ def test_fare_audit_of_a_card_that_never_pauses(spark):
     assert sorted(map(tuple, got)) == [(i, 5, T0 + dt.timedelta(seconds=i), 50, 50, [*range(i + 1, i + 50)], D(49 * 2950), 0) for i in range(0, 40_000, 50)]
 
 
+def test_journey_summary_of_a_card_that_never_pauses(spark):
+    trips, routes = _busy_card(spark)
+    got = _within_a_minute(lambda: fares.journey_summary(trips, routes, _standard_fare(spark)))
+    assert sorted(map(tuple, got)) == [(i, 5, 50, T0 + dt.timedelta(seconds=i), T0 + dt.timedelta(seconds=i + 649), D(50 * 2950)) for i in range(0, 40_000, 50)]
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
