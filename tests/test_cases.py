@@ -157,6 +157,13 @@ def test_journey_summary_of_a_card_that_never_pauses(spark):
     assert sorted(map(tuple, got)) == [(i, 5, 50, T0 + dt.timedelta(seconds=i), T0 + dt.timedelta(seconds=i + 649), D(50 * 2950)) for i in range(0, 40_000, 50)]
 
 
+def test_clearing_for_a_card_that_never_pauses(spark):
+    trips, routes = _busy_card(spark)
+    got = _within_a_minute(lambda: fares.operator_clearing(trips, routes, _standard_fare(spark)))
+    paid = D(20_000 * 2950)
+    assert sorted(map(tuple, got)) == [(7, 20_000, 20_000, paid, paid, D(0)), (8, 20_000, 20_000, paid, paid, D(0))]
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
