@@ -164,6 +164,12 @@ def test_clearing_for_a_card_that_never_pauses(spark):
     assert sorted(map(tuple, got)) == [(7, 20_000, 20_000, paid, paid, D(0)), (8, 20_000, 20_000, paid, paid, D(0))]
 
 
+def test_flows_of_a_card_that_never_pauses(spark):
+    trips, routes = _busy_card(spark)
+    got = _within_a_minute(lambda: fares.origin_destination_flows(trips, routes))
+    assert [tuple(r) for r in got] == [(1, 2, 800, 1, 800, pytest.approx(649 / 60))]
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
