@@ -4,7 +4,7 @@ A row is late when its event time is more than ``delay`` before the largest
 event time among the rows that arrived before it.  That is a prefix maximum
 over arrival order, computed in parallel: arrival order is cut into chunks,
 each chunk's maximum is taken, an exclusive running maximum over the chunk
-summaries (one row per million rows, a small single-task window) gives
+summaries (one row per 131,072 rows, a small single-task window) gives
 every chunk its offset, and a window per chunk finishes the job.  No task ever
 holds more than one chunk.
 """
@@ -20,7 +20,7 @@ from farebox.functions.columns import ntz
 
 #: Commands more than this far behind the newest earlier command are late.
 DEFAULT_DELAY = dt.timedelta(hours=6)
-CHUNK_ROWS = 1 << 20
+CHUNK_ROWS = 1 << 17
 
 
 def mark_late(df: DataFrame, ts: str = "ts", file_col: str = "_file", row_col: str = "_row",
@@ -53,6 +53,20 @@ def with_file_order(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("_row"))
 
 
+def arrival_numbers(df: DataFrame, name: str = "arrival") -> DataFrame:
+    """Add ``name``: the place of each row, from 0, in the arrival order of all files of a Parquet scan.
+
+    A row's index counts within its own file only, so the rows of the files
+    before are added: one number per file.
+    """
+    placed = with_file_order(df)
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    return (placed.join(F.broadcast(offsets), "_file").withColumn(name, F.col("_offset") + F.col("_row"))
+            .drop("_file", "_row", "_offset"))
+
+
 def unsettled_commands(commands: DataFrame, delay: dt.timedelta = DEFAULT_DELAY) -> DataFrame:
     """Commands all of whose copies arrived late, so a stream settlement never saw them.
 

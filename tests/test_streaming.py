@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -28,6 +29,14 @@ def _arrival_files(base: str, folder: str, files: int) -> None:
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
+def test_arrival_goes_on_from_file_to_file(spark):
+    folder = tempfile.mkdtemp(prefix="arrival-test-")
+    for part, ids in enumerate(([7, 3, 9], [1], [8, 2])):
+        pq.write_table(pa.table({"command_id": ids}), os.path.join(folder, f"part-{part}.parquet"))
+    rows = lateness.arrival_numbers(spark.read.parquet(folder)).orderBy("arrival").collect()
+    assert [tuple(r) for r in rows] == [(7, 0), (3, 1), (9, 2), (1, 3), (8, 4), (2, 5)]
+
+
 def test_stream_matches_batch_and_survives_restart(spark, data_dir, monkeypatch):
     monkeypatch.setattr(settle, "MERGE_EVERY", 2)
     base = os.path.join(data_dir, "sf0.001")
