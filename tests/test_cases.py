@@ -170,6 +170,23 @@ def test_flows_of_a_card_that_never_pauses(spark):
     assert [tuple(r) for r in got] == [(1, 2, 800, 1, 800, pytest.approx(649 / 60))]
 
 
+def _jobs(spark, report, legs):
+    """How many jobs ``report`` takes over 3,000 trips of one card, in journeys of ``legs`` trips."""
+    trips, routes = _busy_card(spark)
+    trips = trips.filter("trip_id < 3000").withColumn("route_id", F.expr(f"1 + (trip_id + trip_id DIV {legs}) % 2"))
+    group = f"{report.__name__}-{legs}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        report(trips, routes, *([] if report is fares.origin_destination_flows else [_standard_fare(spark)])).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_fare_audit_takes_no_more_jobs_for_longer_journeys(spark):
+    assert _jobs(spark, fares.journey_fare_audit, 1000) == _jobs(spark, fares.journey_fare_audit, 2)
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
