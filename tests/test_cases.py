@@ -187,6 +187,10 @@ def test_fare_audit_takes_no_more_jobs_for_longer_journeys(spark):
     assert _jobs(spark, fares.journey_fare_audit, 1000) == _jobs(spark, fares.journey_fare_audit, 2)
 
 
+def test_summary_takes_no_more_jobs_for_longer_journeys(spark):
+    assert _jobs(spark, fares.journey_summary, 1000) == _jobs(spark, fares.journey_summary, 2)
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
