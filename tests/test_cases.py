@@ -195,6 +195,10 @@ def test_clearing_takes_no_more_jobs_for_longer_journeys(spark):
     assert _jobs(spark, fares.operator_clearing, 1000) == _jobs(spark, fares.operator_clearing, 2)
 
 
+def test_flows_takes_no_more_jobs_for_longer_journeys(spark):
+    assert _jobs(spark, fares.origin_destination_flows, 1000) == _jobs(spark, fares.origin_destination_flows, 2)
+
+
 def test_route_views_terminals_and_repeated_stops(spark):
     routes = table(spark, "routes", [(1, "R1", None, "BUS", True, 10, 13)])
     stations = table(spark, "stations", [(s, f"S{s}", f"n{s}", "STOP", True) for s in (10, 11, 12, 13)])
