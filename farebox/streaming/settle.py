@@ -182,7 +182,7 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
     starts = new_starts if earlier is None else _latest(earlier.join(ends, "trip_id", "left_semi"), "trip_id").unionByName(new_starts)
     states = _layers(spark, out, "cards", prev)
     if states is None:
-        states = spark.createDataFrame([], "card_id bigint, state string")
+        states = spark.range(0).select(F.col("id").alias("card_id"), F.lit(None).cast("string").alias("state"))
     else:
         # Only cards that this batch can touch: those named, and those of the trips that it ends.
         touched = (typed.select("card_id").union(opening.join(ends, "trip_id", "left_semi").select("card_id"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 from decimal import Decimal
 
 import pytest
 
+from farebox.operators.transitions import CardState, Finished
 from farebox.plans import settlement
 from tests.settlement_model import settle as model_settle
 
@@ -67,3 +69,15 @@ def test_single_kind_operators_match_model(spark, data_dir, kind):
     bad = [(cid, c, got[cid][c], want[cid][c]) for cid in want for c in cols
            if _norm(got[cid][c]) != _norm(want[cid][c])]
     assert not bad, bad[:10]
+
+
+def test_previous_trip_of_a_card_that_never_pauses():
+    # 20 trips a second: 108,000 lie in the window at the end.  Every tenth ends an hour later than the others.
+    card, step, began = CardState(), 50_000, time.monotonic()
+    length = lambda i: 3_600_000_000 if i % 10 == 0 else 60_000_000
+    for i in range(120_000):
+        previous = card.previous_trip(i * step)
+        assert (previous and previous.trip_id) == (None if i == 0 else (i - 1) // 10 * 10)
+        card.add_finished(Finished(i * step, i * step + length(i), i, 1, "g"))
+    assert time.monotonic() - began < 60
+    assert len(CardState.from_json(card.to_json()).ahead) == 108_001
