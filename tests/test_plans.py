@@ -42,6 +42,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "disembarking_time" in schema and "vehicle_id" not in schema and "card_id" not in schema
 
 
+def test_journeys_read_and_deal_out_the_trips_once(spark, sf001):
+    plan = _plan(reports.journey_summary(spark, sf001))
+    assert plan.count("/trips.parquet") == 1 and plan.count("Exchange hashpartitioning(card_id") == 1 and "hashpartitioning(_card" not in plan
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = sorted(map(tuple, reports.detect_transfers(spark, sf001).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
