@@ -47,6 +47,11 @@ def test_journeys_read_and_deal_out_the_trips_once(spark, sf001):
     assert plan.count("/trips.parquet") == 1 and plan.count("Exchange hashpartitioning(card_id") == 1 and "hashpartitioning(_card" not in plan
 
 
+def test_journey_ids_are_not_dealt_out(spark, sf001):
+    plan = _plan(reports.operator_clearing(spark, sf001))
+    assert "transfer_group_id" not in plan.split("Exchange hashpartitioning(card_id", 1)[0]
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = sorted(map(tuple, reports.detect_transfers(spark, sf001).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
