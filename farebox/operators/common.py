@@ -34,20 +34,20 @@ def running_sum(df: DataFrame, key: str, bucket: Column, order: list[Column], va
 def grouped_median(rows: DataFrame, keys: list[str], value: Column, out: str) -> DataFrame:
     """The exact median ``out`` of ``value`` for each combination of ``keys``.
 
-    No task holds all values of a group: equal values are counted first, the
-    counts are summed over ranges of values, and only the ranges with the one or
-    two middle values are numbered through.  Groups without a value, and rows
+    No task holds all values of a group: values are counted by range first, and
+    only the ranges with the one or two middle values are numbered through, with
+    equal values counted together.  Groups without a value, and rows
     with a NULL key, are left out.
     """
     v = value.cast("double")
     # Grows with the value, in steps of about three percent.
     step = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * 32)
-    counted = (rows.select(*keys, v.alias("_value")).filter("_value IS NOT NULL").groupBy(*keys, "_value").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_range", step))
+    valued = rows.select(*keys, v.alias("_value")).filter("_value IS NOT NULL").withColumn("_range", step)
     whole = Window.partitionBy(*keys)
-    ranges = counted.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"))
+    ranges = valued.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_size"))
     middle = (ranges.withColumn("_first", F.sum("_size").over(whole.orderBy("_range")) - F.col("_size")).withColumn("_all", F.sum("_size").over(whole))
               .filter("_first <= _all DIV 2 AND _first + _size > (_all - 1) DIV 2"))
+    counted = valued.groupBy(*keys, "_range", "_value").agg(F.count(F.lit(1)).alias("_n"))
     along = Window.partitionBy(*keys, "_range").orderBy("_value")
     placed = (counted.join(middle, [*keys, "_range"]).withColumn("_end", F.col("_first") + F.sum("_n").over(along))
               .withColumn("_start", F.col("_end") - F.col("_n")))

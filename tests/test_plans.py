@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from farebox.operators.common import grouped_median
 from farebox.plans import commands, reports, settlement
 
 REPORTS = [reports.trip_totals, reports.trips_by_locality, reports.revenue_by_locality, reports.active_user_count,
@@ -52,6 +55,12 @@ def test_journey_ids_are_not_dealt_out(spark, sf001):
     assert "transfer_group_id" not in plan.split("Exchange hashpartitioning(card_id", 1)[0]
 
 
+def test_medians_deal_out_single_values_once(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS station", "id AS minutes")
+    plan = _plan(grouped_median(rows, ["station"], F.col("minutes"), "median"))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_value", plan)) == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = sorted(map(tuple, reports.detect_transfers(spark, sf001).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
