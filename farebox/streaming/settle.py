@@ -167,7 +167,7 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
     buffered = _read(spark, out, "buffer", prev)
     pool = (on_time if buffered is None else buffered.unionByName(on_time)).dropDuplicates(["command_id"])
     pool = pool.persist(StorageLevel.MEMORY_AND_DISK)
-    seen_max = rows.agg(F.max("ts").alias("m")).first()["m"]
+    seen_max = marked.agg(F.max("ts").alias("m")).first()["m"]
     new_max = max([x for x in (prior_max, seen_max) if x is not None], default=None)
     if flush or new_max is None:
         release, keep = pool, pool.limit(0)
@@ -175,7 +175,7 @@ def process_batch(spark: SparkSession, base: str, out: str, batch: DataFrame, ba
         release = pool.filter(F.col("ts") < ntz(new_max - delay))
         keep = pool.filter(F.col("ts") >= ntz(new_max - delay))
 
-    typed = cmd.validate_commands(release).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = cmd.typed_commands(release).persist(StorageLevel.MEMORY_AND_DISK)
     ends = typed.filter("kind = 'end'").select("trip_id").distinct()
     new_starts = settlement.start_index(typed)
     earlier = _layers(spark, out, "starts", prev)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.common import grouped_median
 from farebox.plans import commands, reports, settlement
+from farebox.sources.commands import validate_commands
 
 REPORTS = [reports.trip_totals, reports.trips_by_locality, reports.revenue_by_locality, reports.active_user_count,
            reports.card_trips, reports.card_ledger, reports.detect_transfers, reports.station_details,
@@ -80,3 +81,16 @@ def test_settlement_does_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_typing_commands_is_short_enough_to_be_compiled(spark, capsys):
+    log = spark.range(3).selectExpr("id AS command_id", "TIMESTAMP_NTZ'2024-04-01 00:00:00' AS ts", "'recharge' || id AS kind",
+                                    "concat('{\"card_id\": ', id, '}') AS payload")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only generated while the plan runs
+    try:
+        validate_commands(log).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods, many times slower
